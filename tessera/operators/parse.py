@@ -35,13 +35,22 @@ class Parsed:
 
     valid: DataFrame
     rejected: DataFrame
+    tagged: DataFrame | None = None
+
+    def counts(self) -> DataFrame:
+        """One row ``(valid, invalid, empty)`` over all lines, in one scan."""
+        return self.tagged.agg(
+            F.count_if(F.col("reason").isNull()).alias("valid"),
+            F.count_if(F.col("reason").isNotNull()).alias("invalid"),
+            F.count_if(F.coalesce(is_blank(F.col("line")), F.lit(False))).alias("empty"),
+        )
 
 
 def _split(tagged: DataFrame, reason: Column, fields: list[str]) -> Parsed:
     tagged = tagged.withColumn("reason", reason)
     valid = tagged.where(F.col("reason").isNull()).select("line_no", *fields)
     rejected = tagged.where(F.col("reason").isNotNull()).select("line_no", "line", "reason")
-    return Parsed(valid, rejected)
+    return Parsed(valid, rejected, tagged.select("line_no", "line", "reason"))
 
 
 def _token(tokens: Column, field: int) -> Column:
@@ -122,7 +131,7 @@ def dump_project(lines: DataFrame) -> Parsed:
     """``(line_no, value)`` with value = token 2 + blank + token 3 of ``ns src dst`` lines."""
     pairs = text_pairs(lines, 2, 3)
     valid = pairs.valid.select("line_no", F.concat_ws(" ", "first", "second").alias("value"))
-    return Parsed(valid, pairs.rejected)
+    return Parsed(valid, pairs.rejected, pairs.tagged)
 
 
 def arity_filter(lines: DataFrame) -> DataFrame:
@@ -233,4 +242,4 @@ def parse_rects(lines: DataFrame) -> Parsed:
         (F.col("_v2") - F.col("_v4")).alias("h"),
     )
     p = _split(tagged, reason, ["id", "x", "y", "w", "h"])
-    return Parsed(p.valid.drop("line_no"), p.rejected)
+    return Parsed(p.valid.drop("line_no"), p.rejected, p.tagged)
