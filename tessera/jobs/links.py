@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.jobs import sqlparts as sql
 from tessera.operators import graph, text
 from tessera.operators.parse import Parsed, parse_edges, text_pairs
 from tessera.plans.components import (
@@ -137,3 +138,107 @@ def component_sizes(spark: SparkSession, root: str, state_dir: str | None = None
 
 def approx_vertex_count(spark: SparkSession, root: str) -> DataFrame:
     return graph.approx_vertex_count(links(spark, root))
+
+
+# DuckDB reference SQL over the table ``link_lines``: what each job returns.
+_EDGES = sql.edges_cte()
+_DEG = "deg AS (SELECT src, count(*) AS d FROM edges GROUP BY src)"
+_VOTES = "SELECT e.dst AS id, sum(r.value / g.d) AS s FROM edges e JOIN deg g ON g.src = e.src JOIN {prev} r ON r.id = e.src GROUP BY e.dst"
+_OFFERS = "SELECT e.dst AS id, min(least(e.dst, r.value)) AS m FROM {edges} e JOIN {prev} r ON r.id = e.src GROUP BY e.dst"
+
+EDGES_SQL = f"WITH {_EDGES} SELECT line_no, src, dst FROM edges"
+
+INT_TOKEN_COUNT_SQL = (
+    f"WITH t AS (SELECT unnest({sql.tokens('line')}) AS tok FROM link_lines) "
+    f"SELECT v AS token, count(*) AS n FROM (SELECT {sql.to_long('tok')} AS v FROM t) WHERE v IS NOT NULL GROUP BY v"
+)
+
+PAGERANK_VANISHING_SQL = (
+    f"WITH {_EDGES}, {_DEG}, "
+    + sql.rounds("r", 10, "SELECT src AS id, 1.0::DOUBLE AS value FROM deg", f"SELECT id, 0.15 + 0.85 * s AS value FROM ({_VOTES})")
+    + " SELECT id, value AS rank FROM r10"
+)
+
+PAGERANK_STICKY_SQL = (
+    f"WITH {_EDGES}, {_DEG}, "
+    + sql.rounds(
+        "r",
+        10,
+        "SELECT src AS id, 1.0::DOUBLE AS value FROM deg",
+        f"SELECT v.id, CASE WHEN m.s IS NULL THEN v.value ELSE 0.15 + 0.85 * m.s END AS value FROM {{prev}} v LEFT JOIN ({_VOTES}) m ON m.id = v.id",
+    )
+    + " SELECT id, value AS rank FROM r10"
+)
+
+CC_WALK_SQL = (
+    f"WITH {_EDGES}, "
+    + sql.rounds("r", 10, "SELECT DISTINCT src AS id, src AS value FROM edges", "SELECT id, m AS value FROM (" + _OFFERS.format(edges="edges", prev="{prev}") + ")")
+    + " SELECT id, value AS label FROM r10"
+)
+
+CC_STICKY_SQL = (
+    f"WITH {_EDGES}, "
+    + sql.rounds(
+        "r",
+        10,
+        "SELECT DISTINCT src AS id, src AS value FROM edges",
+        "SELECT v.id, least(v.value, coalesce(o.m, v.value)) AS value FROM {prev} v LEFT JOIN ("
+        + _OFFERS.format(edges="edges", prev="{prev}")
+        + ") o ON o.id = v.id",
+    )
+    + " SELECT id, value AS label FROM r10"
+)
+
+CC_LABEL_COUNT_SQL = f"SELECT count(DISTINCT label) AS n FROM ({CC_WALK_SQL})"
+CC_STICKY_LABEL_COUNT_SQL = f"SELECT count(DISTINCT label) AS n FROM ({CC_STICKY_SQL})"
+
+_SYM = "sym AS (SELECT src, dst FROM edges UNION SELECT dst, src FROM edges)"
+SYMMETRISE_EDGES_SQL = f"WITH {_EDGES}, {_SYM} SELECT src, dst FROM sym"
+
+RAW_LINKS_COMPONENTS_SQL = (
+    f"WITH {_EDGES}, {_SYM}, "
+    + sql.rounds("r", 10, "SELECT DISTINCT src AS id, src AS value FROM sym", "SELECT id, m AS value FROM (" + _OFFERS.format(edges="sym", prev="{prev}") + ")")
+    + " SELECT id, value AS label FROM r10"
+)
+
+OUT_DEGREE_SQL = f"WITH {_EDGES} SELECT src, count(*) AS out_degree FROM edges GROUP BY src"
+IN_DEGREE_SQL = f"WITH {_EDGES} SELECT dst, count(*) AS in_degree FROM edges GROUP BY dst"
+DANGLING_VERTICES_SQL = (
+    f"WITH {_EDGES} SELECT dst AS id, count(*) AS in_degree FROM edges "
+    "WHERE dst NOT IN (SELECT src FROM edges) GROUP BY dst"
+)
+SOURCE_ONLY_VERTICES_SQL = (
+    f"WITH {_EDGES} SELECT src AS id, count(*) AS out_degree FROM edges "
+    "WHERE src NOT IN (SELECT dst FROM edges) GROUP BY src"
+)
+DEDUPE_EDGES_SQL = f"WITH {_EDGES} SELECT src, dst, count(*) AS n FROM edges GROUP BY src, dst"
+
+GRAPH_SUMMARY_SQL = (
+    f"WITH {_EDGES}, ids AS (SELECT src AS id FROM edges UNION SELECT dst FROM edges) SELECT "
+    "(SELECT count(*) FROM link_lines) AS lines, "
+    "(SELECT count(*) FROM edges) AS valid_edges, "
+    "(SELECT count(*) FROM link_lines) - (SELECT count(*) FROM edges) AS invalid_lines, "
+    "(SELECT count(*) FROM (SELECT DISTINCT src, dst FROM edges)) AS distinct_edges, "
+    "(SELECT count(*) FROM edges WHERE src = dst) AS self_links, "
+    "(SELECT count(*) FROM ids) AS vertices, "
+    "(SELECT count(DISTINCT src) FROM edges) AS sources, "
+    "(SELECT count(DISTINCT dst) FROM edges WHERE dst NOT IN (SELECT src FROM edges)) AS sinks"
+)
+
+ADJACENCY_TEXT_SQL = (
+    f"WITH t AS (SELECT {sql.tokens('line')} AS tk FROM link_lines) "
+    "SELECT tk[1] AS src, string_agg(tk[2], ' ' ORDER BY tk[2]) AS neighbours, count(*) AS degree "
+    "FROM t WHERE len(tk) >= 2 GROUP BY tk[1]"
+)
+
+MESSAGE_PASSING_MAX_SQL = (
+    f"WITH {_EDGES}, "
+    + sql.rounds(
+        "r",
+        3,
+        "SELECT src AS id, src AS value FROM edges UNION SELECT dst, dst FROM edges",
+        "SELECT v.id, greatest(v.value, coalesce(m.m, v.value)) AS value FROM {prev} v LEFT JOIN "
+        "(SELECT e.dst AS id, max(r.value) AS m FROM edges e JOIN {prev} r ON r.id = e.src GROUP BY e.dst) m ON m.id = v.id",
+    )
+    + " SELECT id, value FROM r3"
+)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.vectors import element
+from tessera.jobs import sqlparts as sql
 from tessera.operators.parse import parse_points
 from tessera.plans import kmeans as km
 from tessera.sources.lines import read_lines, read_points, table_path
@@ -121,3 +122,36 @@ def kmeans_text_centers(spark: SparkSession, root: str, state_dir: str | None =
 def kmeans_text_assign(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
     result = text_run(spark, root, state_dir=state_dir)
     return km.assign(dense_point_parse(spark, root), result.centers).select("line_no", "k", "dist")
+
+
+# DuckDB reference SQL over ``point_vectors`` and ``point_lines``: what each job returns.
+def _dist(c: float) -> str:
+    return f"list_sum(list_transform(x, lambda v: (v - ({c})) * (v - ({c}))))"
+
+
+_ASSIGNED = (
+    f"a AS (SELECT point_id, x, {_dist(-0.7)} AS d0, {_dist(0.7)} AS d1, {_dist(0.0)} AS d2 FROM point_vectors), "
+    "b AS (SELECT point_id, x, CASE WHEN d0 <= d1 AND d0 <= d2 THEN 0 WHEN d1 <= d2 THEN 1 ELSE 2 END AS k, "
+    "least(d0, d1, d2) AS dist FROM a)"
+)
+
+KMEANS_ASSIGN_SQL = f"WITH {_ASSIGNED} SELECT point_id, k::INTEGER AS k, dist FROM b"
+KMEANS_COST_SQL = f"WITH {_ASSIGNED} SELECT count(*) AS n, coalesce(sum(dist), 0.0) AS cost FROM b"
+_MEANS = ", ".join(f"avg(x[{i + 1}])" for i in range(STORED_DIM))
+KMEANS_ROUND_SQL = (
+    f"WITH {_ASSIGNED}, m AS (SELECT k, list_value({_MEANS}) AS x, count(*) AS n FROM b GROUP BY k) "
+    "SELECT k::INTEGER AS k, x, n, list_sum(list_transform(x, lambda v: (v - c) * (v - c))) AS movement "
+    "FROM m JOIN (VALUES (0, -0.7), (1, 0.7), (2, 0.0)) AS cs(ck, c) ON cs.ck = m.k"
+)
+
+_POINT_TOKENS = f"t AS (SELECT line_no, {sql.tokens('line')} AS tk FROM point_lines)"
+DENSE_POINT_PARSE_SQL = (
+    f"WITH {_POINT_TOKENS} SELECT line_no, list_transform(tk, lambda f: {sql.to_double('f')}) AS x FROM t "
+    f"WHERE len(tk) = {TEXT_DIM} AND list_aggregate(list_transform(tk, lambda f: {sql.is_num('f')}), 'bool_and')"
+)
+DENSE_POINT_STATS_SQL = " UNION ALL ".join(
+    f"SELECT {j + 1} AS j, count(*) AS n, avg(x[{j + 1}]) AS mean, "
+    f"min(x[{j + 1}]) FILTER (WHERE NOT isnan(x[{j + 1}])) AS min, "
+    f"max(x[{j + 1}]) FILTER (WHERE NOT isnan(x[{j + 1}])) AS max FROM ({DENSE_POINT_PARSE_SQL})"
+    for j in range(TEXT_DIM)
+)

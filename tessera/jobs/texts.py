@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tessera.jobs import sqlparts as sql
 from tessera.operators import measures, text
 from tessera.operators.parse import parse_measures
 from tessera.sources.lines import read_lines, table_path
@@ -59,3 +60,31 @@ def measure_threshold(spark: SparkSession, root: str, threshold: float = THRESHO
 
 def measure_totals(spark: SparkSession, root: str) -> DataFrame:
     return measures.totals(measure_parse(spark, root))
+
+
+# DuckDB reference SQL over ``text_lines`` and ``measure_lines``: what each job returns.
+_TOKENS = (
+    f"t AS (SELECT line_no, unnest({sql.tokens('line')}) AS token, "
+    f"generate_subscripts({sql.tokens('line')}, 1) AS pos FROM text_lines)"
+)
+
+TEXT_TOKENS_SQL = f"WITH {_TOKENS} SELECT line_no, pos::INTEGER AS pos, token FROM t"
+WORD_COUNT_SQL = f"WITH {_TOKENS} SELECT token, count(*) AS n FROM t WHERE token <> '' GROUP BY token"
+SUFFIX_TOKEN_FILTER_SQL = f"WITH {_TOKENS} SELECT line_no, pos::INTEGER AS pos, token FROM t WHERE suffix(token, 'ion')"
+SUFFIX_TOKEN_COUNT_SQL = f"WITH {_TOKENS} SELECT token, count(*) AS n FROM t WHERE suffix(token, 'ion') GROUP BY token"
+CONTAINS_ANY_FILTER_SQL = (
+    "SELECT line_no, line FROM text_lines WHERE contains(line, 'quas') OR contains(line, '日本') "
+    "OR contains(line, 'café') OR contains(line, ', ')"
+)
+DISTINCT_TEXT_LINES_SQL = "SELECT line, count(*) AS n, min(line_no) AS first_line_no FROM text_lines GROUP BY line"
+
+_FIELDS = "f AS (SELECT line_no, line, string_split(line, ',') AS fs FROM measure_lines)"
+MEASURE_PARSE_SQL = (
+    f"WITH {_FIELDS} SELECT line_no, fs[1] AS key, {sql.to_double('fs[2]')} AS measure "
+    f"FROM f WHERE len(fs) >= 2 AND {sql.is_num('fs[2]')}"
+)
+MEASURE_THRESHOLD_SQL = f"SELECT * FROM ({MEASURE_PARSE_SQL}) WHERE measure > 5000.0 AND NOT isnan(measure)"
+MEASURE_TOTALS_SQL = (
+    f"SELECT key, count(*) AS n, sum(measure) AS total, max(measure) FILTER (WHERE NOT isnan(measure)) AS max_measure "
+    f"FROM ({MEASURE_PARSE_SQL}) GROUP BY key"
+)

@@ -69,12 +69,13 @@ def approx_vertex_count(edges: DataFrame, rsd: float = 0.005) -> DataFrame:
 def adjacency_text(pairs: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """``(src, neighbours, degree)``: all ``dst`` values of each ``src``, joined by blanks.
 
-    Repeats are kept and the order inside a line is open.  ``collect_list``
-    aggregates partially on the map side, so a hub's list is built from
-    per-task pieces; its single output row is as large as the result demands.
+    Repeats are kept; neighbours are sorted as text so that the output is
+    the same on every run.  ``collect_list`` aggregates partially on the map
+    side, so a hub's list is built from per-task pieces; its single output row
+    is as large as the result demands.
     """
     return pairs.groupBy(F.col(src).alias("src")).agg(
-        F.concat_ws(" ", F.collect_list(F.col(dst).cast("string"))).alias("neighbours"),
+        F.array_join(F.array_sort(F.collect_list(F.col(dst).cast("string"))), " ").alias("neighbours"),
         F.count(F.lit(1)).alias("degree"),
     )
 
