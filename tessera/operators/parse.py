@@ -68,9 +68,19 @@ def _arity_reason(line: Column, n: Column, need: int) -> Column:
     )
 
 
+def once(expr: Column, name: str) -> Column:
+    """``expr`` as a column that later filters cannot rewrite into ``expr`` again.
+
+    Filters on parsed fields are pushed below plain projections with every
+    alias replaced by its expression, which would repeat a regex split once
+    per reference.  A one-element generator keeps the value computed once.
+    """
+    return F.explode(F.array(expr)).alias(name)
+
+
 def tokenize(lines: DataFrame) -> DataFrame:
     """``(line_no, line, tokens)`` by the white-space rule."""
-    return lines.select("line_no", "line", ws_tokens(F.col("line")).alias("tokens"))
+    return lines.select("line_no", "line", once(ws_tokens(F.col("line")), "tokens"))
 
 
 def parse_edges(lines: DataFrame, src_field: int = 1, dst_field: int = 2) -> Parsed:
@@ -149,12 +159,12 @@ def parse_measures(lines: DataFrame) -> Parsed:
     The line is split at every comma with no quoting and no trimming; the
     second field must be a number.  The key is the first field as written.
     """
-    fields = comma_split(F.col("line"))
-    tagged = lines.select(
+    split = lines.select("line_no", "line", once(comma_split(F.col("line")), "_f"))
+    tagged = split.select(
         "line_no",
         "line",
-        F.get(fields, 0).alias("key"),
-        F.get(fields, 1).alias("_m"),
+        F.get(F.col("_f"), 0).alias("key"),
+        F.get(F.col("_f"), 1).alias("_m"),
     ).withColumn("measure", to_double(F.col("_m")))
     reason = (
         F.when(F.col("line").isNull(), F.lit("null line"))
@@ -188,7 +198,7 @@ def parse_labeled(lines: DataFrame, dim: int = 10) -> Parsed:
     label is not checked.
     """
     fields = blank_split(F.col("line"))
-    tagged = lines.select("line_no", "line", fields.alias("_f")).select(
+    tagged = lines.select("line_no", "line", once(fields, "_f")).select(
         "line_no",
         "line",
         "_f",

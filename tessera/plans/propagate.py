@@ -74,7 +74,7 @@ def layout_edges(
     """Collapse, weigh and partition ``(src, dst)`` edges for repeated rounds."""
     spark = edges.sparkSession
     n = num_partitions or shuffle_partitions(spark)
-    distinct = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("mult"))
+    distinct = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("mult")).persist(storage)
     per_src = distinct.groupBy("src").agg(
         F.count(F.lit(1)).alias("fanout"), F.sum("mult").alias("outdeg")
     ).persist(storage)
@@ -105,6 +105,7 @@ def layout_edges(
     light.count()
     heavy.count()
     per_src.unpersist()
+    distinct.unpersist()
     return EdgeLayout(light, heavy, heavy_ids.select(F.col("src").alias("id")), n_heavy, n_edges, n)
 
 
@@ -156,19 +157,17 @@ def run_rounds(
 ) -> tuple[DataFrame, int]:
     """Run ``advance`` up to ``rounds`` times from saved or initial state.
 
-    Every round's state is written and committed before the next starts.
+    Every round's state is written and committed before the next starts; the
+    start state is not written, as it is cheap to derive again.
     With ``converged``, the loop also ends after the first round for which it
     returns True.  Returns the last state (read back from its written table)
     and the number of rounds run in total.
     """
     last = store.last()
     if last is None:
-        path = store.write_frame(0, initial())
-        store.commit(0, path, done=False)
-        last = store.last()
-    state = store.read_frame(last.path)
-    r = last.round
-    done = bool(last.info.get("done"))
+        state, r, done = initial(), 0, False
+    else:
+        state, r, done = store.read_frame(last.path), last.round, bool(last.info.get("done"))
     while not done and r < rounds:
         r += 1
         path = store.write_frame(r, advance(state, r))

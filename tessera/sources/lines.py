@@ -13,6 +13,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that arrives in fewer splits than the cluster has task slots.
+
+    A large input already comes in many splits and is returned unchanged; a
+    small one stored as a single row group would otherwise be parsed by one
+    task while the other slots idle.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def table_path(root: str, name: str) -> str:
     """Path of table ``name`` in a folder of Parquet tables."""
     return os.path.join(root, f"{name}.parquet")
@@ -31,15 +44,13 @@ def read_lines(spark: SparkSession, path: str, fmt: str | None = None) -> DataFr
     if fmt is None:
         fmt = "parquet" if path.rstrip("/").endswith(".parquet") else "text"
     if fmt == "parquet":
-        return spark.read.parquet(path).select(F.col("line_no").cast("bigint"), F.col("line").cast("string"))
+        return spread(spark.read.parquet(path).select(F.col("line_no").cast("bigint"), F.col("line").cast("string")))
     if fmt == "text":
         raw = spark.read.text(path)
-        return raw.select(F.monotonically_increasing_id().alias("line_no"), F.col("value").alias("line"))
+        return spread(raw.select(F.monotonically_increasing_id().alias("line_no"), F.col("value").alias("line")))
     raise ValueError(f"unknown line format {fmt!r}")
 
 
 def read_points(spark: SparkSession, path: str) -> DataFrame:
     """Read stored dense points ``(point_id bigint, x array<double>)``."""
-    return spark.read.parquet(path).select(
-        F.col("point_id").cast("bigint"), F.col("x").cast("array<double>")
-    )
+    return spread(spark.read.parquet(path).select(F.col("point_id").cast("bigint"), F.col("x").cast("array<double>")))

@@ -9,8 +9,8 @@ their state after every round to a shared folder.  This does two things:
 * a job that was stopped between rounds starts again from the last finished
   round and reaches the same result.
 
-A finished round is recorded by appending one row to a small ``progress``
-table *after* its state is written, so a half-written round is never used.
+A finished round is recorded by appending one JSON row to a small
+``progress`` table *after* its state is written, so a half-written round is never used.
 Nothing is ever deleted or overwritten: a round that is computed again after
 a restart goes to a new folder.
 """
@@ -70,7 +70,7 @@ class RoundStore:
     def last(self) -> Progress | None:
         """The last finished round, or None when nothing was saved."""
         try:
-            table = self.spark.read.schema(_PROGRESS_SCHEMA).parquet(self._progress)
+            table = self.spark.read.schema(_PROGRESS_SCHEMA).json(self._progress)
             rows = table.orderBy(F.desc("round")).limit(1).collect()
         except AnalysisException:
             return None
@@ -82,7 +82,7 @@ class RoundStore:
     def history(self) -> list[Progress]:
         """Every finished round in order (one entry per round number)."""
         try:
-            rows = self.spark.read.schema(_PROGRESS_SCHEMA).parquet(self._progress).collect()
+            rows = self.spark.read.schema(_PROGRESS_SCHEMA).json(self._progress).collect()
         except AnalysisException:
             return []
         latest: dict[int, Progress] = {}
@@ -102,6 +102,4 @@ class RoundStore:
     def commit(self, round_no: int, path: str | None = None, **info) -> None:
         """Record a finished round.  Only small driver-side values go in ``info``."""
         row = [(round_no, path, json.dumps(info), self.run_id)]
-        self.spark.createDataFrame(row, _PROGRESS_SCHEMA).coalesce(1).write.mode("append").parquet(
-            self._progress
-        )
+        self.spark.createDataFrame(row, _PROGRESS_SCHEMA).write.mode("append").json(self._progress)
