@@ -78,6 +78,29 @@ def once(expr: Column, name: str) -> Column:
     return F.explode(F.array(expr)).alias(name)
 
 
+# Up to this many fields the per-field rules are written out in full, which
+# whole-stage code generation compiles; beyond it array functions are used.
+_UNROLL_FIELDS = 64
+
+
+def _numbers(fields: Column, start: int, count: int) -> Column:
+    """``array<double>`` of ``count`` fields from 0-based position ``start``."""
+    if count <= _UNROLL_FIELDS:
+        return F.array(*[to_double(F.get(fields, start + i)) for i in range(count)])
+    return F.transform(F.slice(fields, start + 1, count), to_double)
+
+
+def _all_numbers(fields: Column, count: int) -> Column:
+    """True when the first ``count`` fields are all numbers (the caller checks the size)."""
+    if count <= _UNROLL_FIELDS:
+        checks = [is_number(F.get(fields, i)) for i in range(count)]
+        out = checks[0]
+        for c in checks[1:]:
+            out = out & c
+        return out
+    return all_numbers(fields)
+
+
 def tokenize(lines: DataFrame) -> DataFrame:
     """``(line_no, line, tokens)`` by the white-space rule."""
     return lines.select("line_no", "line", once(ws_tokens(F.col("line")), "tokens"))
@@ -179,13 +202,13 @@ def parse_points(lines: DataFrame, dim: int = 3) -> Parsed:
     """``(line_no, x array<double>)`` from lines of exactly ``dim`` white-space separated numbers."""
     t = tokenize(lines)
     tagged = t.select("line_no", "line", "tokens", F.size("tokens").alias("_n")).withColumn(
-        "x", F.transform("tokens", to_double)
+        "x", _numbers(F.col("tokens"), 0, dim)
     )
     reason = (
         F.when(F.col("line").isNull(), F.lit("null line"))
         .when(is_blank(F.col("line")), F.lit("blank line"))
         .when(F.col("_n") != dim, F.lit(f"not {dim} values"))
-        .when(~all_numbers(F.col("tokens")), F.lit("value not a number"))
+        .when(~_all_numbers(F.col("tokens"), dim), F.lit("value not a number"))
     )
     return _split(tagged, reason, ["x"])
 
@@ -204,13 +227,13 @@ def parse_labeled(lines: DataFrame, dim: int = 10) -> Parsed:
         "_f",
         F.size("_f").alias("_n"),
         to_double(F.get(F.col("_f"), 0)).alias("y"),
-        F.transform(F.slice("_f", 2, dim), to_double).alias("x"),
+        _numbers(F.col("_f"), 1, dim).alias("x"),
     )
     reason = (
         F.when(F.col("line").isNull(), F.lit("null line"))
         .when(is_blank(F.col("line")), F.lit("blank line"))
         .when(F.col("_n") != dim + 1, F.lit(f"not {dim + 1} fields"))
-        .when(~all_numbers(F.col("_f")), F.lit("field not a number"))
+        .when(~_all_numbers(F.col("_f"), dim + 1), F.lit("field not a number"))
     )
     return _split(tagged, reason, ["y", "x"])
 

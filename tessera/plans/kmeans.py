@@ -23,13 +23,13 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.vectors import element, literal_vector, nearest, squared_distance
+from tessera.functions.vectors import literal_vector, nearest, squared_distance
 from tessera.sources.state import RoundStore
 
 
 def assign(points: DataFrame, centers: Sequence[Sequence[float]], x: str = "x") -> DataFrame:
     """``points`` plus ``k int`` (nearest center, lowest index on ties) and ``dist double``."""
-    best = nearest(F.col(x), centers)
+    best = nearest(x, centers)
     return points.withColumn("_best", best).withColumn("k", F.col("_best.k")).withColumn(
         "dist", F.col("_best.dist")
     ).drop("_best")
@@ -37,7 +37,7 @@ def assign(points: DataFrame, centers: Sequence[Sequence[float]], x: str = "x")
 
 def cluster_sums(assigned: DataFrame, dim: int, x: str = "x") -> DataFrame:
     """``(k, n, s0 .. s{dim-1})``: point count and coordinate sums per center."""
-    sums = [F.sum(element(F.col(x), i)).alias(f"s{i}") for i in range(dim)]
+    sums = [F.sum(F.col(x)[i]).alias(f"s{i}") for i in range(dim)]
     return assigned.groupBy("k").agg(F.count(F.lit(1)).alias("n"), *sums)
 
 

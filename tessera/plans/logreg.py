@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.seeded import uniform_weights
-from tessera.functions.vectors import dot, element, literal_vector
+from tessera.functions.vectors import dot_literal
 from tessera.sources.state import RoundStore
 
 
@@ -27,15 +27,20 @@ def initial_weights(dim: int, seed: int = 42) -> list[float]:
 
 
 def _factor(w: Sequence[float]) -> Column:
-    margin = F.col("y") * dot(F.col("x"), literal_vector(w))
+    margin = F.col("y") * dot_literal("x", w)
     return (F.lit(1.0) / (F.lit(1.0) + F.exp(-margin)) - F.lit(1.0)) * F.col("y")
 
 
 def gradient_frame(points: DataFrame, w: Sequence[float]) -> DataFrame:
-    """One row ``(g0 .. g{D-1})`` of the gradient at ``w``."""
-    f = _factor(w)
-    return points.agg(
-        *[F.coalesce(F.sum(element(F.col("x"), j) * f), F.lit(0.0)).alias(f"g{j}") for j in range(len(w))]
+    """One row ``(g0 .. g{D-1})`` of the gradient at ``w``.
+
+    The per-point factor is computed once in a projection and each sum
+    multiplies it by one coordinate; the whole step is one code-generated
+    stage plus a single-row merge.
+    """
+    scaled = points.select(F.col("x"), _factor(w).alias("f"))
+    return scaled.agg(
+        *[F.coalesce(F.sum(F.col("x")[j] * F.col("f")), F.lit(0.0)).alias(f"g{j}") for j in range(len(w))]
     )
 
 
@@ -87,7 +92,7 @@ def weights_frame(spark, w: Sequence[float]) -> DataFrame:
 
 def predict(points: DataFrame, w: Sequence[float]) -> DataFrame:
     """``points`` plus ``score = w . x``, ``p = 1 / (1 + exp(-score))`` and ``pred`` (+1 when score > 0, else -1)."""
-    score = dot(F.col("x"), literal_vector(w))
+    score = dot_literal("x", w)
     return (
         points.withColumn("score", score)
         .withColumn("p", F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("score"))))
