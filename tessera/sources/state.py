@@ -42,8 +42,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return root
     if spark.sparkContext.master.startswith("local"):
         root = tempfile.mkdtemp(prefix="tessera-state-")
-        spark.conf.set("spark.checkpoint.dir", root)
-        return root
+        spark.sparkContext.setCheckpointDir(root)
+        return spark.sparkContext.getCheckpointDir() or root
     raise RuntimeError("set spark.checkpoint.dir to a folder all executors share")
 
 
