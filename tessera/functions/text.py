@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 # White space for tokenising: space, tab, LF, VT, FF, CR.  Any other
 # character (a no-break space, an ideographic space) belongs to a token.
 WHITE = r"[ \t\n\x0B\f\r]"
+WHITE_CHARS = " \t\n\x0b\f\r"
 
 # Characters a number field may carry around it (every ASCII control
 # character and the blank), as a field trim in the JVM does.
@@ -35,8 +36,8 @@ def ws_tokens(line: Column) -> Column:
     gives nothing, an empty line is one empty token and an all-white line
     has no token.  A null line gives a null array.
     """
-    stripped = F.regexp_replace(line, rf"{WHITE}+\z", "")
-    return F.when(line.rlike(rf"\A{WHITE}+\z"), F.array().cast("array<string>")).otherwise(
+    stripped = F.rtrim(line, F.lit(WHITE_CHARS))
+    return F.when((stripped == "") & (line != ""), F.array().cast("array<string>")).otherwise(
         F.split(stripped, rf"{WHITE}+")
     )
 

@@ -104,9 +104,9 @@ def source_only_vertices(spark: SparkSession, root: str) -> DataFrame:
 
 
 def graph_summary(spark: SparkSession, root: str) -> DataFrame:
-    p = parsed_links(spark, root)
-    tagged = p.tagged.select(F.col("reason").isNull().alias("valid"))
-    return graph.graph_summary(tagged, p.valid.select("src", "dst"))
+    tagged = parsed_links(spark, root).tagged
+    valid = F.col("reason").isNull()
+    return graph.graph_summary(tagged.select(F.when(valid, F.col("src")).alias("src"), F.when(valid, F.col("dst")).alias("dst")))
 
 
 def dedupe_edges(spark: SparkSession, root: str) -> DataFrame:

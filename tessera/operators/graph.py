@@ -98,23 +98,29 @@ def one_row(parts: list[DataFrame], names: list[str]) -> DataFrame:
     )
 
 
-def graph_summary(tagged_lines: DataFrame, edges: DataFrame) -> DataFrame:
+def graph_summary(parsed_lines: DataFrame) -> DataFrame:
     """One row of counts over the parsed link lines.
 
-    ``tagged_lines`` is every line with a boolean ``valid``; ``edges`` are the
-    valid edges.
+    ``parsed_lines`` holds every line with ``src`` and ``dst``, both null for
+    a line that is not an edge.  The input is read and parsed once: lines are
+    counted per ``(src, dst)`` (the invalid lines form the single null group,
+    which map-side partial aggregation keeps small however many there are),
+    and every figure comes from that one table, whose shuffle both branches
+    below reuse.
     """
-    line_counts = tagged_lines.agg(
-        F.count(F.lit(1)).alias("lines"),
-        F.count_if("valid").alias("valid_edges"),
-        F.count_if(~F.col("valid")).alias("invalid_lines"),
+    pairs = parsed_lines.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("mult"))
+    is_edge = F.col("src").isNotNull()
+    totals = pairs.agg(
+        F.sum("mult").alias("lines"),
+        F.sum(F.when(is_edge, F.col("mult"))).alias("valid_edges"),
+        F.sum(F.when(~is_edge, F.col("mult"))).alias("invalid_lines"),
+        F.count_if(is_edge).alias("distinct_edges"),
+        F.sum(F.when(F.col("src") == F.col("dst"), F.col("mult"))).alias("self_links"),
     )
-    roles = vertex_roles(edges).agg(
+    roles = vertex_roles(pairs.where(is_edge)).agg(
         F.count(F.lit(1)).alias("vertices"),
         F.count_if("is_src").alias("sources"),
         F.count_if(F.col("is_dst") & ~F.col("is_src")).alias("sinks"),
     )
-    distinct_edges = dedupe_edges(edges).agg(F.count(F.lit(1)).alias("distinct_edges"))
-    self_links = edges.agg(F.count_if(F.col("src") == F.col("dst")).alias("self_links"))
     names = ["lines", "valid_edges", "invalid_lines", "distinct_edges", "self_links", "vertices", "sources", "sinks"]
-    return one_row([line_counts, distinct_edges, self_links, roles], names)
+    return one_row([totals, roles], names)

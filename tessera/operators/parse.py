@@ -50,7 +50,7 @@ def _split(tagged: DataFrame, reason: Column, fields: list[str]) -> Parsed:
     tagged = tagged.withColumn("reason", reason)
     valid = tagged.where(F.col("reason").isNull()).select("line_no", *fields)
     rejected = tagged.where(F.col("reason").isNotNull()).select("line_no", "line", "reason")
-    return Parsed(valid, rejected, tagged.select("line_no", "line", "reason"))
+    return Parsed(valid, rejected, tagged.select("line_no", "line", "reason", *fields))
 
 
 def _token(tokens: Column, field: int) -> Column:

@@ -78,32 +78,40 @@ def layout_edges(
     per_src = distinct.groupBy("src").agg(
         F.count(F.lit(1)).alias("fanout"), F.sum("mult").alias("outdeg")
     ).persist(storage)
-    n_edges = per_src.agg(F.coalesce(F.sum("fanout"), F.lit(0))).first()[0]
+    stats = per_src.agg(F.coalesce(F.sum("fanout"), F.lit(0)), F.coalesce(F.max("fanout"), F.lit(0))).first()
+    n_edges, max_fanout = stats[0], stats[1]
     threshold = heavy_threshold if heavy_threshold is not None else max(HEAVY_FLOOR, math.ceil(n_edges / n))
     threshold = max(threshold, math.ceil(n_edges / MAX_HEAVY), 1)
-    heavy_ids = per_src.where(F.col("fanout") > threshold).select("src", "outdeg").persist(storage)
-    n_heavy = heavy_ids.count()
-
-    tagged = distinct.join(F.broadcast(heavy_ids.select("src", F.lit(True).alias("is_heavy"))), "src", "left")
-    light = (
-        tagged.where(F.col("is_heavy").isNull())
-        .drop("is_heavy")
-        .join(per_src.where(F.col("fanout") <= threshold).select("src", "outdeg"), "src")
-        .repartition(n, "src")
-        .sortWithinPartitions("src")
-        .select("src", "dst", "mult", "outdeg")
-        .persist(storage)
-    )
-    heavy = (
-        tagged.where(F.col("is_heavy").isNotNull())
-        .drop("is_heavy")
-        .join(F.broadcast(heavy_ids), "src")
-        .repartition(n, "src", "dst")
-        .select("src", "dst", "mult", "outdeg")
-        .persist(storage)
-    )
-    light.count()
-    heavy.count()
+
+    def by_source(df: DataFrame) -> DataFrame:
+        return df.repartition(n, "src").sortWithinPartitions("src").select("src", "dst", "mult", "outdeg")
+
+    if max_fanout <= threshold:
+        # No source is heavy: skip the split and its two extra passes.
+        light = by_source(distinct.join(per_src.select("src", "outdeg"), "src")).persist(storage)
+        light.count()
+        heavy = light.where(F.lit(False))
+        heavy_ids = light.select("src", "outdeg").where(F.lit(False))
+        n_heavy = 0
+    else:
+        heavy_ids = per_src.where(F.col("fanout") > threshold).select("src", "outdeg").persist(storage)
+        n_heavy = heavy_ids.count()
+        tagged = distinct.join(F.broadcast(heavy_ids.select("src", F.lit(True).alias("is_heavy"))), "src", "left")
+        light = by_source(
+            tagged.where(F.col("is_heavy").isNull())
+            .drop("is_heavy")
+            .join(per_src.where(F.col("fanout") <= threshold).select("src", "outdeg"), "src")
+        ).persist(storage)
+        heavy = (
+            tagged.where(F.col("is_heavy").isNotNull())
+            .drop("is_heavy")
+            .join(F.broadcast(heavy_ids), "src")
+            .repartition(n, "src", "dst")
+            .select("src", "dst", "mult", "outdeg")
+            .persist(storage)
+        )
+        light.count()
+        heavy.count()
     per_src.unpersist()
     distinct.unpersist()
     return EdgeLayout(light, heavy, heavy_ids.select(F.col("src").alias("id")), n_heavy, n_edges, n)
@@ -167,11 +175,12 @@ def run_rounds(
     if last is None:
         state, r, done = initial(), 0, False
     else:
-        state, r, done = store.read_frame(last.path), last.round, bool(last.info.get("done"))
+        state, r, done = store.read_frame(last.path, last.info.get("schema")), last.round, bool(last.info.get("done"))
     while not done and r < rounds:
         r += 1
-        path = store.write_frame(r, advance(state, r))
-        state = store.read_frame(path)
+        nxt = advance(state, r)
+        path = store.write_frame(r, nxt)
+        state = store.read_frame(path, nxt.schema)
         done = bool(converged(state)) if converged is not None else False
-        store.commit(r, path, done=done)
+        store.commit(r, path, done=done, schema=nxt.schema.json())
     return state, r

@@ -26,6 +26,7 @@ from dataclasses import dataclass
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 _PROGRESS_SCHEMA = "round int, path string, info string, run_id string"
 
@@ -96,10 +97,21 @@ class RoundStore:
         df.write.mode("errorifexists").parquet(path)
         return path
 
-    def read_frame(self, path: str) -> DataFrame:
-        return self.spark.read.parquet(path)
+    def read_frame(self, path: str, schema: StructType | str | None = None) -> DataFrame:
+        """Read a written state table; a known schema (object or JSON) skips reading file footers."""
+        reader = self.spark.read
+        if isinstance(schema, str):
+            schema = StructType.fromJson(json.loads(schema))
+        if schema is not None:
+            reader = reader.schema(schema)
+        return reader.parquet(path)
 
     def commit(self, round_no: int, path: str | None = None, **info) -> None:
         """Record a finished round.  Only small driver-side values go in ``info``."""
-        row = [(round_no, path, json.dumps(info), self.run_id)]
-        self.spark.createDataFrame(row, _PROGRESS_SCHEMA).write.mode("append").json(self._progress)
+        row = self.spark.range(1, numPartitions=1).select(
+            F.lit(round_no).cast("int").alias("round"),
+            F.lit(path).cast("string").alias("path"),
+            F.lit(json.dumps(info)).alias("info"),
+            F.lit(self.run_id).alias("run_id"),
+        )
+        row.write.mode("append").json(self._progress)
