@@ -45,7 +45,11 @@ def edge_parse(spark: SparkSession, root: str) -> DataFrame:
 
 
 def edge_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """``(line_no, line, reason)`` of the link lines that are not edges."""
+    """``(line_no, line, reason)`` of the link lines that are not edges.
+
+    Together with ``edge_parse`` it covers every line exactly once, so a data
+    team can see what was set aside and why.
+    """
     return parsed_links(spark, root).rejected
 
 
@@ -62,6 +66,15 @@ def pagerank_sticky(spark: SparkSession, root: str, iters: int = 10, state_dir:
     return pagerank(links(spark, root), iters, "sticky", state_dir)
 
 
+def top_ranked_pages(spark: SparkSession, root: str, k: int = 20, iters: int = 10) -> DataFrame:
+    """``(id, rank)`` of the ``k`` pages with the highest sticky PageRank, ties to the smaller id.
+
+    Sorting with a limit plans as a top-k inside every partition merged into
+    one small result, so no more than ``k`` rows per partition travel.
+    """
+    return pagerank_sticky(spark, root, iters).orderBy(F.desc("rank"), F.asc("id")).limit(k)
+
+
 def cc_walk(spark: SparkSession, root: str, iters: int = 10, state_dir: str | None = None) -> DataFrame:
     return connected_components(links(spark, root), iters, "walk", state_dir)
 
@@ -170,6 +183,9 @@ PAGERANK_STICKY_SQL = (
     + " SELECT id, value AS rank FROM r10"
 )
 
+# Top 20 of the sticky ranks, ties to the smaller id.
+TOP_RANKED_PAGES_SQL = f"SELECT id, rank FROM ({PAGERANK_STICKY_SQL}) ORDER BY rank DESC, id LIMIT 20"
+
 CC_WALK_SQL = (
     f"WITH {_EDGES}, "
     + sql.rounds("r", 10, "SELECT DISTINCT src AS id, src AS value FROM edges", "SELECT id, m AS value FROM (" + _OFFERS.format(edges="edges", prev="{prev}") + ")")

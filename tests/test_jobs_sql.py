@@ -17,6 +17,7 @@ PAIRS = [
     (links.int_token_count, links.INT_TOKEN_COUNT_SQL),
     (links.pagerank_vanishing, links.PAGERANK_VANISHING_SQL),
     (links.pagerank_sticky, links.PAGERANK_STICKY_SQL),
+    (links.top_ranked_pages, links.TOP_RANKED_PAGES_SQL),
     (links.cc_walk, links.CC_WALK_SQL),
     (links.cc_sticky, links.CC_STICKY_SQL),
     (links.cc_label_count, links.CC_LABEL_COUNT_SQL),

@@ -127,3 +127,16 @@ def test_text_filters(spark):
     assert hits == [0, 1, 2, 4]
     assert text.contains_any_filter(df, []).count() == 0
     assert text.contains_any_filter(df, [""]).count() == 5
+
+
+def test_edge_parse_and_quarantine_cover_every_line_once(spark, data_root):
+    import os
+
+    from tessera.jobs import links
+
+    root = os.path.join(data_root, "sf0.001")
+    valid = [r.line_no for r in links.edge_parse(spark, root).select("line_no").collect()]
+    rejected = links.edge_quarantine(spark, root).collect()
+    every = [r.line_no for r in links.link_lines(spark, root).select("line_no").collect()]
+    assert sorted(valid + [r.line_no for r in rejected]) == sorted(every)
+    assert all(r.reason for r in rejected)
