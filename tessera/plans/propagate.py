@@ -21,6 +21,8 @@ Physical layout, chosen for large skewed graphs:
   than about one average partition of a single source's edges.
 * Message combining is a ``groupBy`` with map-side partial aggregation, so a
   hub *target* (a vertex with huge in-degree) is combined inside each task.
+  In the sticky mode the old state rides in the same ``groupBy`` as one
+  extra row per vertex, so a round needs no join after the aggregation.
 * The state of every round is written to the run's state folder and read back
   (see ``tessera.sources.state``): lineage stays one round deep, and a stopped
   run resumes from the last finished round.
@@ -133,8 +135,8 @@ class Program:
     keep_unreached: bool
 
 
-def gather(layout: EdgeLayout, state: DataFrame, program: Program) -> DataFrame:
-    """Combined messages ``(id, m)`` of one round from ``state (id, value)``."""
+def messages(layout: EdgeLayout, state: DataFrame, program: Program) -> DataFrame:
+    """Uncombined messages ``(id, m)`` of one round from ``state (id, value)``."""
     sources = state.select(F.col("id").alias("src"), F.col("value").alias("sv"))
     parts = [layout.light.join(sources, "src")]
     if layout.n_heavy:
@@ -142,18 +144,38 @@ def gather(layout: EdgeLayout, state: DataFrame, program: Program) -> DataFrame:
         parts.append(layout.heavy.join(F.broadcast(hot), "src"))
     joined = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
     edge = F.struct("src", "dst", "mult", "outdeg")
-    msgs = joined.select(F.col("dst").alias("id"), program.send(F.col("sv"), edge).alias("m"))
+    return joined.select(F.col("dst").alias("id"), program.send(F.col("sv"), edge).alias("m"))
+
+
+def gather(layout: EdgeLayout, state: DataFrame, program: Program) -> DataFrame:
+    """Combined messages ``(id, m)`` of one round from ``state (id, value)``."""
+    msgs = messages(layout, state, program)
     return msgs.groupBy("id").agg(program.combine(F.col("m")).alias("m"))
 
 
 def step(layout: EdgeLayout, state: DataFrame, program: Program) -> DataFrame:
-    """State ``(id, value)`` after one round."""
-    combined = gather(layout, state, program)
+    """State ``(id, value)`` after one round.
+
+    In the sticky mode the old state joins the messages as one extra row per
+    vertex inside the same ``groupBy``: messages and state are shuffled
+    together once, and a vertex's row survives only when it was in the state.
+    """
     if not program.keep_unreached:
+        combined = gather(layout, state, program)
         return combined.select("id", program.update(F.lit(None), F.col("m")).alias("value"))
-    joined = state.join(combined, "id", "left")
+    msgs = messages(layout, state, program)
+    m_type = msgs.schema["m"].dataType
+    v_type = state.schema["value"].dataType
+    both = msgs.select(
+        "id", "m", F.lit(None).cast(v_type).alias("value"), F.lit(False).alias("own")
+    ).unionByName(
+        state.select("id", F.lit(None).cast(m_type).alias("m"), "value", F.lit(True).alias("own"))
+    )
+    grouped = both.groupBy("id").agg(
+        program.combine(F.col("m")).alias("m"), F.max("value").alias("value"), F.bool_or("own").alias("own")
+    )
     value = F.when(F.col("m").isNull(), F.col("value")).otherwise(program.update(F.col("value"), F.col("m")))
-    return joined.select("id", value.cast(state.schema["value"].dataType).alias("value"))
+    return grouped.where("own").select("id", value.cast(v_type).alias("value"))
 
 
 def run_rounds(
