@@ -15,6 +15,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -125,16 +126,21 @@ def components_until_stable(
     def initial() -> DataFrame:
         return _sources(layout).select(F.col("src").alias("id"), F.col("src").alias("value"), F.lit(True).alias("changed"))
 
+    # The spread labels feed both sides of the jump join.  Cached, a round's
+    # messages are computed once; each cache is released once the round that
+    # used it is written.
+    cached: list[DataFrame] = []
+
     def advance(state: DataFrame, r: int) -> DataFrame:
-        old = state.select("id", "value")
-        spread = step(layout, old, program)
+        while cached:
+            cached.pop().unpersist()
+        spread = step(layout, state.select("id", "value"), program, keep_old=True).persist(StorageLevel.MEMORY_AND_DISK)
+        cached.append(spread)
         parents = spread.select(F.col("id").alias("p"), F.col("value").alias("pv"))
         jumped = spread.join(parents, spread["value"] == parents["p"], "left").select(
-            "id", F.coalesce(F.least("pv", "value"), F.col("value")).alias("value")
-        )
-        return jumped.join(old.withColumnRenamed("value", "old"), "id").select(
-            "id", "value", (F.col("value") < F.col("old")).alias("changed")
+            "id", F.coalesce(F.least("pv", "value"), F.col("value")).alias("value"), "old"
         )
+        return jumped.select("id", "value", (F.col("value") < F.col("old")).alias("changed"))
 
     def converged(state: DataFrame) -> bool:
         return not state.where("changed").limit(1).collect()
@@ -142,6 +148,8 @@ def components_until_stable(
     try:
         state, _ = run_rounds(store, initial, advance, max_rounds, converged)
     finally:
+        while cached:
+            cached.pop().unpersist()
         layout.release()
     return state.select("id", F.col("value").alias("label"))
 

@@ -153,12 +153,13 @@ def gather(layout: EdgeLayout, state: DataFrame, program: Program) -> DataFrame:
     return msgs.groupBy("id").agg(program.combine(F.col("m")).alias("m"))
 
 
-def step(layout: EdgeLayout, state: DataFrame, program: Program) -> DataFrame:
+def step(layout: EdgeLayout, state: DataFrame, program: Program, keep_old: bool = False) -> DataFrame:
     """State ``(id, value)`` after one round.
 
     In the sticky mode the old state joins the messages as one extra row per
     vertex inside the same ``groupBy``: messages and state are shuffled
     together once, and a vertex's row survives only when it was in the state.
+    With ``keep_old`` (sticky mode only) the previous value is kept as ``old``.
     """
     if not program.keep_unreached:
         combined = gather(layout, state, program)
@@ -175,7 +176,8 @@ def step(layout: EdgeLayout, state: DataFrame, program: Program) -> DataFrame:
         program.combine(F.col("m")).alias("m"), F.max("value").alias("value"), F.bool_or("own").alias("own")
     )
     value = F.when(F.col("m").isNull(), F.col("value")).otherwise(program.update(F.col("value"), F.col("m")))
-    return grouped.where("own").select("id", value.cast(v_type).alias("value"))
+    old = [F.col("value").alias("old")] if keep_old else []
+    return grouped.where("own").select("id", value.cast(v_type).alias("value"), *old)
 
 
 def run_rounds(
