@@ -22,16 +22,34 @@ def in_degree(edges: DataFrame) -> DataFrame:
     return edges.groupBy("dst").agg(F.count(F.lit(1)).alias("in_degree"))
 
 
+def _ends(edges: DataFrame, *fields) -> DataFrame:
+    """Both ends of every edge as rows ``(id, is_src, ...)`` from a single scan.
+
+    ``fields`` are ``(name, value at the source end, value at the target end)``.
+    """
+    def end(id_col: str, is_src: bool):
+        cols = [F.col(id_col).alias("id"), F.lit(is_src).alias("is_src")]
+        return F.struct(*cols, *[(a if is_src else b).alias(n) for n, a, b in fields])
+
+    return edges.select(F.explode(F.array(end("src", True), end("dst", False))).alias("e")).select("e.*")
+
+
+def degrees(edges: DataFrame) -> DataFrame:
+    """``(id, out_degree, in_degree)`` of every vertex, in one scan and one aggregation."""
+    ends = _ends(edges, ("o", F.lit(1), F.lit(0)), ("i", F.lit(0), F.lit(1)))
+    return ends.groupBy("id").agg(F.sum("o").alias("out_degree"), F.sum("i").alias("in_degree"))
+
+
 def dangling_vertices(edges: DataFrame) -> DataFrame:
     """``(id, in_degree)`` of vertices linked to that link nowhere."""
-    sources = edges.select(F.col("src").alias("dst")).distinct()
-    return in_degree(edges).join(sources, "dst", "left_anti").select(F.col("dst").alias("id"), "in_degree")
+    d = degrees(edges)
+    return d.where(F.col("out_degree") == 0).select("id", "in_degree")
 
 
 def source_only_vertices(edges: DataFrame) -> DataFrame:
     """``(id, out_degree)`` of vertices that link out and are never linked to."""
-    targets = edges.select(F.col("dst").alias("src")).distinct()
-    return out_degree(edges).join(targets, "src", "left_anti").select(F.col("src").alias("id"), "out_degree")
+    d = degrees(edges)
+    return d.where(F.col("in_degree") == 0).select("id", "out_degree")
 
 
 def dedupe_edges(edges: DataFrame) -> DataFrame:
@@ -40,24 +58,22 @@ def dedupe_edges(edges: DataFrame) -> DataFrame:
 
 
 def symmetrise(edges: DataFrame) -> DataFrame:
-    """Distinct ``(src, dst)`` of all edges in both directions."""
-    both = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    return both.distinct()
+    """Distinct ``(src, dst)`` of all edges in both directions (one scan of ``edges``)."""
+    pair = F.array(
+        F.struct(F.col("src").alias("src"), F.col("dst").alias("dst")),
+        F.struct(F.col("dst").alias("src"), F.col("src").alias("dst")),
+    )
+    return edges.select(F.explode(pair).alias("e")).select("e.src", "e.dst").distinct()
 
 
 def vertex_roles(edges: DataFrame) -> DataFrame:
     """``(id, is_src, is_dst)``: one row per vertex id."""
-    return (
-        edges.select(F.col("src").alias("id"), F.lit(True).alias("s"), F.lit(False).alias("d"))
-        .unionByName(edges.select(F.col("dst").alias("id"), F.lit(False).alias("s"), F.lit(True).alias("d")))
-        .groupBy("id")
-        .agg(F.bool_or("s").alias("is_src"), F.bool_or("d").alias("is_dst"))
-    )
+    return _ends(edges).groupBy("id").agg(F.bool_or("is_src").alias("is_src"), F.bool_or(~F.col("is_src")).alias("is_dst"))
 
 
 def vertices(edges: DataFrame) -> DataFrame:
     """``(id)``: every id that occurs as src or dst."""
-    return edges.select(F.col("src").alias("id")).union(edges.select(F.col("dst").alias("id"))).distinct()
+    return edges.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
 
 
 def approx_vertex_count(edges: DataFrame, rsd: float = 0.005) -> DataFrame:
