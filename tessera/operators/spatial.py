@@ -71,25 +71,39 @@ def _side(cell: int, lvl):
     return (F.lit(float(cell)) * F.pow(F.lit(2.0), lvl)).cast("bigint")
 
 
-def choose_cell(rects: DataFrame) -> int:
-    """Base cell side: the median longer side, rounded up to a power of two."""
-    side = F.greatest(F.abs("w"), F.abs("h"))
-    median = rects.agg(F.percentile_approx(side, 0.5, 1000)).first()[0]
+def _longer_side():
+    """Longer hull side of a rectangle: ``greatest(|w|, |h|)``."""
+    return F.greatest(F.abs("w"), F.abs("h"))
+
+
+def _cell_for(median) -> int:
     if not median or median < 1:
         return 1
     return 1 << math.ceil(math.log2(median))
 
 
+def choose_cell(rects: DataFrame) -> int:
+    """Base cell side: the median longer side, rounded up to a power of two."""
+    return _cell_for(rects.agg(F.percentile_approx(_longer_side(), 0.5, 1000)).first()[0])
+
+
 def overlap_pairs(rects: DataFrame, cell: int | None = None) -> DataFrame:
     """``(a_id, b_id)``: every ordered pair of overlapping rectangles, itself included."""
+    # One pass gives the median side (for the cell) and the longest side; the
+    # level is non-decreasing in the side, so the top level in use is the
+    # level of the longest side, evaluated by the same expression.
+    stats = rects.agg(
+        F.percentile_approx(_longer_side(), 0.5, 1000).alias("median"), F.max(_longer_side()).alias("longest")
+    ).first()
+    if stats["longest"] is None:
+        return rects.sparkSession.createDataFrame([], "a_id bigint, b_id bigint")
     if cell is None:
-        cell = choose_cell(rects)
+        cell = _cell_for(stats["median"])
+    spark = rects.sparkSession
+    top = spark.range(1).select(_level(F.lit(stats["longest"]).cast("bigint"), cell)).first()[0]
     h = _hulls(rects).withColumn(
         "lvl", _level(F.greatest(F.col("x1") - F.col("x0"), F.col("y1") - F.col("y0")), cell)
     )
-    top = h.agg(F.max("lvl")).first()[0]
-    if top is None:
-        return rects.sparkSession.createDataFrame([], "a_id bigint, b_id bigint")
 
     def cells(df: DataFrame, lvl) -> DataFrame:
         side = _side(cell, lvl)
