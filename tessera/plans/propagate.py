@@ -37,6 +37,7 @@ from dataclasses import dataclass
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from tessera.sources.state import RoundStore
 
@@ -89,8 +90,13 @@ def layout_edges(
         return df.repartition(n, "src").sortWithinPartitions("src").select("src", "dst", "mult", "outdeg")
 
     if max_fanout <= threshold:
-        # No source is heavy: skip the split and its two extra passes.
-        light = by_source(distinct.join(per_src.select("src", "outdeg"), "src")).persist(storage)
+        # No source is heavy: skip the split and its two extra passes.  Each
+        # source's edges (at most ``threshold``) share a partition after the
+        # repartition, so its out-degree is a window there, not a join.
+        outdeg = F.sum("mult").over(Window.partitionBy("src"))
+        light = by_source(
+            distinct.repartition(n, "src").withColumn("outdeg", outdeg.cast("bigint"))
+        ).persist(storage)
         light.count()
         heavy = light.where(F.lit(False))
         heavy_ids = light.select("src", "outdeg").where(F.lit(False))
