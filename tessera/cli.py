@@ -15,6 +15,7 @@ import argparse
 import json
 import sys
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,6 +39,17 @@ from tessera.sources.lines import read_lines, read_points
 from tessera.sources.sinks import tuple_text, words_text, write_table, write_text
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    """True when ``path`` exists; checked before any work so a run never ends in a refused write."""
+    try:
+        spark.read.format("text").load(path)
+    except AnalysisException as e:
+        if "PATH_NOT_FOUND" in str(e):
+            return False
+        raise
+    return True
+
+
 def _quarantine(args, rejected: DataFrame) -> None:
     if args.quarantine:
         write_table(rejected, args.quarantine)
@@ -231,6 +243,9 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> di
     if args.variant is None:
         args.variant = _DEFAULT_VARIANT.get(args.job)
     spark = spark or SparkSession.builder.appName(f"tessera-{args.job}").getOrCreate()
+    for path in (args.output, args.quarantine, args.projected, args.edges_out):
+        if path and _exists(spark, path):
+            raise SystemExit(f"{path} already exists; choose a new output folder")
     report = JOBS[args.job](spark, args) or {}
     print(json.dumps(report, default=str))
     return report
