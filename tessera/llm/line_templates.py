@@ -34,7 +34,8 @@ def _general(text: Column) -> Column:
 def _lines(docs: DataFrame, depth: int, least_tokens: int) -> DataFrame:
     """``(key, families, line, value, leaf)`` of every line with enough tokens, which single spaces part."""
     families = F.array(*(family("text", seed) for seed in range(SEEDS)))
-    lines = docs.select(F.xxhash64("text").alias("key"), families.alias("families"), F.posexplode(F.split("text", "\n")).alias("line", "value"))
+    texts = docs.select(F.xxhash64("text").alias("key"), families.alias("families"), F.split("text", "\n").alias("values"))
+    lines = texts.select("key", "families", F.posexplode("values").alias("line", "value"))
     spaces = F.length("value") - F.length(F.replace("value", F.lit(" "), F.lit("")))
     leaf = F.xxhash64(spaces, _general(F.substring_index("value", " ", depth)))
     return lines.where(spaces >= least_tokens - 1).withColumn("leaf", leaf)
@@ -50,9 +51,8 @@ def recurring_lines(
     lines = _lines(docs, depth, least_tokens)
     busy = lines.select("leaf", "key").distinct().groupBy("leaf").count().where(F.col("count") >= families)
     busy = saved(busy.select("leaf"), "busy-leaves")
-    if busy.count() <= BROADCAST_LEAVES:
-        busy = F.broadcast(busy)
-    held = lines.join(busy, "leaf").dropDuplicates(["key", "line"]).withColumn("tokens", F.split(_general(F.col("value")), " ")).drop("value")
+    small = F.broadcast if busy.count() <= BROADCAST_LEAVES else lambda df: df
+    held = lines.join(small(busy), "leaf").dropDuplicates(["key", "line"]).withColumn("tokens", F.split(_general(F.col("value")), " ")).drop("value")
     held = saved(held, "lines-of-busy-leaves")
 
     each = held.select("leaf", F.posexplode("tokens").alias("place", "token")).groupBy("leaf", "place", "token").count()
@@ -60,7 +60,7 @@ def recurring_lines(
     common = most.groupBy("leaf").agg(F.transform(F.array_sort(F.collect_list(F.struct("place", "token"))), lambda t: t["token"]).alias("common"))
     agreeing = F.size(F.filter(F.zip_with("tokens", "common", lambda a, b: a == b), lambda same: same))
     template = F.when(agreeing >= alike * F.size("tokens"), F.col("leaf")).otherwise(F.xxhash64("tokens"))
-    placed = saved(held.join(common, "leaf").select("key", "families", "line", template.alias("template")), "lines-with-templates")
+    placed = saved(held.join(small(common), "leaf").select("key", "families", "line", template.alias("template")), "lines-with-templates")
 
     seen = placed.select("template", "key", F.posexplode("families").alias("seed", "family")).distinct()
     counts = seen.groupBy("template", "seed", "family").count().groupBy("template", "seed").agg(F.count("*").alias("n"), F.sum("count").alias("texts"))
