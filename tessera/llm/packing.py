@@ -31,6 +31,7 @@ from tessera.llm.shared import saved, slices, texts_of
 
 CAPACITY, END = 1_024, 2
 CACHED_WORDS = 1_000_000
+BROADCAST_RANKS = 1_000_000
 
 #: How byte-level tokenizers of this kind part a text before they merge bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -213,12 +214,15 @@ def packed(docs: DataFrame, vocabulary: Vocabulary, capacity: int = CAPACITY, en
     spark: SparkSession = docs.sparkSession
     cut = saved(pieces(docs, vocabulary, capacity, end), "token-pieces")
     by_part = cut.groupBy("length", "part").count()
-    counts = {r["length"]: r["n"] for r in by_part.groupBy("length").agg(F.sum("count").alias("n")).collect()}
+    totals = by_part.groupBy("length").agg(F.sum("count").alias("n"), F.count("*").alias("parts")).collect()
+    counts = {r["length"]: r["n"] for r in totals}
     places = spark.createDataFrame(
         plan(counts, capacity), "length bigint, first_rank bigint, end_rank bigint, first_sequence bigint, offset bigint"
     )
     before = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     ranks = by_part.select("length", "part", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("base"))
+    if sum(r["parts"] for r in totals) <= BROADCAST_RANKS:
+        ranks = F.broadcast(ranks)
     ranked = cut.join(ranks, ["length", "part"]).withColumn("rank", F.col("base") + F.col("nth"))
     fits = (ranked["length"] == places["length"]) & (F.col("rank") >= F.col("first_rank")) & (F.col("rank") < F.col("end_rank"))
     return ranked.join(F.broadcast(places), fits).select(
