@@ -24,7 +24,9 @@ def literal_matrix(rows: Sequence[Sequence[float]]) -> Column:
 
 # Up to this many literal terms an expression is written out in full, which
 # whole-stage code generation compiles; beyond it the array functions are used.
-UNROLL_LIMIT = 4096
+# A term of a distance takes about 90 bytes of code, and the JVM doesn't compile
+# methods over 8,000 bytes.
+UNROLL_LIMIT = 64
 
 
 def dot(x: Column, w: Column) -> Column:

@@ -9,6 +9,7 @@ from tessera.operators import graph
 from tessera.operators.parse import Parsed, arity_filter as _arity_filter
 from tessera.operators.parse import dump_project as _dump_project
 from tessera.operators.parse import parse_dump_edges, text_pairs
+from tessera.plans.components import components_until_stable
 from tessera.plans.pagerank import pagerank
 from tessera.sources.lines import read_lines, table_path
 
@@ -51,6 +52,11 @@ def dump_pagerank_sticky(spark: SparkSession, root: str, iters: int = 10, state_
     return pagerank(dump_edges(spark, root), iters, "sticky", state_dir)
 
 
+def dump_components(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
+    """``(id, label)``: connected components of the dump's links, each named by its smallest id."""
+    return components_until_stable(dump_edges(spark, root), state_dir=state_dir)
+
+
 # DuckDB reference SQL over the table ``dump_lines``: what each job returns.
 _TOKENS = f"t AS (SELECT line_no, line, {sql.tokens('line')} AS tk FROM dump_lines)"
 

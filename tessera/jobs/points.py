@@ -119,6 +119,11 @@ def kmeans_text_centers(spark: SparkSession, root: str, state_dir: str | None =
     return text_run(spark, root, state_dir=state_dir).centers_frame(spark)
 
 
+def kmeans_text_delta_history(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
+    """``(round, delta)``: total squared center movement of every round over the text points."""
+    return text_run(spark, root, state_dir=state_dir).delta_frame(spark)
+
+
 def kmeans_text_assign(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
     result = text_run(spark, root, state_dir=state_dir)
     return km.assign(dense_point_parse(spark, root), result.centers).select("line_no", "k", "dist")

@@ -60,6 +60,12 @@ def result_value_diff(spark: SparkSession, root: str) -> DataFrame:
     return compare.result_value_diff(run_lines(spark, root))
 
 
+def rect_overlap_top(spark: SparkSession, root: str, top: int = 20) -> DataFrame:
+    """``(pos, id, n)``: the ``top`` rectangles with the most overlap partners, ties to the smaller id."""
+    rows = rect_overlap_counts(spark, root).orderBy(F.desc("n"), "id").limit(top).collect()
+    return spark.createDataFrame([(i + 1, r["id"], r["n"]) for i, r in enumerate(rows)], "pos int, id bigint, n bigint")
+
+
 # Validity rule of every raw line table.
 PARSERS = {
     "link_lines": parse_edges,

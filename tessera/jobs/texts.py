@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tessera.jobs import sqlparts as sql
 from tessera.operators import measures, text
@@ -62,6 +63,13 @@ def measure_totals(spark: SparkSession, root: str) -> DataFrame:
     return measures.totals(measure_parse(spark, root))
 
 
+def measure_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """``(line_no, line, reason)`` of the unusable key/measure lines: too few ``fields``, or a ``measure`` that is no number."""
+    bad = parse_measures(read_lines(spark, table_path(root, "measure_lines"))).rejected
+    reason = F.when(F.col("reason") == "measure not a number", "measure").otherwise("fields")
+    return bad.select("line_no", "line", reason.alias("reason"))
+
+
 # DuckDB reference SQL over ``text_lines`` and ``measure_lines``: what each job returns.
 _TOKENS = (
     f"t AS (SELECT line_no, unnest({sql.tokens('line')}) AS token, "

@@ -46,7 +46,7 @@ def result_matching_counts(lines: DataFrame, needles: list[str]) -> DataFrame:
 
 
 def records(lines: DataFrame) -> DataFrame:
-    """``(run, id, value)``: record lines parsed; an id with several records keeps its largest value."""
+    """``(run, id, value)`` of every record line."""
     parsed = lines.select(
         "run",
         F.regexp_extract("line", RECORD, 1).alias("_id"),
@@ -54,23 +54,24 @@ def records(lines: DataFrame) -> DataFrame:
         F.col("line").rlike(RECORD).alias("_ok"),
     ).where("_ok")
     typed = parsed.select("run", F.col("_id").try_cast("bigint").alias("id"), F.col("_v").try_cast("double").alias("value"))
-    return typed.where(F.col("id").isNotNull()).groupBy("run", "id").agg(F.max("value").alias("value"))
+    return typed.where(F.col("id").isNotNull())
 
 
 def result_value_diff(lines: DataFrame, rel_tol: float = 1e-6) -> DataFrame:
     """``(id, value_a, value_b, status)`` for ids whose records differ between the runs.
 
     status is ``only_a``, ``only_b`` or ``differ`` (both present and
-    ``|a - b| > rel_tol * max(|a|, |b|)``).
+    ``|a - b| > rel_tol * max(|a|, |b|)``).  An id with several records in a
+    run has its largest value.  Equal infinities don't differ.
     """
-    rec = records(lines)
-    a = rec.where(F.col("run") == "a").select("id", F.col("value").alias("value_a"))
-    b = rec.where(F.col("run") == "b").select("id", F.col("value").alias("value_b"))
-    both = a.join(b, "id", "full_outer")
+    of = lambda run: F.max(F.when(F.col("run") == run, F.col("value")))
+    rec = records(lines).where(F.col("run").isin(*RUNS))
+    both = rec.groupBy("id").agg(of("a").alias("value_a"), of("b").alias("value_b"))
     va, vb = F.col("value_a"), F.col("value_b")
     status = (
         F.when(vb.isNull() & va.isNotNull(), F.lit("only_a"))
         .when(va.isNull() & vb.isNotNull(), F.lit("only_b"))
+        .when(va == vb, F.lit(None))
         .when(F.abs(va - vb) > F.lit(rel_tol) * F.greatest(F.abs(va), F.abs(vb)), F.lit("differ"))
     )
     return both.select("id", "value_a", "value_b", status.alias("status")).where(F.col("status").isNotNull())

@@ -58,13 +58,17 @@ def _token(tokens: Column, field: int) -> Column:
     return F.get(tokens, field - 1)
 
 
+def _is_comment(line: Column) -> Column:
+    """True for lines that start with ``#``; only asked of lines that are unusable anyway."""
+    return F.startswith(F.ltrim(line), F.lit("#"))
+
+
 def _arity_reason(line: Column, n: Column, need: int) -> Column:
     return (
         F.when(line.isNull(), F.lit("null line"))
         .when(n == 0, F.lit("blank line"))
         .when(line == "", F.lit("empty line"))
-        .when(F.startswith(F.ltrim(line), F.lit("#")), F.lit("comment"))
-        .when(n < need, F.lit(f"fewer than {need} fields"))
+        .when(n < need, F.when(_is_comment(line), F.lit("comment")).otherwise(F.lit(f"fewer than {need} fields")))
     )
 
 
@@ -127,9 +131,9 @@ def parse_edges(lines: DataFrame, src_field: int = 1, dst_field: int = 2) -> Par
     )
     reason = _arity_reason(F.col("line"), F.col("_n"), need).when(
         F.col("src").isNull() | F.col("dst").isNull(),
-        F.when(is_integer(F.col("_a")) & is_integer(F.col("_b")), F.lit("id out of range")).otherwise(
-            F.lit("id not an integer")
-        ),
+        F.when(_is_comment(F.col("line")), F.lit("comment"))
+        .when(is_integer(F.col("_a")) & is_integer(F.col("_b")), F.lit("id out of range"))
+        .otherwise(F.lit("id not an integer")),
     )
     return _split(tagged, reason, ["src", "dst"])
 

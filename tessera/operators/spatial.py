@@ -123,11 +123,12 @@ def overlap_pairs(rects: DataFrame, cell: int | None = None) -> DataFrame:
     side = _side(cell, F.col("b.at"))
     ref_x = F.floor(F.greatest(F.col("a.x0"), F.col("b.x0")) / side)
     ref_y = F.floor(F.greatest(F.col("a.y0"), F.col("b.y0")) / side)
-    found = joined.where(overlaps("a", "b") & (F.col("a.cx") == ref_x) & (F.col("a.cy") == ref_y)).select(
-        F.col("a.id").alias("a_id"), F.col("b.id").alias("b_id"), (F.col("a.lvl") < F.col("b.lvl")).alias("lower")
-    )
-    reverse = found.where("lower").select(F.col("b_id").alias("a_id"), F.col("a_id").alias("b_id"))
-    return found.select("a_id", "b_id").unionByName(reverse)
+    found = joined.where(overlaps("a", "b") & (F.col("a.cx") == ref_x) & (F.col("a.cy") == ref_y))
+    pair = F.struct(F.col("a.id").alias("a_id"), F.col("b.id").alias("b_id"))
+    reverse = F.struct(F.col("b.id").alias("a_id"), F.col("a.id").alias("b_id"))
+    # A pair of two levels is met once, so it also gives its reverse; one explode keeps the join single.
+    both = F.when(F.col("a.lvl") < F.col("b.lvl"), F.array(pair, reverse)).otherwise(F.array(pair))
+    return found.select(F.explode(both).alias("pair")).select("pair.a_id", "pair.b_id")
 
 
 def overlap_counts(rects: DataFrame, pairs: DataFrame) -> DataFrame:

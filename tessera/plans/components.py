@@ -110,7 +110,7 @@ def components_until_stable(
     (``L(v) := L(L(v))``).  Labels only fall and always name a vertex of the
     same component; the jumps shorten label chains, so far fewer rounds are
     needed than the graph's diameter.  The run stops after the first round in
-    which no label changed.
+    which no label changed; reaching ``max_rounds`` before that is an error.
     """
     spark = edges.sparkSession
     sym = symmetrise(edges.select("src", "dst"))
@@ -147,6 +147,8 @@ def components_until_stable(
 
     try:
         state, _ = run_rounds(store, initial, advance, max_rounds, converged)
+        if not converged(state):
+            raise RuntimeError(f"labels still changed in round {max_rounds}")
     finally:
         while cached:
             cached.pop().unpersist()

@@ -86,8 +86,8 @@ def kmeans(
 ) -> KMeansResult:
     """Run Lloyd's rounds from the centers ``init``; see the module text for the rules."""
     spark = points.sparkSession
-    store = RoundStore(spark, state_dir, "kmeans")
-    history = store.history()
+    store = RoundStore(spark, state_dir, "kmeans", start=[list(map(float, c)) for c in init])
+    history = [h for h in store.history() if h.round <= max_iter]
     centers = [list(map(float, c)) for c in init]
     sizes = [0] * len(centers)
     deltas: list[float] = []

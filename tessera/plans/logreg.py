@@ -68,8 +68,8 @@ def train(
     """Weights after ``iters`` rounds; ``iters = 0`` returns the start weights."""
     spark = points.sparkSession
     w = list(init) if init is not None else initial_weights(dim, seed)
-    store = RoundStore(spark, state_dir, "logreg")
-    last = store.last()
+    store = RoundStore(spark, state_dir, "logreg", start=w)
+    last = store.last(iters)
     done = 0
     if last is not None:
         w, done = last.info["w"], last.round
@@ -96,7 +96,7 @@ def predict(points: DataFrame, w: Sequence[float]) -> DataFrame:
     return (
         points.withColumn("score", score)
         .withColumn("p", F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("score"))))
-        .withColumn("pred", F.when(F.col("score") > 0, F.lit(1)).otherwise(F.lit(-1)).cast("int"))
+        .withColumn("pred", F.when((F.col("score") > 0) & ~F.isnan("score"), F.lit(1)).otherwise(F.lit(-1)).cast("int"))
     )
 
 

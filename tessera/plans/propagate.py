@@ -201,7 +201,7 @@ def run_rounds(
     returns True.  Returns the last state (read back from its written table)
     and the number of rounds run in total.
     """
-    last = store.last()
+    last = store.last(rounds)
     if last is None:
         state, r, done = initial(), 0, False
     else:

@@ -60,18 +60,27 @@ class Progress:
 
 
 class RoundStore:
-    """State folder of one iterative run; pass the same folder to resume."""
+    """State folder of one iterative run; pass the same folder to resume.
 
-    def __init__(self, spark: SparkSession, folder: str | None = None, name: str = "run"):
+    ``name`` and ``start`` (the values that the run starts from) are kept with
+    every round.  A folder that holds another run's rounds is refused.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str | None = None, name: str = "run", start: object = None):
         self.spark = spark
         self.folder = folder or fresh_folder(spark, name)
         self.run_id = uuid.uuid4().hex[:12]
         self._progress = os.path.join(self.folder, "progress")
+        self._about = json.dumps([name, start])
+        if folder and any(p.info.get("about", self._about) != self._about for p in self.history()):
+            raise ValueError(f"{folder} holds the rounds of another run")
 
-    def last(self) -> Progress | None:
-        """The last finished round, or None when nothing was saved."""
+    def last(self, most: int | None = None) -> Progress | None:
+        """The last finished round, up to round ``most`` if given, or None when none was saved."""
         try:
             table = self.spark.read.schema(_PROGRESS_SCHEMA).json(self._progress)
+            if most is not None:
+                table = table.where(F.col("round") <= most)
             rows = table.orderBy(F.desc("round")).limit(1).collect()
         except AnalysisException:
             return None
@@ -111,7 +120,7 @@ class RoundStore:
         row = self.spark.range(1, numPartitions=1).select(
             F.lit(round_no).cast("int").alias("round"),
             F.lit(path).cast("string").alias("path"),
-            F.lit(json.dumps(info)).alias("info"),
+            F.lit(json.dumps(info | {"about": self._about})).alias("info"),
             F.lit(self.run_id).alias("run_id"),
         )
         row.write.mode("append").json(self._progress)

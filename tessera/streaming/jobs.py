@@ -23,22 +23,25 @@ from pyspark.sql import functions as F
 
 from tessera.operators.parse import parse_edges
 from tessera.operators.text import int_tokens, words
+from tessera.sources.lines import table_path
 from tessera.sources.state import fresh_folder
 
 LINE_SCHEMA = "line_no bigint, line string"
+EDGE_SCHEMA = "line_no bigint, src bigint, dst bigint"
+FILES_PER_BATCH = 1_000
 
 
 def stream_lines(
-    spark: SparkSession, folder: str, pattern: str | None = None, files_per_batch: int = 1
+    spark: SparkSession, table: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """A streaming ``(line_no, line)`` DataFrame over the Parquet line files in ``folder``.
+    """A streaming ``(line_no, line)`` DataFrame over ``table``, a Parquet file or a folder of them.
 
-    ``pattern`` (a file-name glob) limits the stream to matching files.
+    A stream takes a plain path only for a folder, so the path is given as a
+    pattern that matches just itself.
     """
+    table = table.rstrip("/")
     reader = spark.readStream.schema(LINE_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
-    if pattern:
-        reader = reader.option("pathGlobFilter", pattern)
-    return reader.parquet(folder)
+    return reader.parquet(f"{table[:-1]}[{table[-1]}]")
 
 
 def _run_counts(counts: DataFrame, out_dir: str, checkpoint: str, available_now: bool = True):
@@ -74,19 +77,19 @@ def int_token_counts_stream(lines: DataFrame) -> DataFrame:
 
 
 def run_word_count(
-    spark: SparkSession, source: str, out_dir: str, checkpoint: str, pattern: str | None = None
+    spark: SparkSession, source: str, out_dir: str, checkpoint: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Process every available text line file, then return the word counts."""
-    lines = stream_lines(spark, source, pattern)
+    lines = stream_lines(spark, source, files_per_batch)
     _run_counts(word_counts_stream(lines), out_dir, checkpoint).awaitTermination()
     return read_counts(spark, out_dir, "string")
 
 
 def run_int_token_count(
-    spark: SparkSession, source: str, out_dir: str, checkpoint: str, pattern: str | None = None
+    spark: SparkSession, source: str, out_dir: str, checkpoint: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Process every available link line file, then return the integer token counts."""
-    lines = stream_lines(spark, source, pattern)
+    lines = stream_lines(spark, source, files_per_batch)
     _run_counts(int_token_counts_stream(lines), out_dir, checkpoint).awaitTermination()
     return read_counts(spark, out_dir, "bigint")
 
@@ -97,10 +100,10 @@ def run_edge_parse(
     edges_dir: str,
     quarantine_dir: str,
     checkpoint: str,
-    pattern: str | None = None,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> DataFrame:
     """Parse every available link line file into an edge table and a quarantine; return the edges."""
-    parsed = parse_edges(stream_lines(spark, source, pattern))
+    parsed = parse_edges(stream_lines(spark, source, files_per_batch))
     queries = [
         df.writeStream.format("parquet")
         .option("path", path)
@@ -114,24 +117,27 @@ def run_edge_parse(
     ]
     for q in queries:
         q.awaitTermination()
-    return spark.read.parquet(edges_dir)
+    try:
+        return spark.read.schema(EDGE_SCHEMA).parquet(edges_dir)
+    except AnalysisException:  # no file has arrived yet
+        return spark.createDataFrame([], EDGE_SCHEMA)
 
 
 def streaming_word_count(spark: SparkSession, root: str) -> DataFrame:
     """Word counts of ``text_lines`` in ``root``, maintained by a stream."""
     base = fresh_folder(spark, "stream-word-count")
-    return run_word_count(spark, root, f"{base}/counts", f"{base}/checkpoint", "text_lines.parquet")
+    return run_word_count(spark, table_path(root, "text_lines"), f"{base}/counts", f"{base}/checkpoint")
 
 
 def streaming_int_token_count(spark: SparkSession, root: str) -> DataFrame:
     """Integer token counts of ``link_lines`` in ``root``, maintained by a stream."""
     base = fresh_folder(spark, "stream-int-token-count")
-    return run_int_token_count(spark, root, f"{base}/counts", f"{base}/checkpoint", "link_lines.parquet")
+    return run_int_token_count(spark, table_path(root, "link_lines"), f"{base}/counts", f"{base}/checkpoint")
 
 
 def streaming_edge_parse(spark: SparkSession, root: str) -> DataFrame:
     """Edges of ``link_lines`` in ``root``, appended by a stream with a quarantine beside them."""
     base = fresh_folder(spark, "stream-edge-parse")
     return run_edge_parse(
-        spark, root, f"{base}/edges", f"{base}/quarantine", f"{base}/checkpoint", "link_lines.parquet"
+        spark, table_path(root, "link_lines"), f"{base}/edges", f"{base}/quarantine", f"{base}/checkpoint"
     )
