@@ -45,6 +45,12 @@ def logreg_predictions(spark: SparkSession, root: str, iters: int = ITERS) -> Da
     return lr.predict(labeled_points(spark, root), w).select("line_no", "y", "score", "p", "pred")
 
 
+def logreg_cross_validation(spark: SparkSession, root: str, folds: int = 5, iters: int = ITERS) -> DataFrame:
+    """``(fold, n, correct, accuracy)``: how well weights trained on the other folds predict each fold's lines."""
+    fold = F.pmod(F.col("line_no"), F.lit(folds))
+    return lr.cross_validation(labeled_points(spark, root), fold, folds, DIM, iters, SEED)[0]
+
+
 def logreg_training_accuracy(spark: SparkSession, root: str, iters: int = ITERS) -> DataFrame:
     w = trained(spark, root, iters)
     return lr.accuracy(labeled_points(spark, root), w)

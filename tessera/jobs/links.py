@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tessera.jobs import sqlparts as sql
 from tessera.operators import graph, text
 from tessera.operators.parse import Parsed, parse_edges, text_pairs
+from tessera.plans import components
 from tessera.plans.components import (
     component_sizes as _component_sizes,
     components_until_stable,
@@ -20,7 +21,7 @@ from tessera.plans.components import (
     flood_max,
     label_count,
 )
-from tessera.plans.pagerank import pagerank
+from tessera.plans.pagerank import pagerank, pagerank_until_stable as until_stable
 from tessera.sources.lines import read_lines, table_path
 
 TABLE = "link_lines"
@@ -66,6 +67,21 @@ def pagerank_sticky(spark: SparkSession, root: str, iters: int = 10, state_dir:
     return pagerank(links(spark, root), iters, "sticky", state_dir)
 
 
+def pagerank_until_stable(spark: SparkSession, root: str, tolerance: float = 0.01, state_dir: str | None = None) -> DataFrame:
+    """``(id, rank, rounds)``: sticky PageRank, ended by the first round that changes all ranks together by less than ``tolerance``."""
+    return until_stable(links(spark, root), tolerance, state_dir)[0]
+
+
+def link_distance(spark: SparkSession, root: str, source: int = 1, state_dir: str | None = None) -> DataFrame:
+    """``(id, distance)``: how many links a reader must follow from page ``source``."""
+    return components.link_distance(links(spark, root), source, state_dir)
+
+
+def triangle_counts(spark: SparkSession, root: str) -> DataFrame:
+    """``(id, neighbours, triangles)``: how closely each page's neighbourhood is knit."""
+    return graph.triangle_counts(links(spark, root))
+
+
 def top_ranked_pages(spark: SparkSession, root: str, k: int = 20, iters: int = 10) -> DataFrame:
     """``(id, rank)`` of the ``k`` pages with the highest sticky PageRank, ties to the smaller id.
 
@@ -258,3 +274,17 @@ MESSAGE_PASSING_MAX_SQL = (
     )
     + " SELECT id, value FROM r3"
 )
+
+TRIANGLE_COUNTS_SQL = (
+    f"WITH {_EDGES}, n AS (SELECT src AS a, dst AS b FROM edges WHERE src <> dst UNION SELECT dst, src FROM edges WHERE src <> dst), "
+    "t AS (SELECT x.a AS id, count(*) AS k FROM n x JOIN n y ON x.a = y.a AND x.b < y.b JOIN n z ON z.a = x.b AND z.b = y.b GROUP BY x.a), "
+    "d AS (SELECT a AS id, count(*) AS k FROM n GROUP BY a), ids AS (SELECT src AS id FROM edges UNION SELECT dst FROM edges) "
+    "SELECT ids.id, coalesce(d.k, 0) AS neighbours, coalesce(t.k, 0) AS triangles "
+    "FROM ids LEFT JOIN d ON d.id = ids.id LEFT JOIN t ON t.id = ids.id"
+)
+
+LINK_DISTANCE_SQL = (
+    f"WITH RECURSIVE {_EDGES}, r AS (SELECT DISTINCT 1::BIGINT AS id, 0 AS distance FROM edges WHERE src = 1 OR dst = 1 "
+    "UNION SELECT e.dst, r.distance + 1 FROM r JOIN (SELECT DISTINCT src, dst FROM edges) e ON e.src = r.id WHERE r.distance < 30) "
+    "SELECT id, min(distance)::INTEGER AS distance FROM r GROUP BY id"
+)

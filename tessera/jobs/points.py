@@ -70,6 +70,16 @@ def kmeans_final_assign(spark: SparkSession, root: str, state_dir: str | None =
     return km.assign(point_vectors(spark, root), result.centers).select("point_id", "k")
 
 
+def kmeans_from_sample(
+    spark: SparkSession, root: str, k: int = SAMPLE_K, seed: int = SEED, converge_dist: float = CONVERGE_DIST, state_dir: str | None = None
+) -> DataFrame:
+    """``(k, start_id, x, size, rounds)`` of k-means on the stored vectors, started from sampled points."""
+    start = kmeans_sample_init(spark, root, k, seed).collect()
+    result = km.kmeans(point_vectors(spark, root), [r["x"] for r in start], converge_dist, MAX_ITER, state_dir=state_dir)
+    ids = spark.createDataFrame([(i, r["point_id"]) for i, r in enumerate(start)], "k int, start_id bigint")
+    return result.centers_frame(spark).join(ids, "k").select("k", "start_id", "x", "size", "rounds")
+
+
 def point_lines(spark: SparkSession, root: str) -> DataFrame:
     return read_lines(spark, table_path(root, "point_lines"))
 

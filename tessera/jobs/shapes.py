@@ -60,6 +60,11 @@ def result_value_diff(spark: SparkSession, root: str) -> DataFrame:
     return compare.result_value_diff(run_lines(spark, root))
 
 
+def result_value_diff_summary(spark: SparkSession, root: str) -> DataFrame:
+    """One row for every two runs: how many ids agree exactly, after rounding, differ, or are in one run only."""
+    return compare.result_value_diff_summary(run_lines(spark, root))
+
+
 def rect_overlap_top(spark: SparkSession, root: str, top: int = 20) -> DataFrame:
     """``(pos, id, n)``: the ``top`` rectangles with the most overlap partners, ties to the smaller id."""
     rows = rect_overlap_counts(spark, root).orderBy(F.desc("n"), "id").limit(top).collect()

@@ -75,3 +75,37 @@ def result_value_diff(lines: DataFrame, rel_tol: float = 1e-6) -> DataFrame:
         .when(F.abs(va - vb) > F.lit(rel_tol) * F.greatest(F.abs(va), F.abs(vb)), F.lit("differ"))
     )
     return both.select("id", "value_a", "value_b", status.alias("status")).where(F.col("status").isNotNull())
+
+
+def result_value_diff_summary(lines: DataFrame, rel_tol: float = 1e-6) -> DataFrame:
+    """``(run_1, run_2, exact, rounded, differ, missing, extra)``: how the ids' values agree, for every two runs.
+
+    ``rounded`` values are within ``rel_tol`` of each other; infinite and NaN
+    values agree only with the same value.  ``missing`` ids are only in
+    ``run_1``, ``extra`` ones only in ``run_2``.  An id meets another run's
+    value inside its own small list of one value per run.
+    """
+    values = records(lines).groupBy("run", "id").agg(F.max("value").alias("value"))
+    per_id = values.groupBy("id").agg(F.array_sort(F.collect_list(F.struct("run", "value"))).alias("v"))
+    two = _pairs("v")
+    a, b = F.col("p.a.value"), F.col("p.b.value")
+    finite = ~(F.isnan(a) | F.isnan(b) | (F.abs(a) == float("inf")) | (F.abs(b) == float("inf")))
+    close = finite & (F.abs(a - b) <= rel_tol * F.greatest(F.abs(a), F.abs(b)))
+    status = F.when(a == b, "exact").when(close, "rounded").otherwise("differ")
+    met = per_id.select(F.explode(two).alias("p")).select(F.col("p.a.run").alias("run_1"), F.col("p.b.run").alias("run_2"), status.alias("status"))
+    agreed = met.groupBy("run_1", "run_2").agg(*(F.count_if(F.col("status") == s).alias(s) for s in ("exact", "rounded", "differ")))
+    sizes = values.groupBy("run").agg(F.count(F.lit(1)).alias("n"))
+    names = lines.agg(F.array_sort(F.collect_set(F.struct("run"))).alias("v")).select(F.explode(_pairs("v")).alias("p"))
+    names = names.select(F.col("p.a.run").alias("run_1"), F.col("p.b.run").alias("run_2"))
+    full = names.join(agreed, ["run_1", "run_2"], "left")
+    for k in ("1", "2"):
+        full = full.join(sizes.select(F.col("run").alias(f"run_{k}"), F.col("n").alias(f"n_{k}")), f"run_{k}", "left")
+    full = full.fillna(0)
+    both = F.col("exact") + F.col("rounded") + F.col("differ")
+    return full.select("run_1", "run_2", "exact", "rounded", "differ", (F.col("n_1") - both).alias("missing"), (F.col("n_2") - both).alias("extra"))
+
+
+def _pairs(items: str):
+    """Every two elements of a sorted array, the earlier one as ``a``."""
+    later = lambda i: F.slice(items, i + 2, F.size(items))
+    return F.flatten(F.transform(items, lambda a, i: F.transform(later(i), lambda b: F.struct(a.alias("a"), b.alias("b")))))

@@ -118,25 +118,49 @@ def graph_summary(parsed_lines: DataFrame) -> DataFrame:
     """One row of counts over the parsed link lines.
 
     ``parsed_lines`` holds every line with ``src`` and ``dst``, both null for
-    a line that is not an edge.  The input is read and parsed once: lines are
-    counted per ``(src, dst)`` (the invalid lines form the single null group,
-    which map-side partial aggregation keeps small however many there are),
-    and every figure comes from that one table, whose shuffle both branches
-    below reuse.
+    a line that is not an edge.  Lines are counted per ``(src, dst)``, which
+    leaves one row for all invalid lines.  Each pair's counts travel with its
+    source end into one aggregation per id, and every figure comes from that,
+    so the input is read once.
     """
     pairs = parsed_lines.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("mult"))
-    is_edge = F.col("src").isNotNull()
-    totals = pairs.agg(
-        F.sum("mult").alias("lines"),
-        F.sum(F.when(is_edge, F.col("mult"))).alias("valid_edges"),
-        F.sum(F.when(~is_edge, F.col("mult"))).alias("invalid_lines"),
-        F.count_if(is_edge).alias("distinct_edges"),
-        F.sum(F.when(F.col("src") == F.col("dst"), F.col("mult"))).alias("self_links"),
+    own = F.when(F.col("src") == F.col("dst"), F.col("mult")).otherwise(0)
+    ends = _ends(pairs, ("lines", F.col("mult"), F.lit(0)), ("pairs", F.lit(1), F.lit(0)), ("loops", own, F.lit(0)))
+    ids = ends.groupBy("id").agg(F.bool_or("is_src").alias("is_src"), *(F.sum(c).alias(c) for c in ("lines", "pairs", "loops")))
+    known = F.col("id").isNotNull()
+    total = lambda c, where=F.lit(True): F.coalesce(F.sum(F.when(where, F.col(c))), F.lit(0)).cast("bigint")
+    return ids.agg(
+        total("lines").alias("lines"),
+        total("lines", known).alias("valid_edges"),
+        total("lines", ~known).alias("invalid_lines"),
+        total("pairs", known).alias("distinct_edges"),
+        total("loops").alias("self_links"),
+        F.count("id").alias("vertices"),
+        F.count_if(known & F.col("is_src")).alias("sources"),
+        F.count_if(known & ~F.col("is_src")).alias("sinks"),
     )
-    roles = vertex_roles(pairs.where(is_edge)).agg(
-        F.count(F.lit(1)).alias("vertices"),
-        F.count_if("is_src").alias("sources"),
-        F.count_if(F.col("is_dst") & ~F.col("is_src")).alias("sinks"),
-    )
-    names = ["lines", "valid_edges", "invalid_lines", "distinct_edges", "self_links", "vertices", "sources", "sinks"]
-    return one_row([totals, roles], names)
+
+
+def triangle_counts(edges: DataFrame) -> DataFrame:
+    """``(id, neighbours, triangles)`` of every vertex, edges taken without direction and once each.
+
+    Every edge points from its end with fewer neighbours to the other one, so a
+    hub has few outgoing edges: with ``m`` edges, no vertex has more than
+    ``sqrt(2m)``.  Two outgoing edges of a vertex whose targets are linked are a
+    triangle, and each triangle is found at exactly one vertex.
+    """
+    ids = vertices(edges)
+    pairs = edges.where("src <> dst").select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b")).distinct()
+    degree = pairs.select(F.explode(F.array("a", "b")).alias("id")).groupBy("id").agg(F.count(F.lit(1)).alias("neighbours"))
+    ranked = pairs
+    for end in ("a", "b"):
+        rank = F.struct(F.col("neighbours").alias("n"), F.col("id").alias("id")).alias(f"r{end}")
+        ranked = ranked.join(degree.select(F.col("id").alias(end), rank), end)
+    pointed = ranked.select(F.least("ra", "rb").alias("low"), F.greatest("ra", "rb").alias("high"))
+    first = pointed.select("low", F.col("high").alias("x"))
+    second = pointed.select("low", F.col("high").alias("y"))
+    open_ends = first.join(second, "low").where(F.col("x") < F.col("y"))
+    closed = open_ends.join(pointed.select(F.col("low").alias("x"), F.col("high").alias("y")), ["x", "y"])
+    corners = closed.select(F.explode(F.array("low.id", "x.id", "y.id")).alias("id"))
+    counts = corners.groupBy("id").agg(F.count(F.lit(1)).alias("triangles"))
+    return ids.join(degree, "id", "left").join(counts, "id", "left").fillna(0, ["neighbours", "triangles"])

@@ -11,6 +11,7 @@
   undirected graph, labelled by their smallest id.
 * :func:`flood_max`: the largest id reaching each vertex within a number of
   directed steps.
+* :func:`link_distance`: the fewest directed steps from one vertex to others.
 """
 
 from __future__ import annotations
@@ -20,14 +21,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.operators.graph import symmetrise, vertices
-from tessera.plans.propagate import Program, layout_edges, run_rounds, step
+from tessera.plans.propagate import HEAVY_FLOOR, MAX_HEAVY, Program, layout_edges, run_program, run_rounds, step
 from tessera.sources.state import RoundStore
 
 
-def _sources(layout) -> DataFrame:
-    return layout.light.select("src").unionByName(layout.heavy.select("src")).distinct()
-
-
 def connected_components(
     edges: DataFrame,
     iters: int = 10,
@@ -39,8 +36,6 @@ def connected_components(
     """``(id bigint, label bigint)`` after ``iters`` rounds of smallest-id propagation."""
     if variant not in ("walk", "sticky"):
         raise ValueError("variant must be 'walk' or 'sticky'")
-    spark = edges.sparkSession
-    layout = layout_edges(edges.select("src", "dst"), num_partitions, heavy_threshold)
     sticky = variant == "sticky"
     program = Program(
         send=lambda value, e: F.least(e["dst"], value),
@@ -48,15 +43,10 @@ def connected_components(
         update=(lambda old, m: F.least(old, m)) if sticky else (lambda old, m: m),
         keep_unreached=sticky,
     )
-    store = RoundStore(spark, state_dir, f"components-{variant}")
-
-    def initial() -> DataFrame:
-        return _sources(layout).select(F.col("src").alias("id"), F.col("src").alias("value"))
-
-    try:
-        state, _ = run_rounds(store, initial, lambda s, r: step(layout, s, program), iters)
-    finally:
-        layout.release()
+    state, _ = run_program(
+        edges, program, lambda ids: ids.select("id", F.col("id").alias("value")), f"components-{variant}", iters,
+        state_dir=state_dir, num_partitions=num_partitions, heavy_threshold=heavy_threshold,
+    )
     return state.select("id", F.col("value").alias("label"))
 
 
@@ -76,24 +66,52 @@ def flood_max(
 
     Every id that occurs in an edge is a vertex and starts at its own id.
     """
-    spark = edges.sparkSession
-    layout = layout_edges(edges.select("src", "dst"), num_partitions, heavy_threshold)
     program = Program(
         send=lambda value, e: value,
         combine=F.max,
         update=lambda old, m: F.greatest(old, m),
         keep_unreached=True,
     )
-    store = RoundStore(spark, state_dir, "flood-max")
+    every = vertices(edges.select("src", "dst")).select("id", F.col("id").alias("value"))
+    state, _ = run_program(
+        edges, program, lambda _: every, "flood-max", rounds,
+        state_dir=state_dir, num_partitions=num_partitions, heavy_threshold=heavy_threshold,
+    )
+    return state
 
-    def initial() -> DataFrame:
-        return vertices(edges.select("src", "dst")).select("id", F.col("id").alias("value"))
 
-    try:
-        state, _ = run_rounds(store, initial, lambda s, r: step(layout, s, program), rounds)
-    finally:
-        layout.release()
-    return state.select("id", "value")
+def link_distance(
+    edges: DataFrame, source: int, state_dir: str | None = None, num_partitions: int | None = None, heavy_threshold: int | None = None
+) -> DataFrame:
+    """``(id, distance int)``: the fewest edges on a path from ``source`` to every vertex that it reaches, itself included."""
+    program = Program(
+        send=lambda value, e: value + 1,
+        combine=F.min,
+        update=lambda old, m: F.least(old, m),
+        keep_unreached=True,
+    )
+    every = vertices(edges.select("src", "dst")).select("id", F.when(F.col("id") == source, 0).alias("value"))
+    state, _ = run_program(
+        edges, program, lambda _: every, "link-distance", about=source,
+        settled=lambda state: not state.where(~F.col("value").eqNullSafe(F.col("old"))).limit(1).collect(),
+        state_dir=state_dir, num_partitions=num_partitions, heavy_threshold=heavy_threshold,
+    )
+    return state.where("value IS NOT NULL").select("id", F.col("value").alias("distance"))
+
+
+def _parent_labels(labels: DataFrame, crowd: int) -> DataFrame:
+    """``labels (id, value, ...)`` with ``pv``, the label of each row's own label.
+
+    One component may hold most vertices, which then share a label.  Labels of
+    more than ``crowd`` vertices are few, so theirs are broadcast, and only the
+    other rows are shuffled to meet their label's row.
+    """
+    parents = labels.select(F.col("id").alias("p"), F.col("value").alias("pv"))
+    crowded = labels.groupBy(F.col("value").alias("p")).count().where(F.col("count") > crowd).select("p")
+    few = parents.join(F.broadcast(crowded), "p", "left_semi")
+    met = labels.join(F.broadcast(few), labels["value"] == few["p"], "left").drop("p")
+    rest = met.where("pv IS NULL").drop("pv")
+    return met.where("pv IS NOT NULL").unionByName(rest.join(parents, rest["value"] == parents["p"]).drop("p"))
 
 
 def components_until_stable(
@@ -122,9 +140,11 @@ def components_until_stable(
         keep_unreached=True,
     )
     store = RoundStore(spark, state_dir, "components")
+    crowd = heavy_threshold or max(HEAVY_FLOOR, layout.n_edges // MAX_HEAVY)
 
     def initial() -> DataFrame:
-        return _sources(layout).select(F.col("src").alias("id"), F.col("src").alias("value"), F.lit(True).alias("changed"))
+        sources = layout.light.select("src").unionByName(layout.heavy.select("src")).distinct()
+        return sources.select(F.col("src").alias("id"), F.col("src").alias("value"), F.lit(True).alias("changed"))
 
     # The spread labels feed both sides of the jump join.  Cached, a round's
     # messages are computed once; each cache is released once the round that
@@ -136,10 +156,7 @@ def components_until_stable(
             cached.pop().unpersist()
         spread = step(layout, state.select("id", "value"), program, keep_old=True).persist(StorageLevel.MEMORY_AND_DISK)
         cached.append(spread)
-        parents = spread.select(F.col("id").alias("p"), F.col("value").alias("pv"))
-        jumped = spread.join(parents, spread["value"] == parents["p"], "left").select(
-            "id", F.coalesce(F.least("pv", "value"), F.col("value")).alias("value"), "old"
-        )
+        jumped = _parent_labels(spread, crowd).select("id", F.least("pv", "value").alias("value"), "old")
         return jumped.select("id", "value", (F.col("value") < F.col("old")).alias("changed"))
 
     def converged(state: DataFrame) -> bool:

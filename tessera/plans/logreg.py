@@ -107,3 +107,28 @@ def accuracy(points: DataFrame, w: Sequence[float]) -> DataFrame:
         F.count(F.lit(1)).alias("n"),
         F.count_if(F.col("y") == F.col("pred").cast("double")).alias("correct"),
     ).select("n", "correct", F.when(F.col("n") > 0, F.col("correct") / F.col("n")).alias("accuracy"))
+
+
+def cross_validation(points: DataFrame, fold: Column, folds: int, dim: int, iters: int = 5, seed: int = 42) -> tuple[DataFrame, list[list[float]]]:
+    """``(fold, n, correct, accuracy)`` of predictions by weights trained on the other folds, and each fold's weights.
+
+    ``fold`` gives a point's fold, from 0.  All folds train side by side: a round reads the points once.
+    """
+    cached = points.select("y", "x", fold.cast("int").alias("fold")).persist(StorageLevel.MEMORY_AND_DISK)
+    weights = [initial_weights(dim, seed) for _ in range(folds)]
+    try:
+        for _ in range(iters):
+            factors = [F.when(F.col("fold") != k, _factor(w)).alias(f"f{k}") for k, w in enumerate(weights)]
+            sums = [F.coalesce(F.sum(F.col("x")[j] * F.col(f"f{k}")), F.lit(0.0)) for k in range(folds) for j in range(dim)]
+            row = cached.select("x", *factors).agg(*sums).first()
+            weights = [[w - row[k * dim + j] for j, w in enumerate(own)] for k, own in enumerate(weights)]
+    finally:
+        cached.unpersist()
+    score = F.coalesce(*[F.when(fold == k, dot_literal("x", w)) for k, w in enumerate(weights)])
+    pred = F.when((score > 0) & ~F.isnan(score), 1.0).otherwise(-1.0)
+    counts = points.select(fold.cast("int").alias("fold"), (F.col("y") == pred).alias("right")).groupBy("fold").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if("right").alias("correct")
+    )
+    every = points.sparkSession.range(folds, numPartitions=1).select(F.col("id").cast("int").alias("fold"))
+    full = every.join(counts, "fold", "left").fillna(0, ["n", "correct"])
+    return full.select("fold", "n", "correct", F.when(F.col("n") > 0, F.col("correct") / F.col("n")).alias("accuracy")), weights

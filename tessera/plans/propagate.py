@@ -190,10 +190,10 @@ def run_rounds(
     store: RoundStore,
     initial: Callable[[], DataFrame],
     advance: Callable[[DataFrame, int], DataFrame],
-    rounds: int,
+    rounds: int | None,
     converged: Callable[[DataFrame], bool] | None = None,
 ) -> tuple[DataFrame, int]:
-    """Run ``advance`` up to ``rounds`` times from saved or initial state.
+    """Run ``advance`` up to ``rounds`` times (None: without a limit) from saved or initial state.
 
     Every round's state is written and committed before the next starts; the
     start state is not written, as it is cheap to derive again.
@@ -206,7 +206,7 @@ def run_rounds(
         state, r, done = initial(), 0, False
     else:
         state, r, done = store.read_frame(last.path, last.info.get("schema")), last.round, bool(last.info.get("done"))
-    while not done and r < rounds:
+    while not done and (rounds is None or r < rounds):
         r += 1
         nxt = advance(state, r)
         path = store.write_frame(r, nxt)
@@ -214,3 +214,39 @@ def run_rounds(
         done = bool(converged(state)) if converged is not None else False
         store.commit(r, path, done=done, schema=nxt.schema.json())
     return state, r
+
+
+def run_program(
+    edges: DataFrame,
+    program: Program,
+    start: Callable[[DataFrame], DataFrame],
+    name: str,
+    rounds: int | None = None,
+    settled: Callable[[DataFrame], bool] | None = None,
+    about: object = None,
+    state_dir: str | None = None,
+    num_partitions: int | None = None,
+    heavy_threshold: int | None = None,
+) -> tuple[DataFrame, int]:
+    """Run a vertex program over ``edges (src, dst)``: its final state ``(id, value)`` and the rounds run.
+
+    ``start`` gets the ids with outgoing edges as ``(id)`` and returns the first
+    state.  The run ends after ``rounds`` rounds or after the first round whose
+    state is ``settled``; one of the two must be given.  ``settled`` sees the
+    previous value of every vertex as ``old``, which needs a program that keeps
+    unreached vertices.  ``name`` and ``about`` mark the rounds in ``state_dir``,
+    so that only the same program resumes from them.
+    """
+    if rounds is None and settled is None:
+        raise ValueError("give the number of rounds or a test for a settled state")
+    layout = layout_edges(edges.select("src", "dst"), num_partitions, heavy_threshold)
+    store = RoundStore(edges.sparkSession, state_dir, name, about)
+
+    def initial() -> DataFrame:
+        return start(layout.light.select("src").unionByName(layout.heavy.select("src")).distinct().withColumnRenamed("src", "id"))
+
+    try:
+        state, done = run_rounds(store, initial, lambda s, r: step(layout, s, program, settled is not None), rounds, settled)
+    finally:
+        layout.release()
+    return state.select("id", "value"), done

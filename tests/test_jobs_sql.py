@@ -30,6 +30,8 @@ PAIRS = [
     (links.source_only_vertices, links.SOURCE_ONLY_VERTICES_SQL),
     (links.graph_summary, links.GRAPH_SUMMARY_SQL),
     (links.dedupe_edges, links.DEDUPE_EDGES_SQL),
+    (links.triangle_counts, links.TRIANGLE_COUNTS_SQL),
+    (links.link_distance, links.LINK_DISTANCE_SQL),
     (links.adjacency_text, links.ADJACENCY_TEXT_SQL),
     (links.message_passing_max, links.MESSAGE_PASSING_MAX_SQL),
     (dumps.dump_project, dumps.DUMP_PROJECT_SQL),
