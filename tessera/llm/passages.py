@@ -7,7 +7,7 @@ stretch at the smallest hash.  Only stretches as long as a passage matter, which
 leaves about two windows for a passage's length of text.
 
 Texts with windows of equal signature may share a passage.  Each is linked to
-the group's first text, not to every other one, and a link counts as a candidate
+the group's first and last text, not to every other one, and a link counts as a candidate
 when windows of ``ENOUGH`` functions meet on it.  The texts of a candidate are
 then compared: a passage is repeated if a run of ``LENGTH`` words has a Jaccard
 similarity of ``ALIKE`` or more with the other text's shingles.
@@ -121,7 +121,9 @@ def repeated_passages(docs: DataFrame, length: int = LENGTH, alike: float = ALIK
     texts = docs.select("doc_id", text).withColumn("key", F.xxhash64("text"))
     windows = saved(_windows(texts.select("key", "text"), run).distinct(), "compact-windows")
     firsts = windows.groupBy("signature").agg(F.min("key").alias("first"), F.max("key").alias("last")).where("first < last")
-    met = windows.join(firsts.select("signature", "first"), "signature").where(F.col("key") != F.col("first"))
+    ends = F.when(F.col("key") == F.col("last"), F.array("first")).otherwise(F.array("first", "last"))
+    met = windows.join(firsts, "signature").where(F.col("key") != F.col("first")).select("key", F.explode(ends).alias("end"), "function")
+    met = met.select(F.greatest("key", "end").alias("key"), F.least("key", "end").alias("first"), "function")
     pairs = met.groupBy("key", "first").agg(F.bit_or("function").alias("functions"))
     pairs = saved(pairs.where(F.bit_count("functions") >= ENOUGH).select("key", "first"), "passage-candidates")
     needed = pairs.select("key").unionByName(pairs.select(F.col("first").alias("key"))).distinct()
