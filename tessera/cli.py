@@ -3,16 +3,18 @@
 Every job reads its input path (a Parquet line table, or a folder of text
 files read one line per row), writes its result to ``--output`` and refuses
 an output folder that already exists.  Lines that do not parse go to
-``--quarantine`` when that path is given.  Iterative jobs save their round
+``--quarantine`` (default: the output path with ``-rejected`` added).  Iterative jobs save their round
 state under ``--state-dir`` (default: a new folder under the session's
 ``spark.checkpoint.dir``); running the same command again with the same
-``--state-dir`` resumes from the last finished round.
+``--state-dir`` resumes from the last finished round and keeps the side
+outputs that were already complete.
 """
 
 from __future__ import annotations
 
 import argparse
 import json
+import os
 import sys
 
 from pyspark.errors import AnalysisException
@@ -50,8 +52,13 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return True
 
 
+def _wanted(args, path: str | None) -> bool:
+    """True for a side output that was asked for and that no earlier, stopped run has completed."""
+    return bool(path) and path not in args.complete
+
+
 def _quarantine(args, rejected: DataFrame) -> None:
-    if args.quarantine:
+    if _wanted(args, args.quarantine):
         write_table(rejected, args.quarantine)
 
 
@@ -59,7 +66,7 @@ def _edges(spark: SparkSession, args) -> DataFrame:
     lines = read_lines(spark, args.input)
     parsed = parse_dump_edges(lines) if args.dump else parse_edges(lines)
     _quarantine(args, parsed.rejected)
-    if args.dump and args.projected:
+    if args.dump and _wanted(args, args.projected):
         write_text(dump_project(lines).valid, "value", args.projected)
     return parsed.valid.select("src", "dst")
 
@@ -89,7 +96,7 @@ def run_components(spark, args):
     edges = _edges(spark, args)
     if args.symmetrise:
         edges = graph.symmetrise(edges)
-        if args.edges_out:
+        if _wanted(args, args.edges_out):
             write_text(edges, words_text("src", "dst"), args.edges_out)
     labels = connected_components(edges, args.iters, args.variant, args.state_dir)
     write_text(labels, tuple_text("id", "label"), args.output)
@@ -111,7 +118,7 @@ def run_adjacency(spark, args):
     if args.dump:
         lines = arity_filter(lines)
         pairs = text_pairs(lines, 2, 3)
-        if args.projected:
+        if _wanted(args, args.projected):
             write_text(pairs.valid, words_text("first", "second"), args.projected)
     else:
         pairs = text_pairs(lines, 1, 2)
@@ -152,7 +159,7 @@ def run_kmeans(spark, args):
     init = km.first_points(points, args.k, order)
     result = km.kmeans(points, init, args.converge_dist, args.max_iter, state_dir=args.state_dir)
     write_table(result.centers_frame(spark), args.output)
-    if args.assign_out:
+    if _wanted(args, args.assign_out):
         write_table(km.assign(points, result.centers).select(order, "k", "dist"), args.assign_out)
     return {"rounds": result.rounds, "deltas": result.deltas}
 
@@ -176,8 +183,8 @@ def run_rect_overlap(spark, args):
 def _runs(spark, args) -> DataFrame:
     if args.input:
         return spark.read.parquet(args.input).select("line_id", "run", "line")
-    a = read_lines(spark, args.input_a).select(F.col("line_no").alias("line_id"), F.lit("a").alias("run"), "line")
-    b = read_lines(spark, args.input_b).select(F.col("line_no").alias("line_id"), F.lit("b").alias("run"), "line")
+    a = read_lines(spark, args.input_a).select((2 * F.col("line_no")).alias("line_id"), F.lit("a").alias("run"), "line")
+    b = read_lines(spark, args.input_b).select((2 * F.col("line_no") + 1).alias("line_id"), F.lit("b").alias("run"), "line")
     return a.unionByName(b)
 
 
@@ -243,8 +250,13 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> di
     if args.variant is None:
         args.variant = _DEFAULT_VARIANT.get(args.job)
     spark = spark or SparkSession.builder.appName(f"tessera-{args.job}").getOrCreate()
-    for path in (args.output, args.quarantine, args.projected, args.edges_out):
+    args.quarantine = args.quarantine or args.output.rstrip("/") + "-rejected"
+    args.complete = set()
+    for path in (args.output, args.quarantine, args.projected, args.edges_out, args.assign_out):
         if path and _exists(spark, path):
+            if args.state_dir and path != args.output and _exists(spark, os.path.join(path, "_SUCCESS")):
+                args.complete.add(path)
+                continue
             raise SystemExit(f"{path} already exists; choose a new output folder")
     report = JOBS[args.job](spark, args) or {}
     print(json.dumps(report, default=str))

@@ -26,3 +26,25 @@ def test_word_count_writes_tuples(spark, scratch):
     out = os.path.join(scratch, "counts")
     cli.main(["word-count", "--input", source, "--output", out], spark=spark)
     assert sorted(r.value for r in spark.read.text(out).collect()) == ["(a,2)", "(b,1)"]
+
+
+def test_resumed_command_keeps_its_complete_quarantine(spark, scratch):
+    source, out, state = (os.path.join(scratch, name) for name in ("links.parquet", "ranks", "state"))
+    # Made-up links for the test.
+    lines_frame(spark, ["1 2", "2 1", "n/a"]).write.parquet(source)
+    command = ["pagerank", "--input", source, "--iters", "2", "--quarantine", out + "-bad"]
+    cli.main([*command, "--output", out, "--state-dir", state], spark=spark)
+    assert [r.line for r in spark.read.parquet(out + "-bad").collect()] == ["n/a"]
+    cli.main([*command, "--output", out + "-again", "--state-dir", state], spark=spark)
+    assert sorted(spark.read.text(out).collect()) == sorted(spark.read.text(out + "-again").collect())
+    with pytest.raises(SystemExit):
+        cli.main([*command, "--output", out + "-third"], spark=spark)
+
+
+def test_runs_from_two_inputs_have_distinct_line_ids_and_rejected_lines_are_kept(spark, scratch):
+    source, out = os.path.join(scratch, "lines.parquet"), os.path.join(scratch, "out")
+    lines_frame(spark, ["1 2", "x"]).write.parquet(source)
+    cli.main(["result-compare", "--input-a", source, "--input-b", source, "--needle", "x", "--needle", "1", "--output", out], spark=spark)
+    assert len({r.line_id for r in spark.read.parquet(out).collect()}) == 4
+    cli.main(["edge-parse", "--input", source, "--output", out + "-edges"], spark=spark)
+    assert [r.line for r in spark.read.parquet(out + "-edges-rejected").collect()] == ["x"]
