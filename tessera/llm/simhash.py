@@ -192,10 +192,13 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int =
 
 
 def one_per_group(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
-    """``docs`` with one document left of each component, the one with the smallest ``doc_id``; columns as given.
+    """``docs`` with one row left of each component, the one with the smallest ``doc_id``; columns as given.
 
-    Rows without a ``doc_id`` stay.
+    Rows without a ``doc_id`` come last.  Among different texts of the same
+    ``doc_id``, a hash of the text decides; of repeated rows, one stays.
     """
-    groups = near_duplicates(docs, shingle_words, max_distance)
-    gone = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
+    own = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", F.xxhash64("text").alias("hash"))
+    groups = near_duplicates(docs.select(own.alias("doc_id"), "text"), shingle_words, max_distance)
+    gone = groups.where(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias("_own"))
+    left = docs.withColumn("_own", own).join(gone, "_own", "left_anti")
+    return left.dropDuplicates(["_own"]).select(docs.columns)

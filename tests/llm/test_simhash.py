@@ -72,3 +72,10 @@ def test_repeated_rows_and_missing_ids(spark):
     docs = spark.createDataFrame([(1, "a b c"), (1, "a b c"), (None, "x y z"), (2, None)], "doc_id bigint, text string")
     found = [(r["doc_id"], r["component_id"]) for r in simhash.near_duplicates(docs).collect()]
     assert sorted(found, key=str) == sorted([(1, 1), (1, 1), (None, None), (2, 2)], key=str)
+
+
+def test_one_row_stays_of_repeated_ids_and_rows(spark):
+    rows = [(1, "a b c", 0), (1, "a b c", 0), (2, "a b c", 1), (2, "x y z", 2), (None, "x y z", 3), (None, "other words here", 4), (3, None, 5), (4, "", 6)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, n int")
+    left = simhash.one_per_group(docs)
+    assert sorted(r["n"] for r in left.collect()) == [0, 2, 4, 5]
