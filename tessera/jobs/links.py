@@ -160,6 +160,11 @@ def cc_until_stable(spark: SparkSession, root: str, state_dir: str | None = None
     return components_until_stable(links(spark, root), state_dir=state_dir)
 
 
+def strong_components(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
+    """``(id, label)``: pages that can reach each other by following links share the smallest id among them."""
+    return components.strong_components(links(spark, root), state_dir)
+
+
 def component_sizes(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
     edges = links(spark, root)
     return _component_sizes(edges, components_until_stable(edges, state_dir=state_dir))

@@ -11,13 +11,15 @@
   undirected graph, labelled by their smallest id.
 * :func:`flood_max`: the largest id reaching each vertex within a number of
   directed steps.
+* :func:`strong_components`: vertices that reach each other along the edges'
+  direction, labelled by their smallest id.
 * :func:`link_distance`: the fewest directed steps from one vertex to others.
 """
 
 from __future__ import annotations
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.operators.graph import symmetrise, vertices
@@ -173,6 +175,78 @@ def components_until_stable(
     return state.select("id", F.col("value").alias("label"))
 
 
+def _shuffled_rank(vertex: Column, seed: int) -> Column:
+    """A number for each vertex id, never the same for two, in an order that ``seed`` shuffles.
+
+    Each pass swaps the id's two halves and mixes one into the other, which can be undone.
+    """
+    high, low = F.shiftright(vertex, 32), vertex.bitwiseAND(F.lit(2**32 - 1))
+    for turn in range(3):
+        mixed = F.hash(low, F.lit(seed), F.lit(turn)).cast("bigint").bitwiseAND(F.lit(2**32 - 1))
+        high, low = low, high.bitwiseAND(F.lit(2**32 - 1)).bitwiseXOR(mixed)
+    return F.shiftleft(high, 32).bitwiseOR(low)
+
+
+def _smallest_ids(found: DataFrame, crowd: int) -> DataFrame:
+    """``found (id, above, below)`` with ``label``, the smallest id of equal ``above``.
+
+    Groups of more than ``crowd`` vertices are few, so their labels are
+    broadcast, and only the other vertices are shuffled to meet theirs.
+    """
+    least = found.groupBy("above").agg(F.min("id").alias("label"), F.count(F.lit(1)).alias("size"))
+    few, many = (least.where(c).select("above", "label") for c in (F.col("size") > crowd, F.col("size") <= crowd))
+    met = found.join(F.broadcast(few), "above", "left")
+    rest = met.where("label IS NULL").drop("label").join(many, "above")
+    return met.where("label IS NOT NULL").unionByName(rest).select("id", "above", "below", "label")
+
+
+def strong_components(
+    edges: DataFrame, state_dir: str | None = None, num_partitions: int | None = None, heavy_threshold: int | None = None
+) -> DataFrame:
+    """``(id, label)``: every vertex labelled by the smallest id that it reaches and that reaches it.
+
+    Each round ranks the open vertices in a new random order and finds, for
+    each vertex, the lowest rank ``above`` it (that reaches it) and ``below`` it
+    (that it reaches).  Where both are the same vertex's, the two belong
+    together, and so do all others with that rank.  Vertices that differ in
+    either can't belong together, so edges between them are left out of the
+    next round.  The random order keeps the rounds few, also for long chains.
+    """
+    edges = edges.select("src", "dst")
+    program = Program(send=lambda value, e: value, combine=F.min, update=lambda old, m: F.least(old, m), keep_unreached=True)
+
+    def initial() -> DataFrame:
+        none = F.lit(None).cast("bigint")
+        return vertices(edges).select("id", F.lit(0).cast("bigint").alias("above"), F.lit(0).cast("bigint").alias("below"), none.alias("label"))
+
+    def advance(state: DataFrame, r: int) -> DataFrame:
+        left = state.where("label IS NULL")
+        start, end = (left.select(F.col("id").alias(c), F.struct("above", "below").alias(f"{c}_part")) for c in ("src", "dst"))
+        inner = edges.join(start, "src").join(end, "dst").where("src_part = dst_part AND src != dst")
+        # Both directions spread in one run: vertex v takes part as 2v along the edges and as 2v + 1 against them.
+        ways = F.array(
+            F.struct((2 * F.col("src")).alias("src"), (2 * F.col("dst")).alias("dst")),
+            F.struct((2 * F.col("dst") + 1).alias("src"), (2 * F.col("src") + 1).alias("dst")),
+        )
+        both = left.select(F.explode(F.array(2 * F.col("id"), 2 * F.col("id") + 1)).alias("id"), _shuffled_rank(F.col("id"), r).alias("value"))
+        spread, _ = run_program(
+            inner.select(F.inline(ways)), program, lambda _: both, "strong-components-spread",
+            settled=lambda s: not s.where("value != old").limit(1).collect(),
+            num_partitions=num_partitions, heavy_threshold=heavy_threshold,
+        )
+        against = F.col("id") % 2 != 0
+        ranks = spread.groupBy(F.shiftright("id", 1).alias("id")).agg(
+            F.max(F.when(~against, F.col("value"))).alias("above"), F.max(F.when(against, F.col("value"))).alias("below")
+        )
+        found = _smallest_ids(ranks.where("above = below"), heavy_threshold or HEAVY_FLOOR)
+        still = ranks.where("above != below").withColumn("label", F.lit(None).cast("bigint"))
+        return state.where("label IS NOT NULL").unionByName(found).unionByName(still)
+
+    store = RoundStore(edges.sparkSession, state_dir, "strong-components")
+    state, _ = run_rounds(store, initial, advance, None, lambda s: not s.where("label IS NULL").limit(1).collect())
+    return state.select("id", "label")
+
+
 def component_sizes(edges: DataFrame, labels: DataFrame) -> DataFrame:
     """``(label, size, edges)``: vertices and edge lines (counted at their src) per component.
 

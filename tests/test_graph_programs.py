@@ -1,12 +1,14 @@
 """Runs until stable, link distances, triangles and user programs on small graphs made up for the tests."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
 from conftest import edge_frame
 
 from tessera.operators.graph import graph_summary, triangle_counts
-from tessera.plans.components import components_until_stable, link_distance
+from tessera.plans.components import components_until_stable, link_distance, strong_components
 from tessera.plans.pagerank import pagerank, pagerank_until_stable
 from tessera.plans.propagate import Program, run_program
 
@@ -43,6 +45,27 @@ def test_crowded_label_is_split(spark):
     assert rows(components_until_stable(edges, heavy_threshold=2)) == want
 
 
+def reachable(edges, start):
+    found, todo = {start}, [start]
+    while todo:
+        at = todo.pop()
+        new = {b for a, b in edges if a == at} - found
+        found |= new
+        todo.extend(new)
+    return found
+
+
+@pytest.mark.parametrize("heavy", [None, 3])
+def test_strong_components(spark, heavy):
+    own = random.Random(4)
+    edges = [(i, i + 1) for i in range(40, 60)] + [(60, 55), (70, 70), (3, 1), (1, 2), (2, 3), (2, 1), (2, 1), (1, 40)]
+    edges += [(own.randrange(100, 140), own.randrange(100, 140)) for _ in range(55)]
+    reach = {v: reachable(edges, v) for e in edges for v in e}
+    want = {(v, min(w for w in reach[v] if v in reach[w])) for v in reach}
+    assert rows(strong_components(edge_frame(spark, edges), heavy_threshold=heavy)) == want
+    assert rows(strong_components(edge_frame(spark, edges).where("false"))) == set()
+
+
 def test_summary_reads_the_lines_once(spark, scratch):
     lines = spark.createDataFrame([(1, 2), (1, 2), (2, 2), (3, 1), (None, None), (None, None)], "src bigint, dst bigint")
     lines.write.parquet(scratch + "/lines")
