@@ -8,7 +8,8 @@ else too, in the same or in another document.  The bytes of all occurrences go.
    neighbouring windows mostly share theirs, so each text becomes a short list
    of runs of windows.
 2. Runs of the same hash and content are repeats as a whole.  A run whose hash
-   is unique has no repeat.  Only the others need their text looked at.
+   is unique can only repeat inside itself, and then its smallest string occurs
+   at several places.  Without that it has no repeat, and its text isn't looked at.
 3. Those are dealt out by hash.  Each task builds an enhanced suffix array over
    the windows it has, scans its common-prefix intervals with a stack, and takes
    those whose occurrences have different bytes before them: the others only
@@ -64,11 +65,20 @@ class Hasher:
         return found ^ (found >> np.uint64(32))
 
 
+def _several(grams: np.ndarray, width: int, first: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Whether the smallest of ``grams`` in each run of windows, which they share, lies at more than one place."""
+    windows, found = np.lib.stride_tricks.sliding_window_view(grams, width), np.zeros(len(first), bool)
+    for i in range(0, len(first), 4_096):
+        a, b = first[i : i + 4_096], end[i : i + 4_096] - 1
+        found[i : i + 4_096] = a + windows[a].argmin(axis=1) != b + width - 1 - windows[b, ::-1].argmin(axis=1)
+    return found
+
+
 def runs_of(data: np.ndarray, hasher: Hasher, length: int = LENGTH, gram: int = GRAM) -> tuple[np.ndarray, ...]:
-    """Runs of windows of one text: hash they are filed under, hash of their content, first window and end."""
+    """Runs of windows of one text: hash they are filed under, hash of their content, first window, end, and whether they may repeat inside."""
     n = len(data) - length + 1
     if n <= 0:
-        return np.zeros(0, np.uint64), np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        return np.zeros(0, np.uint64), np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, bool)
     sums, width = hasher.sums(data), length - gram + 1
     count = len(data) - gram + 1
     grams = np.full(-(-count // width) * width, 2**64 - 1, np.uint64)
@@ -83,7 +93,8 @@ def runs_of(data: np.ndarray, hasher: Hasher, length: int = LENGTH, gram: int =
         parts = [np.arange(a, b, RUN) for a, b in zip(first, end)]
         first = np.concatenate(parts)
         end = np.append(first[1:], n)
-    return least[first], hasher.of(sums, first, end + length - 1, first) + (end - first).astype(np.uint64), first, end
+    content = hasher.of(sums, first, end + length - 1, first) + (end - first).astype(np.uint64)
+    return least[first], content, first, end, _several(grams, width, first, end)
 
 
 def intervals(common: np.ndarray, before: np.ndarray) -> Iterator[tuple[int, int, int]]:
@@ -151,12 +162,12 @@ def _runs(docs: DataFrame, length: int) -> DataFrame:
         hasher, keys, parts = Hasher(), batch.column("key").to_numpy(), []
         for data in batch.column("data").to_pylist():
             parts.append(runs_of(np.frombuffer(data, np.uint8), hasher, length, min(GRAM, length)))
-        gram, content, first, end = (np.concatenate([p[k] for p in parts]) for k in range(4))
+        gram, content, first, end, inside = (np.concatenate([p[k] for p in parts]) for k in range(5))
         key = np.repeat(keys, [len(p[0]) for p in parts])
-        columns = [key, gram.view(np.int64), content.view(np.int64), first.astype(np.int32), end.astype(np.int32)]
-        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["key", "gram", "content", "first", "end"])
+        columns = [key, gram.view(np.int64), content.view(np.int64), first.astype(np.int32), end.astype(np.int32), inside]
+        return pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["key", "gram", "content", "first", "end", "inside"])
 
-    return map_slices(docs, run, "key bigint, gram bigint, content bigint, first int, end int", "data")
+    return map_slices(docs, run, "key bigint, gram bigint, content bigint, first int, end int, inside boolean", "data")
 
 
 def _cut(held: DataFrame, length: int) -> DataFrame:
@@ -208,8 +219,8 @@ def repeats(texts: DataFrame, length: int = LENGTH, crowd: int = CROWD) -> DataF
     """``(key, spans)``: byte ranges of each text of ``texts (key, data)`` that repeat elsewhere; ranges may overlap."""
     runs = saved(_runs(texts, length), "window-runs")
     one = F.min(F.struct("key", "first", "end")).alias("one")
-    kinds = saved(runs.groupBy("gram", "content").agg(F.count("*").alias("copies"), one), "distinct-runs")
-    shared = kinds.groupBy("gram").agg(F.count("*").alias("kinds")).where("kinds > 1")
+    kinds = saved(runs.groupBy("gram", "content").agg(F.count("*").alias("copies"), one, F.max("inside").alias("inside")), "distinct-runs")
+    shared = kinds.groupBy("gram").agg(F.count("*").alias("kinds"), F.max("inside").alias("inside")).where("kinds > 1 OR inside").drop("inside")
     whole = runs.join(kinds.where("copies > 1").select("gram", "content"), ["gram", "content"])
     whole = whole.select("key", F.col("first").alias("start"), (F.col("end") + length - 1).alias("end"))
     wanted = kinds.join(shared, "gram").select("one.key", F.struct("gram", "copies", "one.first", "one.end", (F.col("kinds") > crowd).alias("crowded")).alias("run"))

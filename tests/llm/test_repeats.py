@@ -48,6 +48,17 @@ def test_overlapping_and_crowded_repeats(spark):
         check(docs, 50, crowd)
 
 
+def test_repeats_inside_one_run(spark):
+    own = random.Random(5)
+    letters = lambda n: "".join(own.choice("abcdefgh") for _ in range(n))
+    line = letters(150)
+    texts = ["a" * 300, "b" * 200, "c" * 201, letters(400) + (line * 3)[:400] + letters(300), letters(90) + "xyz" * 80 + letters(90), letters(900)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    check(docs, 200, 3_000)
+    found = rows_of(repeats.without_repeats(docs), "kept")
+    assert [len(found[i]["kept"]) for i in range(3)] == [0, 200, 0]
+
+
 def test_intervals_hold_all_occurrences_with_different_left_bytes():
     import numpy as np
 
