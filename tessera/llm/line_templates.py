@@ -6,24 +6,98 @@ leaf, the most frequent token of each position makes up the leaf's template; a
 line belongs to it if at least ``ALIKE`` of its tokens agree, and the fields that
 differ are variable.  Other lines are templates of their own.
 
-A template recurs when it appears in ``FAMILIES`` or more documents that aren't
-copies of each other.  Edited copies mostly share a family number, and lines that
-recur mainly within families are left for document deduplication to judge.  A
-frequent line can itself decide the family numbers of its documents, so there
-are ``SEEDS`` independent numbers, and the one with the most families counts.
+A template recurs when it appears in ``FAMILIES`` or more documents of which no two
+are copies of each other.  Lines that recur only among edited copies are left for
+document deduplication to judge.  Two texts are copies if ``COPIES`` of their pairs
+of neighbouring words are the same, judged by a sketch of each text.  Pages that
+share most of their lines but have a line of their own aren't copies.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.pii import family
-from tessera.llm.shared import saved
+from tessera.llm.shared import map_slices, saved, texts_of
 
 DEPTH, ALIKE, FAMILIES, LEAST_TOKENS = 3, 0.8, 8, 3
-SEEDS = 3
+COPIES, BINS, PARTS = 0.87, 256, 64
 BROADCAST_LEAVES = 1_000_000
+_ODD = np.uint64(0x9E3779B97F4A7C15)
+
+
+def sketch(text: str) -> np.ndarray:
+    """``BINS`` bytes: one of the smallest hash in each bin of the text's word pairs, 0 for an empty bin."""
+    words = text.encode("utf-8", "surrogatepass").split()
+    pairs = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+    if len(words) > 1:
+        pairs = (pairs[:-1] ^ (pairs[:-1] >> np.uint64(29))) * _ODD + pairs[1:]
+    pairs = (pairs ^ (pairs >> np.uint64(32))) * _ODD
+    least = np.full(BINS, 2**64 - 1, np.uint64)
+    np.minimum.at(least, (pairs >> np.uint64(32)) % np.uint64(BINS), pairs)
+    return np.where(least == 2**64 - 1, 0, 1 + (least ^ (least >> np.uint64(17))) % np.uint64(255)).astype(np.uint8)
+
+
+def are_copies(own: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """Whether the text of the sketch ``own`` is a copy of those of ``others``, one in each row."""
+    used = (own | others) != 0
+    return ((own == others) & used).sum(axis=1) >= COPIES * used.sum(axis=1)
+
+
+def _sketches(texts: DataFrame) -> DataFrame:
+    def run(batch: pa.RecordBatch) -> pa.RecordBatch:
+        found = pa.array([sketch(t).tobytes() for t in texts_of(batch.column("text"))], pa.binary())
+        return pa.RecordBatch.from_arrays([batch.column("key"), found], ["key", "sketch"])
+
+    return map_slices(texts, run, "key bigint, sketch binary")
+
+
+def _unlike(rows: DataFrame, families: int) -> DataFrame:
+    """Up to ``families`` of the ``rows (template, part, key, sketch)`` of each part of a template, no two of them copies.
+
+    ``n`` numbers them from 1.  Every row left out is a copy of one that stays, or there are ``families`` already.
+    """
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, n, held = None, 0, np.zeros((families, BINS), np.uint8)
+        for batch in batches:
+            places, numbers = [], []
+            for i, group in enumerate(zip(batch.column("template").to_pylist(), batch.column("part").to_pylist())):
+                if group != last:
+                    last, n = group, 0
+                if n == families:
+                    continue
+                own = np.frombuffer(batch.column("sketch")[i].as_py(), np.uint8)
+                if not n or not are_copies(own, held[:n]).any():
+                    held[n], n = own, n + 1
+                    places.append(i)
+                    numbers.append(n)
+            kept = batch.take(pa.array(places, pa.int64()))
+            yield pa.RecordBatch.from_arrays([*(kept.column(c) for c in ("template", "key", "sketch")), pa.array(numbers, pa.int32())], ["template", "key", "sketch", "n"])
+
+    order = ["template", "part", "key"]
+    return rows.select(*order, "sketch").repartition("template", "part").sortWithinPartitions(*order).mapInArrow(run, "template bigint, key bigint, sketch binary, n int")
+
+
+def _recurring(placed: DataFrame, docs: DataFrame, families: int) -> DataFrame:
+    """The templates of ``placed (key, template)`` that ``families`` or more texts have, no two of them copies.
+
+    Each template's texts are first compared in ``PARTS`` parts, then those that are left of all parts.
+    """
+    seen = placed.select("template", "key").distinct()
+    often = saved(seen.groupBy("template").count().where(F.col("count") >= families).select("template"), "frequent-templates")
+    small = F.broadcast if often.count() <= BROADCAST_LEAVES else lambda df: df
+    seen = saved(seen.join(small(often), "template"), "texts-of-templates")
+    texts = docs.select(F.xxhash64("text").alias("key"), "text").join(seen.select("key").distinct(), "key", "left_semi")
+    sketches = saved(_sketches(texts).dropDuplicates(["key"]), "text-sketches")
+    parts = saved(_unlike(seen.join(sketches, "key").withColumn("part", F.pmod("key", F.lit(PARTS))), families), "unlike-texts")
+    whole = _unlike(parts.withColumn("part", F.lit(0).cast("bigint")), families)
+    return parts.select("template", "n").unionByName(whole.select("template", "n")).where(F.col("n") == families).select("template").distinct()
 
 
 def _general(text: Column) -> Column:
@@ -32,10 +106,9 @@ def _general(text: Column) -> Column:
 
 
 def _lines(docs: DataFrame, depth: int, least_tokens: int) -> DataFrame:
-    """``(key, families, line, value, leaf)`` of every line with enough tokens, which single spaces part."""
-    families = F.array(*(family("text", seed) for seed in range(SEEDS)))
-    texts = docs.select(F.xxhash64("text").alias("key"), families.alias("families"), F.split("text", "\n").alias("values"))
-    lines = texts.select("key", "families", F.posexplode("values").alias("line", "value"))
+    """``(key, line, value, leaf)`` of every line with enough tokens, which single spaces part."""
+    texts = docs.select(F.xxhash64("text").alias("key"), F.split("text", "\n").alias("values"))
+    lines = texts.select("key", F.posexplode("values").alias("line", "value"))
     spaces = F.length("value") - F.length(F.replace("value", F.lit(" "), F.lit("")))
     leaf = F.xxhash64(spaces, _general(F.substring_index("value", " ", depth)))
     return lines.where(spaces >= least_tokens - 1).withColumn("leaf", leaf)
@@ -60,11 +133,9 @@ def recurring_lines(
     common = most.groupBy("leaf").agg(F.transform(F.array_sort(F.collect_list(F.struct("place", "token"))), lambda t: t["token"]).alias("common"))
     agreeing = F.size(F.filter(F.zip_with("tokens", "common", lambda a, b: a == b), lambda same: same))
     template = F.when(agreeing >= alike * F.size("tokens"), F.col("leaf")).otherwise(F.xxhash64("tokens"))
-    placed = saved(held.join(small(common), "leaf").select("key", "families", "line", template.alias("template")), "lines-with-templates")
+    placed = saved(held.join(small(common), "leaf").select("key", "line", template.alias("template")), "lines-with-templates")
 
-    seen = placed.select("template", "key", F.posexplode("families").alias("seed", "family")).distinct()
-    counts = seen.groupBy("template", "seed", "family").count().groupBy("template", "seed").agg(F.count("*").alias("n"), F.sum("count").alias("texts"))
-    recurring = counts.where((F.col("n") >= families) & (2 * F.col("n") >= F.col("texts"))).select("template").distinct()
+    recurring = _recurring(placed, docs, families)
     return placed.join(recurring, "template").groupBy("key").agg(F.collect_set("line").alias("lines"))
 
 

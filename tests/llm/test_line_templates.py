@@ -18,6 +18,27 @@ def test_recurring_templates_go_and_copies_stay(spark, odd_docs, no_docs):
             assert found[i]["text"] == texts[i]
 
 
+def test_shared_lines_of_similar_pages_go(spark):
+    shared = [prose(12, 50 + k) for k in range(10)]
+    texts = {i: "\n".join([*shared, prose(12, 3_000 + i)]) for i in range(60)}
+    texts |= {100 + i: "\n".join([*shared[:5], *(prose(12, 10 * i + k + 5_000) for k in range(5))]) for i in range(60)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")
+    found = rows_of(line_templates.without_recurring_lines(docs), "dropped")
+    assert all(found[i]["dropped"] == list(range(10 if i < 100 else 5)) for i in texts)
+
+
+def test_footer_goes_also_from_a_large_group_of_edited_copies(spark):
+    footer = "All rights reserved by the owners of this site"
+    words = [prose(12, 700 + k).split() for k in range(20)]
+    texts = {i: f"{prose(40, 9_000 + i)}\n{footer}" for i in range(40)}
+    for i in range(300):  # made-up edits: another word in one line
+        lines = [[*w[:5], f"edit{chr(97 + i % 26)}{chr(97 + i // 26)}", *w[6:]] if k == i % 20 else w for k, w in enumerate(words)]
+        texts[100 + i] = "\n".join([*map(" ".join, lines), footer])
+    docs = spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")
+    found = rows_of(line_templates.without_recurring_lines(docs), "dropped")
+    assert all(found[i]["dropped"] == [1 if i < 100 else 20] for i in texts)
+
+
 def test_odd_texts_stay(odd_docs, no_docs):
     before = rows_of(odd_docs, "text")
     after = line_templates.without_recurring_lines(odd_docs)
