@@ -4,7 +4,9 @@ A line's place in the tree is fixed by its number of tokens and its first
 ``DEPTH`` tokens, tokens with digits counting as the same variable field.  In a
 leaf, the most frequent token of each position makes up the leaf's template; a
 line belongs to it if at least ``ALIKE`` of its tokens agree, and the fields that
-differ are variable.  Other lines are templates of their own.
+differ are variable.  Other lines are templates of their own, and so are lines of
+one or two tokens, which have too little text for variable fields.  Blank lines
+have no template.
 
 A template recurs when it appears in ``FAMILIES`` or more documents of which no two
 are copies of each other.  Lines that recur only among edited copies are left for
@@ -25,7 +27,7 @@ from pyspark.sql import functions as F
 
 from tessera.llm.shared import map_slices, saved, texts_of
 
-DEPTH, ALIKE, FAMILIES, LEAST_TOKENS = 3, 0.8, 8, 3
+DEPTH, ALIKE, FAMILIES = 3, 0.8, 8
 COPIES, BINS, PARTS = 0.87, 256, 64
 BROADCAST_LEAVES = 1_000_000
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -105,27 +107,31 @@ def _general(text: Column) -> Column:
     return F.when(text.rlike("[0-9]"), F.regexp_replace(text, r"[^ 0-9]*+[0-9][^ ]*+", "<*>")).otherwise(text)
 
 
-def _lines(docs: DataFrame, depth: int, least_tokens: int) -> DataFrame:
-    """``(key, line, value, leaf)`` of every line with enough tokens, which single spaces part."""
+def _short(line: Column) -> Column:
+    """Whether ``line`` has one or two tokens, which single spaces part."""
+    return F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit(""))) < 2
+
+
+def _lines(docs: DataFrame, depth: int) -> DataFrame:
+    """``(key, line, value, leaf)`` of every line that isn't blank."""
     texts = docs.select(F.xxhash64("text").alias("key"), F.split("text", "\n").alias("values"))
     lines = texts.select("key", F.posexplode("values").alias("line", "value"))
     spaces = F.length("value") - F.length(F.replace("value", F.lit(" "), F.lit("")))
-    leaf = F.xxhash64(spaces, _general(F.substring_index("value", " ", depth)))
-    return lines.where(spaces >= least_tokens - 1).withColumn("leaf", leaf)
+    start = F.when(_short(F.col("value")), F.col("value")).otherwise(_general(F.substring_index("value", " ", depth)))
+    return lines.where(F.col("value").rlike(r"\S")).withColumn("leaf", F.xxhash64(spaces, start))
 
 
-def recurring_lines(
-    docs: DataFrame, families: int = FAMILIES, alike: float = ALIKE, depth: int = DEPTH, least_tokens: int = LEAST_TOKENS
-) -> DataFrame:
+def recurring_lines(docs: DataFrame, families: int = FAMILIES, alike: float = ALIKE, depth: int = DEPTH) -> DataFrame:
     """``(key, lines)``: the numbers of the lines of each text of ``docs (text)`` whose template recurs.
 
     ``key`` is ``xxhash64(text)``; copies count as one text.  Texts without such lines are left out.
     """
-    lines = _lines(docs, depth, least_tokens)
+    lines = _lines(docs, depth)
     busy = lines.select("leaf", "key").distinct().groupBy("leaf").count().where(F.col("count") >= families)
     busy = saved(busy.select("leaf"), "busy-leaves")
     small = F.broadcast if busy.count() <= BROADCAST_LEAVES else lambda df: df
-    held = lines.join(small(busy), "leaf").dropDuplicates(["key", "line"]).withColumn("tokens", F.split(_general(F.col("value")), " ")).drop("value")
+    tokens = F.when(_short(F.col("value")), F.array("value")).otherwise(F.split(_general(F.col("value")), " "))
+    held = lines.join(small(busy), "leaf").dropDuplicates(["key", "line"]).withColumn("tokens", tokens).drop("value")
     held = saved(held, "lines-of-busy-leaves")
 
     each = held.select("leaf", F.posexplode("tokens").alias("place", "token")).groupBy("leaf", "place", "token").count()

@@ -12,7 +12,7 @@ def test_recurring_templates_go_and_copies_stay(spark, odd_docs, no_docs):
     found = rows_of(line_templates.without_recurring_lines(docs), "text", "dropped", "line")
     assert len(found) == len(texts)
     for i in range(12):
-        assert found[i]["dropped"] == [4] and found[i]["text"] == f"{body(i)}\nEnd."
+        assert found[i]["dropped"] == [4, 5] and found[i]["text"] == body(i)
     for i in texts:
         if i >= 100:
             assert found[i]["text"] == texts[i]
@@ -39,6 +39,13 @@ def test_footer_goes_also_from_a_large_group_of_edited_copies(spark):
     assert all(found[i]["dropped"] == [1 if i < 100 else 20] for i in texts)
 
 
+def test_short_lines_count_by_their_exact_text(spark):
+    texts = {i: f"Read more\n\n{prose(40, 4_000 + i)}\n \t\nPage {i}\nAdvertisement\n{i}" for i in range(12)}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")
+    found = rows_of(line_templates.without_recurring_lines(docs), "dropped")
+    assert all(found[i]["dropped"] == [0, 5] for i in texts)
+
+
 def test_odd_texts_stay(odd_docs, no_docs):
     before = rows_of(odd_docs, "text")
     after = line_templates.without_recurring_lines(odd_docs)
