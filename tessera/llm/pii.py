@@ -2,7 +2,7 @@
 
 E-mail addresses, IP addresses, card and phone numbers are found by pattern and
 check.  They are the protected values.  A term that the corpus keeps showing
-next to one of them can disclose it even where the value itself is gone: if
+in one document with one of them can disclose it even where the value itself is gone: if
 knowing the term supplies most of the information that the value carries, the
 term is marked too.  The measure is the pointwise mutual information of term
 and value as a share of the value's own information content.
@@ -21,7 +21,6 @@ from pyspark.sql import functions as F
 from tessera.llm.shared import saved
 
 SHARE, SUPPORT = 0.8, 4
-CONTEXT = 60
 BROADCAST_TERMS = 500_000
 SPANS = "array<struct<kind: string, start: int, end: int>>"
 
@@ -61,16 +60,15 @@ KINDS = [
 
 def _placed(found: Column, between: Column, kind: str) -> Column:
     """Matches with their places, from the matches and the texts between them."""
-    state = F.struct(F.lit(0).alias("at"), F.expr(f"CAST(array() AS array<struct<kind: string, start: int, end: int, value: string, near: string>>)").alias("spans"))
+    state = F.struct(F.lit(0).alias("at"), F.expr(f"CAST(array() AS array<struct<kind: string, start: int, end: int, value: string>>)").alias("spans"))
 
     def add(s: Column, x: Column) -> Column:
         start = s["at"] + F.length(x["gap"])
         end = start + F.length(x["value"])
-        near = F.concat(F.regexp_extract(F.substring(x["gap"], -CONTEXT, CONTEXT), r"(?s)^\S*(.*)$", 1), F.lit(" "), F.regexp_extract(F.substring(x["after"], 1, CONTEXT), r"(?s)^(.*?)\S*$", 1))
-        span = F.struct(F.lit(kind).alias("kind"), start.alias("start"), end.alias("end"), x["value"].alias("value"), near.alias("near"))
+        span = F.struct(F.lit(kind).alias("kind"), start.alias("start"), end.alias("end"), x["value"].alias("value"))
         return F.struct(end.alias("at"), F.array_append(s["spans"], span).alias("spans"))
 
-    joined = F.transform(found, lambda m, i: F.struct(m.alias("value"), F.get(between, i).alias("gap"), F.get(between, i + 1).alias("after")))
+    joined = F.transform(found, lambda m, i: F.struct(m.alias("value"), F.get(between, i).alias("gap")))
     return F.aggregate(joined, state, add, lambda s: s["spans"])
 
 
@@ -79,7 +77,7 @@ def _checked(spans: Column, kind: Kind) -> Column:
 
 
 def with_values(docs: DataFrame) -> DataFrame:
-    """``docs (text)`` with ``found``: every protected value with kind, place, text and the words around it.
+    """``docs (text)`` with ``found``: every protected value with kind, place and text.
 
     Places count code points from 0.  Matches of one kind never overlap; those
     that fail their check are dropped.
@@ -87,7 +85,7 @@ def with_values(docs: DataFrame) -> DataFrame:
     none = F.expr("CAST(array() AS array<string>)")
     for kind in KINDS:
         docs = docs.withColumn(f"_{kind.name}", F.when(F.col("text").rlike(kind.hint), F.regexp_extract_all("text", F.lit(kind.pattern), F.lit(0))).otherwise(none))
-    empty = F.expr("CAST(array() AS array<struct<kind: string, start: int, end: int, value: string, near: string>>)")
+    empty = F.expr("CAST(array() AS array<struct<kind: string, start: int, end: int, value: string>>)")
     spans = []
     for kind in KINDS:
         placed = _placed(F.col(f"_{kind.name}"), F.split("text", kind.pattern, -1), kind.name)
@@ -107,19 +105,24 @@ def _terms(text) -> Column:
 def revealing_terms(values: DataFrame, texts: DataFrame, share: float = SHARE, support: int = SUPPORT) -> DataFrame:
     """``(key, terms)``: for each text, its terms that give a protected value away.
 
-    ``values (family, value, near)`` has the protected values with the words
-    around them, ``texts (key, family, text)`` the corpus.  A term needs
-    ``support`` families that show it next to the same value.
+    ``values (key, family, value)`` has the protected values of each text,
+    ``texts (key, family, text)`` the corpus.  A term needs ``support`` families
+    that show it in one text with the same value.  Parts of e-mail addresses
+    don't count as terms there.
     """
     n = texts.select(F.approx_count_distinct("family")).first()[0]
-    pairs = values.select("family", "value", F.explode(_terms("near")).alias("term"))
+    per_value = saved(values.select("value", "family").distinct().groupBy("value").agg(F.count("*").alias("with_value")).where(F.col("with_value") >= support), "frequent-values")
+    often = F.broadcast(per_value.select("value")) if per_value.count() <= BROADCAST_TERMS else per_value.select("value")
+    shown = saved(values.join(often, "value").distinct(), "values-of-texts")
+    rest = F.regexp_replace("text", KINDS[0].pattern, " ")
+    words = texts.join(shown.select("key").distinct(), "key", "left_semi").dropDuplicates(["key"]).select("key", F.explode(_terms(rest)).alias("term"))
+    pairs = shown.join(words, "key").select("family", "value", "term")
     joint = saved(pairs.distinct().groupBy("value", "term").agg(F.count("*").alias("together")).where(F.col("together") >= support), "terms-near-values")
     terms = joint.select("term").distinct()
     if terms.count() <= BROADCAST_TERMS:
         terms = F.broadcast(terms)
     held = saved(texts.select("key", "family", F.explode(_terms("text")).alias("term")).join(terms, "term"), "candidate-terms")
     per_term = held.select("term", "family").distinct().groupBy("term").agg(F.count("*").alias("with_term"))
-    per_value = values.select("value", "family").distinct().groupBy("value").agg(F.count("*").alias("with_value"))
     content = F.log(F.greatest(F.lit(n), F.col("with_value") + 1) / F.col("with_value"))
     mutual = content + F.log(F.col("together") / F.greatest("with_term", "together"))
     known = joint.join(per_value, "value").join(per_term, "term").where(mutual >= share * content).select("term").distinct()
@@ -137,7 +140,7 @@ def personal_data(docs: DataFrame, share: float = SHARE, support: int = SUPPORT)
     found = with_values(texts).withColumn("key", F.xxhash64("text"))
     own = found.where(F.size("found") > 0).select("key", family("text").alias("family"), "found")
     own = saved(own.dropDuplicates(["key"]), "protected-values")
-    values = own.select("family", F.explode("found").alias("v")).select("family", "v.value", "v.near")
+    values = own.select("key", "family", F.explode("found").alias("v")).select("key", "family", "v.value")
     corpus = texts.select(F.xxhash64("text").alias("key"), family("text").alias("family"), "text")
     terms = revealing_terms(values, corpus, share, support)
     marks = own.select("key", "found").join(terms, "key", "full")

@@ -1,6 +1,6 @@
 import re
 
-from llm.conftest import rows_of
+from llm.conftest import prose, rows_of
 from tessera.llm import pii
 
 #: Made-up personal data.
@@ -44,5 +44,16 @@ def test_terms_that_give_a_value_away(spark):
     assert not spans[10]["spans"]
     clean = rows_of(pii.sanitised(found), "text")
     assert clean[32]["text"] == "[term] wrote to Quillonia about 😀 [term]"
-    assert clean[0]["text"] == "note a\nplease ask [term] at [email] about the plan 0"
+    assert clean[0]["text"] == "[term] a\nplease ask [term] at [email] about the plan 0"
     assert clean[10]["text"] == texts[10]
+
+
+def test_terms_anywhere_in_the_document_give_a_value_away(spark):
+    # made-up people and addresses
+    texts = [f"Velmora vm@example.org {prose(40, i)}\n{prose(40, 50 + i)} and Brandolf left" for i in range(6)]
+    texts += [prose(80, 100 + i) + " and somebody left" for i in range(60)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = rows_of(pii.personal_data(docs), "spans")
+    for i in range(6):
+        terms = {texts[i][s["start"] : s["end"]] for s in found[i]["spans"] if s["kind"] == "term"}
+        assert {"Velmora", "Brandolf"} <= terms and not terms & {"and", "left", "example", "org"}
