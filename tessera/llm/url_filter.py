@@ -16,6 +16,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.llm.shared import saved
+
 TRAIN_ROWS = 20_000
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 FEATURES = ["length", "host_length", "depth", "digit_ratio", "entropy", "parameters", "host_labels", "hyphens", "suffix_blocked"]
@@ -75,7 +77,7 @@ def with_features(pages: DataFrame) -> DataFrame:
 
 @dataclass
 class UrlModel:
-    """The trees and, for each host suffix of the training rows, the share of them that is blocked."""
+    """The trees and, for each host suffix of the labelled pages, the share of them that is blocked."""
 
     trees: GBTClassificationModel | None
     suffixes: DataFrame
@@ -96,18 +98,17 @@ class UrlModel:
 def train(labelled: DataFrame, rows: int = TRAIN_ROWS) -> UrlModel:
     """Fits the trees to about ``rows`` of the labelled pages (``url, host, path, blocked double``).
 
-    The sample also bounds the suffix statistics.  Without rows of both kinds,
-    every page gets the share of blocked rows as its score.
+    The suffix statistics are of all labelled pages.  Without sampled rows of both
+    kinds, every page gets the share of blocked pages as its score.
     """
-    spark = labelled.sparkSession
-    every = max(1, labelled.count() // rows)
+    pages, blocked = labelled.agg(F.count("*"), F.coalesce(F.sum("blocked"), F.lit(0.0))).first()
+    share, every = blocked / pages if pages else 0.0, max(1, pages // rows)
     chosen = with_features(labelled).where(F.pmod(F.xxhash64("url"), F.lit(every)) == 0).coalesce(4).cache()
     n, total = chosen.agg(F.count("*"), F.coalesce(F.sum("blocked"), F.lit(0.0))).first()
-    share = total / n if n else 0.0
     smoothed = (F.sum("blocked") + 10 * F.lit(share)) / (F.count("*") + 10)
-    found = chosen.groupBy("suffix").agg(smoothed.alias("suffix_blocked")).collect()
-    model = UrlModel(None, spark.createDataFrame(found, "suffix string, suffix_blocked double"), share)
-    if 0 < share < 1:
+    suffixes = labelled.groupBy(F.substring_index("host", ".", -1).alias("suffix")).agg(smoothed.alias("suffix_blocked"))
+    model = UrlModel(None, saved(suffixes, "suffix-shares"), share)
+    if 0 < total < n:
         rows_in = VectorAssembler(inputCols=FEATURES, outputCol="features").transform(model._joined(chosen))
         model.trees = GBTClassifier(labelCol="blocked", maxDepth=4, maxIter=10, seed=1).fit(rows_in.select("features", "blocked"))
     chosen.unpersist()

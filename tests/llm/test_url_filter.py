@@ -46,3 +46,12 @@ def test_trees_learn_from_the_rules(spark):
 def test_no_pages_and_no_rules(spark):
     assert judged(spark, []) == {}
     assert judged(spark, ["http://a.b/"], [])["http://a.b/"]["verdict"] == "allow"
+
+
+def test_rare_suffixes_count_beyond_the_sample(spark):
+    rows = [(f"http://h{i}.com/{i}", f"h{i}.com", f"/{i}", float(i % 2)) for i in range(400)]
+    rows += [(f"http://a.s{i}/", f"a.s{i}", "/", 1.0) for i in range(40)]
+    model = url_filter.train(spark.createDataFrame(rows, "url string, host string, path string, blocked double"), rows=40)
+    shares = {r["suffix"]: r["suffix_blocked"] for r in model.suffixes.collect()}
+    assert shares.keys() == {"com", *(f"s{i}" for i in range(40))}
+    assert abs(shares["s7"] - (1 + 10 * 240 / 440) / 11) < 1e-9
