@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import decontaminate, line_templates, packing, passages, pii, quality, repeats, simhash, url_filter, winnow
+from tessera.llm import decontaminate, divergence, line_templates, packing, passages, pii, quality, repeats, simhash, url_filter, winnow
 from tessera.sources.lines import read_table
 
 URL_RULES = [
@@ -102,3 +102,8 @@ def winnowed_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
         "doc_id", F.length("text").cast("bigint").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"), winnow.as_text("marks").alias("fingerprint"),
         winnow.as_text("edited_marks").alias("edited_fingerprint"), "near_edited", "near_next",
     )
+
+
+def source_word_use(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How far every source's word use departs from other sources and from its language."""
+    return divergence.source_divergence(read_table(spark, sf_dir, "documents"))
