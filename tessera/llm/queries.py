@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import decontaminate, divergence, line_templates, packing, passages, pii, quality, repeats, simhash, url_filter, winnow
+from tessera.llm import decontaminate, divergence, language_id, line_templates, packing, passages, pii, quality, repeats, simhash, url_filter, winnow
 from tessera.sources.lines import read_table
 
 URL_RULES = [
@@ -107,3 +107,12 @@ def winnowed_fingerprints(spark: SparkSession, sf_dir: str) -> DataFrame:
 def source_word_use(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How far every source's word use departs from other sources and from its language."""
     return divergence.source_divergence(read_table(spark, sf_dir, "documents"))
+
+
+def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's language, learnt from two thirds of those whose language is given."""
+    docs = read_table(spark, sf_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    identifier = language_id.learn(docs.where(~held_out).select("lang", "text"))
+    found = language_id.identified(docs.select("doc_id", "text"), identifier)
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "known")
