@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.operators.graph import symmetrise, vertices
-from tessera.plans.propagate import HEAVY_FLOOR, MAX_HEAVY, Program, layout_edges, run_program, run_rounds, step
+from tessera.plans.propagate import HEAVY_FLOOR, MAX_HEAVY, Program, is_unchanged, layout_edges, run_on, run_program, run_rounds, step
 from tessera.sources.state import RoundStore
 
 
@@ -44,6 +44,7 @@ def connected_components(
         combine=F.min,
         update=(lambda old, m: F.least(old, m)) if sticky else (lambda old, m: m),
         keep_unreached=sticky,
+        only_changed=sticky,
     )
     state, _ = run_program(
         edges, program, lambda ids: ids.select("id", F.col("id").alias("value")), f"components-{variant}", iters,
@@ -73,6 +74,7 @@ def flood_max(
         combine=F.max,
         update=lambda old, m: F.greatest(old, m),
         keep_unreached=True,
+        only_changed=True,
     )
     every = vertices(edges.select("src", "dst")).select("id", F.col("id").alias("value"))
     state, _ = run_program(
@@ -91,11 +93,12 @@ def link_distance(
         combine=F.min,
         update=lambda old, m: F.least(old, m),
         keep_unreached=True,
+        only_changed=True,
     )
     every = vertices(edges.select("src", "dst")).select("id", F.when(F.col("id") == source, 0).alias("value"))
     state, _ = run_program(
         edges, program, lambda _: every, "link-distance", about=source,
-        settled=lambda state: not state.where(~F.col("value").eqNullSafe(F.col("old"))).limit(1).collect(),
+        settled=is_unchanged,
         state_dir=state_dir, num_partitions=num_partitions, heavy_threshold=heavy_threshold,
     )
     return state.where("value IS NOT NULL").select("id", F.col("value").alias("distance"))
@@ -140,13 +143,14 @@ def components_until_stable(
         combine=F.min,
         update=lambda old, m: F.least(old, m),
         keep_unreached=True,
+        only_changed=True,
     )
-    store = RoundStore(spark, state_dir, "components")
+    store = RoundStore(spark, state_dir, "components", layout.digest() if state_dir else None)
     crowd = heavy_threshold or max(HEAVY_FLOOR, layout.n_edges // MAX_HEAVY)
 
     def initial() -> DataFrame:
         sources = layout.light.select("src").unionByName(layout.heavy.select("src")).distinct()
-        return sources.select(F.col("src").alias("id"), F.col("src").alias("value"), F.lit(True).alias("changed"))
+        return sources.select(F.col("src").alias("id"), F.col("src").alias("value"), F.lit(None).cast("bigint").alias("old"))
 
     # The spread labels feed both sides of the jump join.  Cached, a round's
     # messages are computed once; each cache is released once the round that
@@ -156,17 +160,13 @@ def components_until_stable(
     def advance(state: DataFrame, r: int) -> DataFrame:
         while cached:
             cached.pop().unpersist()
-        spread = step(layout, state.select("id", "value"), program, keep_old=True).persist(StorageLevel.MEMORY_AND_DISK)
+        spread = step(layout, state, program, keep_old=True).persist(StorageLevel.MEMORY_AND_DISK)
         cached.append(spread)
-        jumped = _parent_labels(spread, crowd).select("id", F.least("pv", "value").alias("value"), "old")
-        return jumped.select("id", "value", (F.col("value") < F.col("old")).alias("changed"))
-
-    def converged(state: DataFrame) -> bool:
-        return not state.where("changed").limit(1).collect()
+        return _parent_labels(spread, crowd).select("id", F.least("pv", "value").alias("value"), "old")
 
     try:
-        state, _ = run_rounds(store, initial, advance, max_rounds, converged)
-        if not converged(state):
+        state, _ = run_rounds(store, initial, advance, max_rounds, is_unchanged, layout.num_partitions)
+        if not is_unchanged(state):
             raise RuntimeError(f"labels still changed in round {max_rounds}")
     finally:
         while cached:
@@ -212,8 +212,21 @@ def strong_components(
     either can't belong together, so edges between them are left out of the
     next round.  The random order keeps the rounds few, also for long chains.
     """
-    edges = edges.select("src", "dst")
-    program = Program(send=lambda value, e: value, combine=F.min, update=lambda old, m: F.least(old, m), keep_unreached=True)
+    spark, edges = edges.sparkSession, edges.select("src", "dst")
+    # Ranks spread in both directions at once: ``above`` along the edges and ``below`` against them.
+    ways = F.array(
+        F.struct("src", "dst", F.lit(False).alias("against")), F.struct(F.col("dst").alias("src"), F.col("src").alias("dst"), F.lit(True).alias("against"))
+    )
+    both = lambda of: F.struct(of("above").alias("above"), of("below").alias("below"))
+    program = Program(
+        send=lambda value, e: F.struct(F.when(~e["against"], value["above"]).alias("above"), F.when(e["against"], value["below"]).alias("below")),
+        combine=lambda m: both(lambda end: F.min(m[end])),
+        update=lambda old, m: both(lambda end: F.least(old[end], m[end])),
+        keep_unreached=True,
+        only_changed=True,
+    )
+    store = RoundStore(spark, state_dir, "strong-components")
+    remaining, spreading, open_edges = RoundStore(spark, name="open-edges"), [], [edges]
 
     def initial() -> DataFrame:
         none = F.lit(None).cast("bigint")
@@ -222,28 +235,25 @@ def strong_components(
     def advance(state: DataFrame, r: int) -> DataFrame:
         left = state.where("label IS NULL")
         start, end = (left.select(F.col("id").alias(c), F.struct("above", "below").alias(f"{c}_part")) for c in ("src", "dst"))
-        inner = edges.join(start, "src").join(end, "dst").where("src_part = dst_part AND src != dst")
-        # Both directions spread in one run: vertex v takes part as 2v along the edges and as 2v + 1 against them.
-        ways = F.array(
-            F.struct((2 * F.col("src")).alias("src"), (2 * F.col("dst")).alias("dst")),
-            F.struct((2 * F.col("dst") + 1).alias("src"), (2 * F.col("src") + 1).alias("dst")),
-        )
-        both = left.select(F.explode(F.array(2 * F.col("id"), 2 * F.col("id") + 1)).alias("id"), _shuffled_rank(F.col("id"), r).alias("value"))
-        spread, _ = run_program(
-            inner.select(F.inline(ways)), program, lambda _: both, "strong-components-spread",
-            settled=lambda s: not s.where("value != old").limit(1).collect(),
-            num_partitions=num_partitions, heavy_threshold=heavy_threshold,
-        )
-        against = F.col("id") % 2 != 0
-        ranks = spread.groupBy(F.shiftright("id", 1).alias("id")).agg(
-            F.max(F.when(~against, F.col("value"))).alias("above"), F.max(F.when(against, F.col("value"))).alias("below")
-        )
+        inner = open_edges[0].join(start, "src").join(end, "dst").where("src_part = dst_part AND src != dst").select("src", "dst")
+        # Edges that no longer count are left out for good, so each round reads what the last one wrote.
+        open_edges[0] = remaining.read_frame(remaining.write_frame(r, inner), inner.schema)
+        remaining.discard(1)
+        layout = layout_edges(open_edges[0].select(F.inline(ways)), num_partitions, heavy_threshold, attributes=["against"])
+        rank = _shuffled_rank(F.col("id"), r)
+        while spreading:
+            spreading.pop().discard()
+        spreading.append(RoundStore(spark, name="spread-ranks"))
+        spread, _ = run_on(layout, spreading[0], program, lambda: left.select("id", both(lambda _: rank).alias("value")), settled=is_unchanged)
+        layout.release()
+        ranks = spread.select("id", "value.above", "value.below")
         found = _smallest_ids(ranks.where("above = below"), heavy_threshold or HEAVY_FLOOR)
         still = ranks.where("above != below").withColumn("label", F.lit(None).cast("bigint"))
         return state.where("label IS NOT NULL").unionByName(found).unionByName(still)
 
-    store = RoundStore(edges.sparkSession, state_dir, "strong-components")
     state, _ = run_rounds(store, initial, advance, None, lambda s: not s.where("label IS NULL").limit(1).collect())
+    for used in (remaining, *spreading):
+        used.discard()
     return state.select("id", "label")
 
 

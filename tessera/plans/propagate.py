@@ -21,22 +21,26 @@ Physical layout, chosen for large skewed graphs:
   than about one average partition of a single source's edges.
 * Message combining is a ``groupBy`` with map-side partial aggregation, so a
   hub *target* (a vertex with huge in-degree) is combined inside each task.
-  In the sticky mode the old state rides in the same ``groupBy`` as one
-  extra row per vertex, so a round needs no join after the aggregation.
-* The state of every round is written to the run's state folder and read back
-  (see ``tessera.sources.state``): lineage stays one round deep, and a stopped
-  run resumes from the last finished round.
+* The state of every round is written in buckets of the vertex id, as many as
+  the edges have partitions, and read back (see ``tessera.sources.state``).  So
+  lineage stays one round deep, a stopped run resumes from the last finished
+  round, and the state meets both its edges and its messages where it lies: the
+  combined messages are all that a round shuffles.
+* A program can have vertices halt: only those whose value changed in the last
+  round send, so late rounds cost as many messages as there is still news.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from pyspark.sql.window import Window
 
 from tessera.sources.state import RoundStore
@@ -50,7 +54,7 @@ MAX_HEAVY = 1_000_000
 
 @dataclass
 class EdgeLayout:
-    """Distinct edges ``(src, dst, mult, outdeg)`` split into light and heavy parts."""
+    """Distinct edges ``(src, dst, ..., mult, outdeg)`` split into light and heavy parts."""
 
     light: DataFrame
     heavy: DataFrame
@@ -59,6 +63,12 @@ class EdgeLayout:
     n_edges: int
     num_partitions: int
 
+    def digest(self) -> list[int]:
+        """Two numbers that tell these edges from others: their count and the sum of their hashes."""
+        edges = self.light.unionByName(self.heavy) if self.n_heavy else self.light
+        total = edges.agg(F.sum(F.xxhash64(*sorted(edges.columns)).cast("decimal(38, 0)"))).first()[0]
+        return [self.n_edges, int(total or 0)]
+
     def release(self) -> None:
         for df in (self.light, self.heavy, self.heavy_ids):
             df.unpersist()
@@ -73,11 +83,16 @@ def layout_edges(
     num_partitions: int | None = None,
     heavy_threshold: int | None = None,
     storage: StorageLevel = StorageLevel.MEMORY_AND_DISK,
+    attributes: Sequence[str] = (),
 ) -> EdgeLayout:
-    """Collapse, weigh and partition ``(src, dst)`` edges for repeated rounds."""
+    """Collapse, weigh and partition ``(src, dst)`` edges for repeated rounds.
+
+    Edges that differ in one of the columns ``attributes`` stay apart.
+    """
     spark = edges.sparkSession
     n = num_partitions or shuffle_partitions(spark)
-    distinct = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("mult")).persist(storage)
+    ends = ["src", "dst", *attributes]
+    distinct = edges.groupBy(*ends).agg(F.count(F.lit(1)).alias("mult")).persist(storage)
     per_src = distinct.groupBy("src").agg(
         F.count(F.lit(1)).alias("fanout"), F.sum("mult").alias("outdeg")
     ).persist(storage)
@@ -87,7 +102,7 @@ def layout_edges(
     threshold = max(threshold, math.ceil(n_edges / MAX_HEAVY), 1)
 
     def by_source(df: DataFrame) -> DataFrame:
-        return df.repartition(n, "src").sortWithinPartitions("src").select("src", "dst", "mult", "outdeg")
+        return df.repartition(n, "src").sortWithinPartitions("src").select(*ends, "mult", "outdeg")
 
     if max_fanout <= threshold:
         # No source is heavy: skip the split and its two extra passes.  Each
@@ -115,7 +130,7 @@ def layout_edges(
             .drop("is_heavy")
             .join(F.broadcast(heavy_ids), "src")
             .repartition(n, "src", "dst")
-            .select("src", "dst", "mult", "outdeg")
+            .select(*ends, "mult", "outdeg")
             .persist(storage)
         )
         light.count()
@@ -129,61 +144,69 @@ def layout_edges(
 class Program:
     """What a vertex sends, how messages combine, and how a vertex updates.
 
+    A vertex's value may be of any type; a struct makes a state of several columns.
     ``send(value, edge)`` gets the source's value column and a struct column
-    with ``src, dst, mult, outdeg``.  ``combine`` is an aggregate function such
-    as ``F.sum``.  ``update(old, msg)`` gives the new value of a vertex that
-    received a combined message; ``old`` is null in the vanishing mode.
+    with ``src, dst, mult, outdeg`` and the edges' attributes.  ``combine`` is an
+    aggregate function such as ``F.sum``.  ``update(old, msg)`` gives the new value
+    of a vertex that received a combined message; ``old`` is null in the
+    vanishing mode.
+
+    ``post(id, value)`` may give an array of structs ``(id, m)``: messages to any
+    ids, linked or not.  With ``only_changed`` a vertex sends and posts in the first
+    round if it has a value, and later only after a round that changed its value.
+    This suits programs in which a repeated message changes nothing, as with
+    minima and maxima; it needs ``keep_unreached``.
     """
 
     send: Callable[[Column, Column], Column]
     combine: Callable[[Column], Column]
     update: Callable[[Column, Column], Column]
     keep_unreached: bool
+    only_changed: bool = False
+    post: Callable[[Column, Column], Column] | None = None
+
+
+def changed(state: DataFrame) -> DataFrame:
+    """The vertices of ``state (id, value, old)`` whose value the last round changed."""
+    return state.where(~F.col("value").eqNullSafe(F.col("old")))
+
+
+def is_unchanged(state: DataFrame) -> bool:
+    """Whether the last round left every value of ``state (id, value, old)`` as it was."""
+    return not changed(state).limit(1).collect()
 
 
 def messages(layout: EdgeLayout, state: DataFrame, program: Program) -> DataFrame:
-    """Uncombined messages ``(id, m)`` of one round from ``state (id, value)``."""
-    sources = state.select(F.col("id").alias("src"), F.col("value").alias("sv"))
+    """Uncombined messages ``(id, m)`` of one round from ``state (id, value)``, with ``old`` if only changed vertices send."""
+    senders = changed(state) if program.only_changed else state
+    sources = senders.select(F.col("id").alias("src"), F.col("value").alias("sv"))
     parts = [layout.light.join(sources, "src")]
     if layout.n_heavy:
         hot = sources.join(F.broadcast(layout.heavy_ids.withColumnRenamed("id", "src")), "src", "left_semi")
         parts.append(layout.heavy.join(F.broadcast(hot), "src"))
-    joined = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    edge = F.struct("src", "dst", "mult", "outdeg")
-    return joined.select(F.col("dst").alias("id"), program.send(F.col("sv"), edge).alias("m"))
-
-
-def gather(layout: EdgeLayout, state: DataFrame, program: Program) -> DataFrame:
-    """Combined messages ``(id, m)`` of one round from ``state (id, value)``."""
-    msgs = messages(layout, state, program)
-    return msgs.groupBy("id").agg(program.combine(F.col("m")).alias("m"))
+    edge = F.struct(*layout.light.columns)
+    sent = [part.select(F.col("dst").alias("id"), program.send(F.col("sv"), edge).alias("m")) for part in parts]
+    if program.post is not None:
+        posted = sources.select(F.explode(program.post(F.col("src"), F.col("sv"))).alias("p"))
+        sent.append(posted.select(F.col("p")["id"].alias("id"), F.col("p")["m"].alias("m")))
+    return reduce(DataFrame.unionByName, sent)
 
 
 def step(layout: EdgeLayout, state: DataFrame, program: Program, keep_old: bool = False) -> DataFrame:
     """State ``(id, value)`` after one round.
 
-    In the sticky mode the old state joins the messages as one extra row per
-    vertex inside the same ``groupBy``: messages and state are shuffled
-    together once, and a vertex's row survives only when it was in the state.
     With ``keep_old`` (sticky mode only) the previous value is kept as ``old``.
     """
+    combined = messages(layout, state, program).groupBy("id").agg(program.combine(F.col("m")).alias("m"))
+    if layout.num_partitions != shuffle_partitions(state.sparkSession):
+        combined = combined.repartition(layout.num_partitions, "id")
     if not program.keep_unreached:
-        combined = gather(layout, state, program)
         return combined.select("id", program.update(F.lit(None), F.col("m")).alias("value"))
-    msgs = messages(layout, state, program)
-    m_type = msgs.schema["m"].dataType
-    v_type = state.schema["value"].dataType
-    both = msgs.select(
-        "id", "m", F.lit(None).cast(v_type).alias("value"), F.lit(False).alias("own")
-    ).unionByName(
-        state.select("id", F.lit(None).cast(m_type).alias("m"), "value", F.lit(True).alias("own"))
-    )
-    grouped = both.groupBy("id").agg(
-        program.combine(F.col("m")).alias("m"), F.max("value").alias("value"), F.bool_or("own").alias("own")
-    )
     value = F.when(F.col("m").isNull(), F.col("value")).otherwise(program.update(F.col("value"), F.col("m")))
     old = [F.col("value").alias("old")] if keep_old else []
-    return grouped.where("own").select("id", value.cast(v_type).alias("value"), *old)
+    following, kind = state.join(combined, "id", "left").select("id", value.alias("value"), *old), state.schema["value"].dataType
+    # A cast of a struct would also insist on which of its fields may be missing.
+    return following if isinstance(kind, StructType) else following.withColumn("value", F.col("value").cast(kind))
 
 
 def run_rounds(
@@ -192,33 +215,53 @@ def run_rounds(
     advance: Callable[[DataFrame, int], DataFrame],
     rounds: int | None,
     converged: Callable[[DataFrame], bool] | None = None,
+    buckets: int | None = None,
 ) -> tuple[DataFrame, int]:
     """Run ``advance`` up to ``rounds`` times (None: without a limit) from saved or initial state.
 
     Every round's state is written and committed before the next starts; the
     start state is not written, as it is cheap to derive again.
     With ``converged``, the loop also ends after the first round for which it
-    returns True.  Returns the last state (read back from its written table)
+    returns True.  With ``buckets``, the state is kept in so many buckets of ``id``.  Returns the last state (read back from its written table)
     and the number of rounds run in total.
     """
     last = store.last(rounds)
     if last is None:
         state, r, done = initial(), 0, False
     else:
-        state, r, done = store.read_frame(last.path, last.info.get("schema")), last.round, bool(last.info.get("done"))
+        state, r, done = store.read_frame(last.path, last.info.get("schema"), last.info.get("buckets")), last.round, bool(last.info.get("done"))
     while not done and (rounds is None or r < rounds):
         r += 1
         nxt = advance(state, r)
-        path = store.write_frame(r, nxt)
-        state = store.read_frame(path, nxt.schema)
+        path = store.write_frame(r, nxt, buckets)
+        state = store.read_frame(path, nxt.schema, buckets)
         done = bool(converged(state)) if converged is not None else False
-        store.commit(r, path, done=done, schema=nxt.schema.json())
+        store.commit(r, path, done=done, schema=nxt.schema.json(), buckets=buckets)
     return state, r
 
 
+def run_on(
+    layout: EdgeLayout,
+    store: RoundStore,
+    program: Program | Callable[[int], Program],
+    initial: Callable[[], DataFrame],
+    rounds: int | None = None,
+    settled: Callable[[DataFrame], bool] | None = None,
+) -> tuple[DataFrame, int]:
+    """Run a vertex program over edges that are laid out already; see :func:`run_program`."""
+    of_round = program if callable(program) else lambda _: program
+    keep_old = settled is not None or of_round(1).only_changed
+
+    def start() -> DataFrame:
+        state = initial()
+        return state.withColumn("old", F.lit(None).cast(state.schema["value"].dataType)) if keep_old else state
+
+    return run_rounds(store, start, lambda s, r: step(layout, s, of_round(r), keep_old), rounds, settled, layout.num_partitions)
+
+
 def run_program(
     edges: DataFrame,
-    program: Program,
+    program: Program | Callable[[int], Program],
     start: Callable[[DataFrame], DataFrame],
     name: str,
     rounds: int | None = None,
@@ -227,26 +270,30 @@ def run_program(
     state_dir: str | None = None,
     num_partitions: int | None = None,
     heavy_threshold: int | None = None,
+    attributes: Sequence[str] = (),
 ) -> tuple[DataFrame, int]:
     """Run a vertex program over ``edges (src, dst)``: its final state ``(id, value)`` and the rounds run.
 
-    ``start`` gets the ids with outgoing edges as ``(id)`` and returns the first
-    state.  The run ends after ``rounds`` rounds or after the first round whose
-    state is ``settled``; one of the two must be given.  ``settled`` sees the
-    previous value of every vertex as ``old``, which needs a program that keeps
-    unreached vertices.  ``name`` and ``about`` mark the rounds in ``state_dir``,
-    so that only the same program resumes from them.
+    ``program`` may be a function that gets the number of a round, from 1, and
+    returns that round's program.  ``start`` gets the ids with outgoing edges as
+    ``(id)`` and returns the first state.  The run ends after ``rounds`` rounds or
+    after the first round whose state is ``settled``; one of the two must be given.
+    ``settled`` sees the previous value of every vertex as ``old``, which needs a
+    program that keeps unreached vertices; :func:`is_unchanged` is such a test.
+    ``attributes`` names further columns of the edges that ``send`` needs.  ``name``,
+    ``about`` and the edges mark the rounds in ``state_dir``, so that only the
+    same program over the same edges resumes from them.
     """
     if rounds is None and settled is None:
         raise ValueError("give the number of rounds or a test for a settled state")
-    layout = layout_edges(edges.select("src", "dst"), num_partitions, heavy_threshold)
-    store = RoundStore(edges.sparkSession, state_dir, name, about)
+    layout = layout_edges(edges, num_partitions, heavy_threshold, attributes=attributes)
 
     def initial() -> DataFrame:
         return start(layout.light.select("src").unionByName(layout.heavy.select("src")).distinct().withColumnRenamed("src", "id"))
 
     try:
-        state, done = run_rounds(store, initial, lambda s, r: step(layout, s, program, settled is not None), rounds, settled)
+        store = RoundStore(edges.sparkSession, state_dir, name, [about, layout.digest() if state_dir else None])
+        state, done = run_on(layout, store, program, initial, rounds, settled)
     finally:
         layout.release()
     return state.select("id", "value"), done

@@ -1,5 +1,6 @@
 """Runs until stable, link distances, triangles and user programs on small graphs made up for the tests."""
 
+import os
 import random
 
 import pytest
@@ -10,7 +11,8 @@ from conftest import edge_frame
 from tessera.operators.graph import graph_summary, triangle_counts
 from tessera.plans.components import components_until_stable, link_distance, strong_components
 from tessera.plans.pagerank import pagerank, pagerank_until_stable
-from tessera.plans.propagate import Program, run_program
+from tessera.plans.propagate import Program, is_unchanged, layout_edges, messages, run_on, run_program, step
+from tessera.sources.state import KEPT, RoundStore
 
 
 def rows(df):
@@ -60,6 +62,7 @@ def test_strong_components(spark, heavy):
     own = random.Random(4)
     edges = [(i, i + 1) for i in range(40, 60)] + [(60, 55), (70, 70), (3, 1), (1, 2), (2, 3), (2, 1), (2, 1), (1, 40)]
     edges += [(own.randrange(100, 140), own.randrange(100, 140)) for _ in range(55)]
+    edges += [(2**63 - 1, 2**62 + 5), (2**62 + 5, 2**63 - 1), (-(2**63), -5), (-5, -(2**63)), (-(2**63), 2**63 - 1)]
     reach = {v: reachable(edges, v) for e in edges for v in e}
     want = {(v, min(w for w in reach[v] if v in reach[w])) for v in reach}
     assert rows(strong_components(edge_frame(spark, edges), heavy_threshold=heavy)) == want
@@ -84,3 +87,82 @@ def test_user_program_counts_incoming_walks(spark):
     assert rounds == 2 and rows(state) == {(3, 1)}
     with pytest.raises(ValueError):
         run_program(edges, program, lambda ids: ids, "walks")
+
+
+SMALLEST = Program(lambda value, e: value, F.min, lambda old, m: F.least(old, m), keep_unreached=True, only_changed=True)
+
+
+def own_ids(ids):
+    return ids.select("id", F.col("id").alias("value"))
+
+
+def test_halted_vertices_send_nothing(spark):
+    """A path of 8 links beside a star of 50: once the star is labelled, only the path's end still sends."""
+    edges = edge_frame(spark, [(i, i + 1) for i in range(8)] + [(100, i) for i in range(101, 151)] + [(i, 100) for i in range(101, 151)])
+    layout = layout_edges(edges)
+    counts = []
+
+    def settled(state):
+        counts.append(messages(layout, state, SMALLEST).count())
+        return is_unchanged(state)
+
+    initial = lambda: own_ids(layout.light.select(F.col("src").alias("id")).distinct())
+    state, rounds = run_on(layout, RoundStore(spark), SMALLEST, initial, settled=settled)
+    assert rounds == 8 and counts == [57, 6, 5, 4, 3, 2, 1, 0]
+    assert rows(state.select("id", "value")) == {(i, 0) for i in range(8)} | {(i, 100) for i in range(100, 151)}
+
+
+def test_state_is_not_shuffled(spark):
+    """Neither to its edges nor to its messages: the messages are the only rows that a round deals out anew."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        edges = edge_frame(spark, [(i, i * 7 % 50) for i in range(50)])
+        layout = layout_edges(edges)
+        state, _ = run_on(layout, RoundStore(spark), SMALLEST, lambda: own_ids(layout.light.select(F.col("src").alias("id")).distinct()), rounds=2)
+        following = step(layout, state, SMALLEST, keep_old=True)
+        plan = following._jdf.queryExecution().executedPlan().toString()
+        plan = plan.split("InMemoryRelation")[0] + plan.split("InMemoryRelation")[-1].split("FileScan", 1)[-1]
+        assert plan.count("Exchange hashpartitioning") == 1 and "Bucketed: true" in plan
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_program_with_columns_posted_messages_and_rounds(spark):
+    """Vertices count visits and remember the last round that brought one; each also writes to vertex 9, which nothing links to."""
+    edges = edge_frame(spark, [(1, 2), (2, 3), (3, 1), (9, 9)])
+
+    def program(r):
+        return Program(
+            send=lambda value, e: F.lit(1),
+            combine=F.sum,
+            update=lambda old, m: F.struct((old["visits"] + m).alias("visits"), F.lit(r).alias("round")),
+            keep_unreached=True,
+            post=lambda id, value: F.when(id != 9, F.array(F.struct(F.lit(9).cast("bigint").alias("id"), F.lit(10).alias("m")))),
+        )
+
+    start = lambda ids: ids.select("id", F.struct(F.lit(0).cast("bigint").alias("visits"), F.lit(0).alias("round")).alias("value"))
+    state, rounds = run_program(edges, program, start, "visits", 3)
+    assert rounds == 3 and rows(state.select("id", "value.visits", "value.round")) == {(1, 3, 3), (2, 3, 3), (3, 3, 3), (9, 93, 3)}
+
+
+def test_attributes_keep_edges_apart(spark):
+    edges = spark.createDataFrame([(1, 2, 5), (1, 2, 3), (2, 3, 1), (1, 3, 9)], "src bigint, dst bigint, length int")
+    program = Program(lambda value, e: value + e["length"], F.min, lambda old, m: F.least(old, m), keep_unreached=True, only_changed=True)
+    start = lambda ids: ids.unionByName(spark.createDataFrame([(3,)], "id bigint")).select("id", F.when(F.col("id") == 1, 0).alias("value"))
+    state, _ = run_program(edges, program, start, "shortest", settled=is_unchanged, attributes=["length"])
+    assert rows(state) == {(1, 0), (2, 3), (3, 4)}
+
+
+def test_old_rounds_are_removed_and_the_rest_resumes(spark, scratch):
+    edges = edge_frame(spark, [(i, i + 1) for i in range(12)])
+    run = lambda own, rounds: run_program(own, SMALLEST, own_ids, "smallest", rounds, state_dir=scratch)
+    run(edges, 6)
+    kept = [f for f in os.listdir(scratch) if f.startswith("round-")]
+    assert len(kept) == KEPT
+    state, rounds = run(edges, 9)
+    assert rounds == 9 and rows(state) == {(i, max(0, i - 9)) for i in range(12)}
+    assert len([f for f in os.listdir(scratch) if f.startswith("round-")]) == 2 * KEPT
+    # A shorter run starts anew, as its round is gone; other edges don't resume.
+    assert rows(run(edges, 2)[0]) == {(i, max(0, i - 2)) for i in range(12)}
+    with pytest.raises(ValueError, match="another run"):
+        run(edges.where("src > 0"), 9)
