@@ -1,35 +1,42 @@
 """Boilerplate lines that recur across documents, found with a tree of log templates.
 
 A line's place in the tree is fixed by its number of tokens and its first
-``DEPTH`` tokens, tokens with digits counting as the same variable field.  In a
-leaf, the most frequent token of each position makes up the leaf's template; a
-line belongs to it if at least ``ALIKE`` of its tokens agree, and the fields that
-differ are variable.  Other lines are templates of their own, and so are lines of
-one or two tokens, which have too little text for variable fields.  Blank lines
-have no template.
+``DEPTH`` tokens, tokens with digits counting as the same variable field.  A leaf
+holds many templates.  Each is what its lines have in common besides one variable
+field: one of the ``FIELDS`` stretches that the rest of a line is cut into, or
+the words with a capital letter in it, if that is no more than a fifth of the line.
+Lines of one or two tokens are templates by their exact text.  Blank lines have
+no template.
 
 A template recurs when it appears in ``FAMILIES`` or more documents of which no two
 are copies of each other.  Lines that recur only among edited copies are left for
 document deduplication to judge.  Two texts are copies if ``COPIES`` of their pairs
 of neighbouring words are the same, judged by a sketch of each text.  Pages that
 share most of their lines but have a line of their own aren't copies.
+
+Texts are never shuffled.  They are read three times: to count templates, to compare
+the texts of frequent ones, and to mark the lines of recurring ones.  The last two
+have the templates' hashes broadcast, in blocks of ``BLOCK`` with a pass for each.
 """
 
 from __future__ import annotations
 
+import re
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.shared import map_slices, saved, texts_of
+from tessera.llm.shared import saved, slices, texts_of
 
-DEPTH, ALIKE, FAMILIES = 3, 0.8, 8
-COPIES, BINS, PARTS = 0.87, 256, 64
-BROADCAST_LEAVES = 1_000_000
+DEPTH, FIELDS, VARIABLE, FAMILIES = 3, 5, 0.2, 8
+COPIES, BINS = 0.87, 256
+BLOCK, HELD = 8_000_000, 200_000
+_NUMBER = re.compile("[0-9]")
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -51,109 +58,159 @@ def are_copies(own: np.ndarray, others: np.ndarray) -> np.ndarray:
     return ((own == others) & used).sum(axis=1) >= COPIES * used.sum(axis=1)
 
 
-def _sketches(texts: DataFrame) -> DataFrame:
-    def run(batch: pa.RecordBatch) -> pa.RecordBatch:
-        found = pa.array([sketch(t).tobytes() for t in texts_of(batch.column("text"))], pa.binary())
-        return pa.RecordBatch.from_arrays([batch.column("key"), found], ["key", "sketch"])
+def templates(line: str) -> list[int]:
+    """The hashes of the templates that ``line`` fits."""
+    tokens = line.split()
+    if len(tokens) < 3:
+        return [xxhash.xxh3_64_intdigest("\n".join(tokens))] if tokens else []
+    if _NUMBER.search(line):
+        tokens = ["<*>" if _NUMBER.search(t) else t for t in tokens]
+    n, most = len(tokens), VARIABLE * len(tokens)
+    ends = [0, *(DEPTH + (n - DEPTH) * i // FIELDS for i in range(FIELDS + 1))]
+    parts = [xxhash.xxh3_64_digest(" ".join(tokens[a:b])) for a, b in zip(ends, ends[1:])]
+    size = n.to_bytes(8, "little")
+    found = [xxhash.xxh3_64_intdigest(size + b"".join(parts))]
+    for i in range(1, FIELDS + 1):
+        if 0 < ends[i + 1] - ends[i] <= most:
+            found.append(xxhash.xxh3_64_intdigest(size + b"".join([*parts[:i], b"%d" % i, *parts[i + 1 :]])))
+    names = sum(t[0].isupper() for t in tokens[DEPTH:])
+    if 0 < names <= most:
+        found.append(xxhash.xxh3_64_intdigest(" ".join([*tokens[:DEPTH], *("<A>" if t[0].isupper() else t for t in tokens[DEPTH:])])))
+    return found
+
+
+def _all_templates(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each template of each line with the places of its text and its line."""
+    found = [(t, i, j) for i, text in enumerate(texts) for j, line in enumerate(text.split("\n")) for t in templates(line)]
+    hashes, text, line = zip(*found) if found else ((), (), ())
+    return np.array(hashes, np.uint64).view(np.int64), np.array(text, np.int64), np.array(line, np.int64)
+
+
+def _frequent(docs: DataFrame, families: int) -> DataFrame:
+    """``(template)`` of the templates that at least ``families`` different texts have."""
+
+    def rows(held: dict[int, set]) -> pa.RecordBatch:
+        template = np.repeat(np.fromiter(held, np.int64, len(held)), [len(k) for k in held.values()])
+        keys = np.fromiter((k for own in held.values() for k in own), np.int64, len(template))
+        return pa.RecordBatch.from_arrays([pa.array(template), pa.array(keys)], ["template", "key"])
 
-    return map_slices(texts, run, "key bigint, sketch binary")
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # More than ``families`` texts of a template tell nothing new.
+        held = defaultdict(set)
+        for batch in batches:
+            for part in slices(batch):
+                texts = list(set(texts_of(part.column("text"))))
+                keys = np.array([xxhash.xxh3_64_intdigest(t.encode("utf-8", "surrogatepass")) for t in texts], np.uint64).view(np.int64).tolist()
+                hashes, text, _ = _all_templates(texts)
+                for template, i in zip(hashes.tolist(), text.tolist()):
+                    own = held[template]
+                    if len(own) < families:
+                        own.add(keys[i])
+                if len(held) > HELD:
+                    yield rows(held)
+                    held.clear()
+        yield rows(held)
 
+    seen = docs.select("text").mapInArrow(run, "template bigint, key bigint").repartition("template")
+    return seen.groupBy("template").agg(F.count_distinct("key").alias("n")).where(F.col("n") >= families).select("template")
 
-def _unlike(rows: DataFrame, families: int) -> DataFrame:
-    """Up to ``families`` of the ``rows (template, part, key, sketch)`` of each part of a template, no two of them copies.
 
-    ``n`` numbers them from 1.  Every row left out is a copy of one that stays, or there are ``families`` already.
-    """
+def _blocks(templates: DataFrame) -> Iterator[np.ndarray]:
+    """Sorted hashes of the saved ``templates (template)`` in blocks of about ``BLOCK``."""
+    blocks = -(-templates.count() // BLOCK)
+    for block in range(blocks):
+        own = templates.where(F.pmod("template", F.lit(blocks)) == block).toArrow()
+        yield np.sort(own["template"].to_numpy())
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last, n, held = None, 0, np.zeros((families, BINS), np.uint8)
-        for batch in batches:
-            places, numbers = [], []
-            for i, group in enumerate(zip(batch.column("template").to_pylist(), batch.column("part").to_pylist())):
-                if group != last:
-                    last, n = group, 0
-                if n == families:
-                    continue
-                own = np.frombuffer(batch.column("sketch")[i].as_py(), np.uint8)
-                if not n or not are_copies(own, held[:n]).any():
-                    held[n], n = own, n + 1
-                    places.append(i)
-                    numbers.append(n)
-            kept = batch.take(pa.array(places, pa.int64()))
-            yield pa.RecordBatch.from_arrays([*(kept.column(c) for c in ("template", "key", "sketch")), pa.array(numbers, pa.int32())], ["template", "key", "sketch", "n"])
-
-    order = ["template", "part", "key"]
-    return rows.select(*order, "sketch").repartition("template", "part").sortWithinPartitions(*order).mapInArrow(run, "template bigint, key bigint, sketch binary, n int")
-
-
-def _recurring(placed: DataFrame, docs: DataFrame, families: int) -> DataFrame:
-    """The templates of ``placed (key, template)`` that ``families`` or more texts have, no two of them copies.
-
-    Each template's texts are first compared in ``PARTS`` parts, then those that are left of all parts.
-    """
-    seen = placed.select("template", "key").distinct()
-    often = saved(seen.groupBy("template").count().where(F.col("count") >= families).select("template"), "frequent-templates")
-    small = F.broadcast if often.count() <= BROADCAST_LEAVES else lambda df: df
-    seen = saved(seen.join(small(often), "template"), "texts-of-templates")
-    texts = docs.select(F.xxhash64("text").alias("key"), "text").join(seen.select("key").distinct(), "key", "left_semi")
-    sketches = saved(_sketches(texts).dropDuplicates(["key"]), "text-sketches")
-    parts = saved(_unlike(seen.join(sketches, "key").withColumn("part", F.pmod("key", F.lit(PARTS))), families), "unlike-texts")
-    whole = _unlike(parts.withColumn("part", F.lit(0).cast("bigint")), families)
-    return parts.select("template", "n").unionByName(whole.select("template", "n")).where(F.col("n") == families).select("template").distinct()
 
+def _known(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    return table[np.minimum(np.searchsorted(table, hashes), len(table) - 1)] == hashes
 
-def _general(text: Column) -> Column:
-    """``text`` with ``<*>`` for every token that has a digit."""
-    return F.when(text.rlike("[0-9]"), F.regexp_replace(text, r"[^ 0-9]*+[0-9][^ ]*+", "<*>")).otherwise(text)
 
+def _unlike(docs: DataFrame, frequent: np.ndarray, families: int) -> DataFrame:
+    """``(template, sketch)``: for each frequent template, up to ``families`` texts of every task's rows, no two of them copies."""
+    table = docs.sparkSession.sparkContext.broadcast(frequent)
 
-def _short(line: Column) -> Column:
-    """Whether ``line`` has one or two tokens, which single spaces part."""
-    return F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit(""))) < 2
+    def rows(held: dict[int, list]) -> pa.RecordBatch:
+        template = np.repeat(np.fromiter(held, np.int64, len(held)), [len(s) for s in held.values()])
+        return pa.RecordBatch.from_arrays([pa.array(template), pa.array([s for own in held.values() for s in own], pa.binary())], ["template", "sketch"])
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = defaultdict(list), 0
+        for batch in batches:
+            for part in slices(batch):
+                texts = list(set(texts_of(part.column("text"))))
+                hashes, text, _ = _all_templates(texts)
+                some = _known(table.value, hashes)
+                sketches = {i: sketch(texts[i]).tobytes() for i in np.unique(text[some]).tolist()}
+                for template, i in zip(hashes[some].tolist(), text[some].tolist()):
+                    size += _add_unlike(held[template], sketches[i], families)
+                if size > HELD:
+                    yield rows(held)
+                    held, size = defaultdict(list), 0
+        yield rows(held)
+
+    return docs.select("text").mapInArrow(run, "template bigint, sketch binary")
+
+
+def _add_unlike(held: list[bytes], new: bytes, families: int) -> bool:
+    """Adds ``new`` to ``held`` unless there are ``families`` sketches already or one is of a copy."""
+    if len(held) >= families or new in held:
+        return False
+    if held and are_copies(np.frombuffer(new, np.uint8), np.frombuffer(b"".join(held), np.uint8).reshape(-1, BINS)).any():
+        return False
+    held.append(new)
+    return True
+
+
+def recurring_templates(docs: DataFrame, families: int = FAMILIES) -> DataFrame:
+    """``(template)``: hashes of the templates that ``families`` or more of the ``docs (text)`` have, no two of them copies."""
 
-def _lines(docs: DataFrame, depth: int) -> DataFrame:
-    """``(key, line, value, leaf)`` of every line that isn't blank."""
-    texts = docs.select(F.xxhash64("text").alias("key"), F.split("text", "\n").alias("values"))
-    lines = texts.select("key", F.posexplode("values").alias("line", "value"))
-    spaces = F.length("value") - F.length(F.replace("value", F.lit(" "), F.lit("")))
-    start = F.when(_short(F.col("value")), F.col("value")).otherwise(_general(F.substring_index("value", " ", depth)))
-    return lines.where(F.col("value").rlike(r"\S")).withColumn("leaf", F.xxhash64(spaces, start))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last, held = None, []
+        for batch in batches:
+            found = []
+            for template, own in zip(batch.column("template").to_pylist(), batch.column("sketch").to_pylist()):
+                if template != last:
+                    last, held = template, []
+                if _add_unlike(held, own, families) and len(held) == families:
+                    found.append(template)
+            yield pa.RecordBatch.from_arrays([pa.array(found, pa.int64())], ["template"])
+
+    frequent = saved(_frequent(docs, families), "frequent-templates")
+    whole = docs.sparkSession.createDataFrame([], "template bigint")
+    for block in _blocks(frequent):
+        unlike = _unlike(docs, block, families).repartition("template").sortWithinPartitions("template", "sketch")
+        whole = whole.unionByName(saved(unlike.mapInArrow(run, "template bigint"), "recurring-templates"))
+    return whole
+
+
+def _marked(docs: DataFrame, recurring: np.ndarray) -> DataFrame:
+    """``docs (row, text, lines)`` with the numbers of the lines that fit a recurring template added to ``lines``."""
+    table = docs.sparkSession.sparkContext.broadcast(recurring)
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch):
+                hashes, text, line = _all_templates(texts_of(part.column("text")))
+                some, lines = _known(table.value, hashes), [set(own) for own in part.column("lines").to_pylist()]
+                for i, j in zip(text[some].tolist(), line[some].tolist()):
+                    lines[i].add(j)
+                marked = pa.array([sorted(own) for own in lines], pa.list_(pa.int32()))
+                yield pa.RecordBatch.from_arrays([part.column("row"), part.column("text"), marked], ["row", "text", "lines"])
 
-def recurring_lines(docs: DataFrame, families: int = FAMILIES, alike: float = ALIKE, depth: int = DEPTH) -> DataFrame:
-    """``(key, lines)``: the numbers of the lines of each text of ``docs (text)`` whose template recurs.
+    return docs.mapInArrow(run, docs.schema)
 
-    ``key`` is ``xxhash64(text)``; copies count as one text.  Texts without such lines are left out.
-    """
-    lines = _lines(docs, depth)
-    busy = lines.select("leaf", "key").distinct().groupBy("leaf").count().where(F.col("count") >= families)
-    busy = saved(busy.select("leaf"), "busy-leaves")
-    small = F.broadcast if busy.count() <= BROADCAST_LEAVES else lambda df: df
-    tokens = F.when(_short(F.col("value")), F.array("value")).otherwise(F.split(_general(F.col("value")), " "))
-    held = lines.join(small(busy), "leaf").dropDuplicates(["key", "line"]).withColumn("tokens", tokens).drop("value")
-    held = saved(held, "lines-of-busy-leaves")
-
-    each = held.select("leaf", F.posexplode("tokens").alias("place", "token")).groupBy("leaf", "place", "token").count()
-    most = each.groupBy("leaf", "place").agg(F.max(F.struct("count", "token"))["token"].alias("token"))
-    common = most.groupBy("leaf").agg(F.transform(F.array_sort(F.collect_list(F.struct("place", "token"))), lambda t: t["token"]).alias("common"))
-    agreeing = F.size(F.filter(F.zip_with("tokens", "common", lambda a, b: a == b), lambda same: same))
-    template = F.when(agreeing >= alike * F.size("tokens"), F.col("leaf")).otherwise(F.xxhash64("tokens"))
-    placed = saved(held.join(small(common), "leaf").select("key", "line", template.alias("template")), "lines-with-templates")
-
-    recurring = _recurring(placed, docs, families)
-    return placed.join(recurring, "template").groupBy("key").agg(F.collect_set("line").alias("lines"))
-
-
-def without_recurring_lines(docs: DataFrame, column: str = "dropped", **limits) -> DataFrame:
+
+def without_recurring_lines(docs: DataFrame, column: str = "dropped", families: int = FAMILIES) -> DataFrame:
     """``docs`` with recurring lines taken out of ``text`` and their numbers, from 0, in the new ``column``.
 
     Other columns and all rows stay.  A missing text stays missing.
     """
-    found = recurring_lines(docs.select("text"), **limits).withColumnRenamed("key", "_key")
-    joined = docs.withColumn("_key", F.xxhash64("text")).join(found.withColumnRenamed("lines", "_lines"), "_key", "left")
-    kept = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("_lines", i))
-    text = F.when(F.col("_lines").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n"))
-    dropped = F.array_sort(F.coalesce("_lines", F.expr("CAST(array() AS array<int>)")))
-    others = [F.col(c) if c != "text" else text.alias("text") for c in docs.columns]
-    return joined.select(*others, dropped.alias(column))
+    others = [c for c in docs.columns if c != "text"]
+    marked = docs.select(F.struct(F.lit(0).alias("_"), *others).alias("row"), "text", F.expr("CAST(array() AS array<int>)").alias("lines"))
+    for i, block in enumerate(_blocks(saved(recurring_templates(docs, families), "all-recurring-templates"))):
+        marked = _marked(saved(marked, "marked-lines") if i else marked, block)
+    kept = F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("lines", i))
+    text = F.when(F.size("lines") == 0, F.col("text")).otherwise(F.array_join(kept, "\n"))
+    return marked.select(*(text.alias("text") if c == "text" else F.col("row")[c].alias(c) for c in docs.columns), F.col("lines").alias(column))

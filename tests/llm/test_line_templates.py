@@ -1,3 +1,5 @@
+from collections import Counter
+
 from llm.conftest import prose, rows_of
 from tessera.llm import line_templates
 
@@ -46,6 +48,26 @@ def test_short_lines_count_by_their_exact_text(spark):
     assert all(found[i]["dropped"] == [0, 5] for i in texts)
 
 
+def test_templates_that_start_alike_are_told_apart(spark):
+    names = [f"{a}{b}" for a in "ash birch cedar date elm fir gum hazel".split() for b in ("wood", "field", "ham", "ford", "by")]
+    footers = [f"All rights reserved by {n} and the whole team here" for n in names] + [f"All rights reserved for {n} in every land under law" for n in names]
+    docs = spark.createDataFrame([(i, f"{prose(40, 6_000 + i)}\n{f}") for i, f in enumerate(footers)], "doc_id bigint, text string")
+    found = rows_of(line_templates.without_recurring_lines(docs), "dropped")
+    assert all(r["dropped"] == [1] for r in found.values())
+
+
+def test_equals_a_plain_count_in_blocks(spark, monkeypatch):
+    """Few templates a block, and counts that are passed on often, change nothing."""
+    texts = [prose(9, 40 + i % 5) + f"\n{prose(30, 8_000 + i)}\nNo {i} of the list" for i in range(60)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").repartition(3)
+    seen = Counter(t for text in texts for t in {t for line in text.split("\n") for t in line_templates.templates(line)})
+    want = [[j for j, line in enumerate(t.split("\n")) if any(seen[k] >= 8 for k in line_templates.templates(line))] for t in texts]
+    monkeypatch.setattr(line_templates, "BLOCK", 10)
+    monkeypatch.setattr(line_templates, "HELD", 20)
+    found = rows_of(line_templates.without_recurring_lines(docs), "dropped")
+    assert [found[i]["dropped"] for i in range(60)] == want and want[0] == [0, 2]
+
+
 def test_odd_texts_stay(odd_docs, no_docs):
     before = rows_of(odd_docs, "text")
     after = line_templates.without_recurring_lines(odd_docs)
