@@ -201,5 +201,5 @@ def one_per_group(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3
     groups = near_duplicates(docs.select(own.alias("doc_id"), "text"), shingle_words, max_distance)
     gone = groups.where(F.col("doc_id") != F.col("component_id")).select(F.col("doc_id").alias("_own"))
     # A merge join leaves the rows dealt out by ``_own``, so that the texts needn't be shuffled again for repeated rows.
-    left = docs.withColumn("_own", own).join(gone.hint("merge"), "_own", "left_anti")
+    left = docs.withColumn("_own", own.cast(gone.schema["_own"].dataType)).join(gone.hint("merge"), "_own", "left_anti")
     return left.dropDuplicates(["_own"]).select(docs.columns)
