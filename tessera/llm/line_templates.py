@@ -4,7 +4,7 @@ A line's place in the tree is fixed by its number of tokens and its first
 ``DEPTH`` tokens, tokens with digits counting as the same variable field.  A leaf
 holds many templates.  Each is what its lines have in common besides one variable
 field: one of the ``FIELDS`` stretches that the rest of a line is cut into, or
-the words with a capital letter in it, if that is no more than a fifth of the line.
+the words that start with a capital letter, if that is no more than a fifth of the line.
 Lines of one or two tokens are templates by their exact text.  Blank lines have
 no template.
 
@@ -16,7 +16,8 @@ share most of their lines but have a line of their own aren't copies.
 
 Texts are never shuffled.  They are read three times: to count templates, to compare
 the texts of frequent ones, and to mark the lines of recurring ones.  The last two
-have the templates' hashes broadcast, in blocks of ``BLOCK`` with a pass for each.
+have the templates' hashes broadcast, in blocks of ``BLOCK`` with a pass for each,
+and only look at lines in the leaves of these templates.
 """
 
 from __future__ import annotations
@@ -58,41 +59,72 @@ def are_copies(own: np.ndarray, others: np.ndarray) -> np.ndarray:
     return ((own == others) & used).sum(axis=1) >= COPIES * used.sum(axis=1)
 
 
-def templates(line: str) -> list[int]:
-    """The hashes of the templates that ``line`` fits."""
-    tokens = line.split()
-    if len(tokens) < 3:
-        return [xxhash.xxh3_64_intdigest("\n".join(tokens))] if tokens else []
+def _general(tokens: list[str]) -> list[str]:
+    return ["<*>" if _NUMBER.search(t) else t for t in tokens]
+
+
+def leaf(line: str) -> int:
+    """The hash of a stripped line's place in the tree; for lines of one or two tokens, of the whole line."""
+    start = line.split(" ", DEPTH)[:DEPTH]
+    if len(start) > 2 and _NUMBER.search(line):
+        start = _general(start)
+    return xxhash.xxh3_64_intdigest(f"{line.count(' ')} {' '.join(start)}")
+
+
+def _fields(line: str) -> tuple[int, ...]:
+    """Hashes of the stretches of a stripped line after its first tokens, and of them all without names; 0 if there are none, or too many."""
+    tokens = line.split(" ")
     if _NUMBER.search(line):
-        tokens = ["<*>" if _NUMBER.search(t) else t for t in tokens]
-    n, most = len(tokens), VARIABLE * len(tokens)
-    ends = [0, *(DEPTH + (n - DEPTH) * i // FIELDS for i in range(FIELDS + 1))]
-    parts = [xxhash.xxh3_64_digest(" ".join(tokens[a:b])) for a, b in zip(ends, ends[1:])]
-    size = n.to_bytes(8, "little")
-    found = [xxhash.xxh3_64_intdigest(size + b"".join(parts))]
-    for i in range(1, FIELDS + 1):
-        if 0 < ends[i + 1] - ends[i] <= most:
-            found.append(xxhash.xxh3_64_intdigest(size + b"".join([*parts[:i], b"%d" % i, *parts[i + 1 :]])))
-    names = sum(t[0].isupper() for t in tokens[DEPTH:])
-    if 0 < names <= most:
-        found.append(xxhash.xxh3_64_intdigest(" ".join([*tokens[:DEPTH], *("<A>" if t[0].isupper() else t for t in tokens[DEPTH:])])))
-    return found
-
-
-def _all_templates(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each template of each line with the places of its text and its line."""
-    found = [(t, i, j) for i, text in enumerate(texts) for j, line in enumerate(text.split("\n")) for t in templates(line)]
-    hashes, text, line = zip(*found) if found else ((), (), ())
-    return np.array(hashes, np.uint64).view(np.int64), np.array(text, np.int64), np.array(line, np.int64)
+        tokens = _general(tokens)
+    n, digest = len(tokens) - DEPTH, xxhash.xxh3_64_intdigest
+    ends = [DEPTH + n * i // FIELDS for i in range(FIELDS + 1)]
+    rest = tokens[DEPTH:]
+    names = [t for t in rest if t[:1].isupper()]
+    plain = digest(" ".join(["<A>" if t[:1].isupper() else t for t in rest])) if 0 < len(names) <= VARIABLE * len(tokens) else 0
+    return (*[digest(" ".join(tokens[a:b])) for a, b in zip(ends, ends[1:])], plain)
+
+
+def _mixed(keys: np.ndarray) -> np.ndarray:
+    keys = (keys ^ (keys >> np.uint64(31))) * _ODD
+    return (keys ^ (keys >> np.uint64(29))).view(np.int64)
+
+
+def templates(texts: list[str], leaves: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The hash of each template of each line, with the places of its text and its line, and its leaf.
+
+    Only lines in the sorted ``leaves`` are looked at, if these are given.
+    """
+    lines = [(i, j, own) for i, text in enumerate(texts) for j, line in enumerate(text.split("\n")) if (own := line.strip())]
+    place = np.fromiter((leaf(own) for *_, own in lines), np.uint64, len(lines)).view(np.int64)
+    some = np.arange(len(lines)) if leaves is None else np.flatnonzero(_known(leaves, place))
+    lines, place = [lines[k] for k in some.tolist()], place[some]
+    n = np.array([own.count(" ") + 1 for *_, own in lines], np.int64)
+    long = np.flatnonzero(n > 2)
+    fields = np.zeros((len(lines), FIELDS + 1), np.uint64)
+    fields[long] = np.array([_fields(lines[k][2]) for k in long.tolist()], np.uint64).reshape(-1, FIELDS + 1)
+    stretches = fields[:, :FIELDS] * (_ODD * np.arange(1, 2 * FIELDS, 2, dtype=np.uint64))
+    whole = place.view(np.uint64) + stretches.sum(axis=1, dtype=np.uint64)
+    found, owner = [_mixed(whole)], [np.arange(len(lines))]
+    for i in range(FIELDS):
+        size = (n - DEPTH) * (i + 1) // FIELDS - (n - DEPTH) * i // FIELDS
+        own = np.flatnonzero((n > 2) & (size > 0) & (size <= VARIABLE * n))
+        found.append(_mixed(whole[own] - stretches[own, i] + np.uint64(i + 1)))
+        owner.append(own)
+    own = np.flatnonzero(fields[:, FIELDS])
+    found.append(_mixed(place.view(np.uint64)[own] + fields[own, FIELDS] * np.uint64(3)))
+    owner = np.concatenate([*owner, own])
+    text, line = (np.array([entry[k] for entry in lines], np.int64)[owner] for k in (0, 1))
+    return np.concatenate(found), text, line, place[owner]
 
 
 def _frequent(docs: DataFrame, families: int) -> DataFrame:
-    """``(template)`` of the templates that at least ``families`` different texts have."""
+    """``(template, leaf)`` of the templates that at least ``families`` different texts have."""
 
-    def rows(held: dict[int, set]) -> pa.RecordBatch:
-        template = np.repeat(np.fromiter(held, np.int64, len(held)), [len(k) for k in held.values()])
+    def rows(held: dict[tuple, set]) -> pa.RecordBatch:
+        each = np.array(list(held), np.int64).reshape(-1, 2)
+        template, leaf = np.repeat(each, [len(k) for k in held.values()], axis=0).T
         keys = np.fromiter((k for own in held.values() for k in own), np.int64, len(template))
-        return pa.RecordBatch.from_arrays([pa.array(template), pa.array(keys)], ["template", "key"])
+        return pa.RecordBatch.from_arrays([pa.array(template), pa.array(leaf), pa.array(keys)], ["template", "leaf", "key"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # More than ``families`` texts of a template tell nothing new.
@@ -101,8 +133,8 @@ def _frequent(docs: DataFrame, families: int) -> DataFrame:
             for part in slices(batch):
                 texts = list(set(texts_of(part.column("text"))))
                 keys = np.array([xxhash.xxh3_64_intdigest(t.encode("utf-8", "surrogatepass")) for t in texts], np.uint64).view(np.int64).tolist()
-                hashes, text, _ = _all_templates(texts)
-                for template, i in zip(hashes.tolist(), text.tolist()):
+                hashes, text, _, leaf = templates(texts)
+                for template, i in zip(zip(hashes.tolist(), leaf.tolist()), text.tolist()):
                     own = held[template]
                     if len(own) < families:
                         own.add(keys[i])
@@ -111,46 +143,47 @@ def _frequent(docs: DataFrame, families: int) -> DataFrame:
                     held.clear()
         yield rows(held)
 
-    seen = docs.select("text").mapInArrow(run, "template bigint, key bigint").repartition("template")
-    return seen.groupBy("template").agg(F.count_distinct("key").alias("n")).where(F.col("n") >= families).select("template")
+    seen = docs.select("text").mapInArrow(run, "template bigint, leaf bigint, key bigint").repartition("template", "leaf")
+    return seen.groupBy("template", "leaf").agg(F.count_distinct("key").alias("n")).where(F.col("n") >= families).select("template", "leaf")
 
 
-def _blocks(templates: DataFrame) -> Iterator[np.ndarray]:
-    """Sorted hashes of the saved ``templates (template)`` in blocks of about ``BLOCK``."""
+def _blocks(templates: DataFrame) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Sorted hashes and leaves of the saved ``templates (template, leaf)``, in blocks of about ``BLOCK``."""
     blocks = -(-templates.count() // BLOCK)
     for block in range(blocks):
         own = templates.where(F.pmod("template", F.lit(blocks)) == block).toArrow()
-        yield np.sort(own["template"].to_numpy())
+        yield np.unique(own["template"].to_numpy()), np.unique(own["leaf"].to_numpy())
 
 
 def _known(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return table[np.minimum(np.searchsorted(table, hashes), len(table) - 1)] == hashes
 
 
-def _unlike(docs: DataFrame, frequent: np.ndarray, families: int) -> DataFrame:
-    """``(template, sketch)``: for each frequent template, up to ``families`` texts of every task's rows, no two of them copies."""
+def _unlike(docs: DataFrame, frequent: tuple[np.ndarray, np.ndarray], families: int) -> DataFrame:
+    """``(template, leaf, sketch)``: for each frequent template, up to ``families`` texts of every task's rows, no two of them copies."""
     table = docs.sparkSession.sparkContext.broadcast(frequent)
 
-    def rows(held: dict[int, list]) -> pa.RecordBatch:
-        template = np.repeat(np.fromiter(held, np.int64, len(held)), [len(s) for s in held.values()])
-        return pa.RecordBatch.from_arrays([pa.array(template), pa.array([s for own in held.values() for s in own], pa.binary())], ["template", "sketch"])
+    def rows(held: dict[tuple, list]) -> pa.RecordBatch:
+        template, leaf = np.repeat(np.array(list(held), np.int64).reshape(-1, 2), [len(s) for s in held.values()], axis=0).T
+        sketches = pa.array([s for own in held.values() for s in own], pa.binary())
+        return pa.RecordBatch.from_arrays([pa.array(template), pa.array(leaf), sketches], ["template", "leaf", "sketch"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = defaultdict(list), 0
         for batch in batches:
             for part in slices(batch):
                 texts = list(set(texts_of(part.column("text"))))
-                hashes, text, _ = _all_templates(texts)
-                some = _known(table.value, hashes)
+                hashes, text, _, leaf = templates(texts, table.value[1])
+                some = _known(table.value[0], hashes)
                 sketches = {i: sketch(texts[i]).tobytes() for i in np.unique(text[some]).tolist()}
-                for template, i in zip(hashes[some].tolist(), text[some].tolist()):
+                for template, i in zip(zip(hashes[some].tolist(), leaf[some].tolist()), text[some].tolist()):
                     size += _add_unlike(held[template], sketches[i], families)
                 if size > HELD:
                     yield rows(held)
                     held, size = defaultdict(list), 0
         yield rows(held)
 
-    return docs.select("text").mapInArrow(run, "template bigint, sketch binary")
+    return docs.select("text").mapInArrow(run, "template bigint, leaf bigint, sketch binary")
 
 
 def _add_unlike(held: list[bytes], new: bytes, families: int) -> bool:
@@ -164,36 +197,36 @@ def _add_unlike(held: list[bytes], new: bytes, families: int) -> bool:
 
 
 def recurring_templates(docs: DataFrame, families: int = FAMILIES) -> DataFrame:
-    """``(template)``: hashes of the templates that ``families`` or more of the ``docs (text)`` have, no two of them copies."""
+    """``(template, leaf)``: hashes of the templates that ``families`` or more of the ``docs (text)`` have, no two of them copies."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last, held = None, []
         for batch in batches:
             found = []
-            for template, own in zip(batch.column("template").to_pylist(), batch.column("sketch").to_pylist()):
+            for *template, own in zip(*(batch.column(c).to_pylist() for c in ("template", "leaf", "sketch"))):
                 if template != last:
                     last, held = template, []
                 if _add_unlike(held, own, families) and len(held) == families:
                     found.append(template)
-            yield pa.RecordBatch.from_arrays([pa.array(found, pa.int64())], ["template"])
+            yield pa.RecordBatch.from_arrays([pa.array([t[k] for t in found], pa.int64()) for k in (0, 1)], ["template", "leaf"])
 
     frequent = saved(_frequent(docs, families), "frequent-templates")
-    whole = docs.sparkSession.createDataFrame([], "template bigint")
+    whole = docs.sparkSession.createDataFrame([], "template bigint, leaf bigint")
     for block in _blocks(frequent):
-        unlike = _unlike(docs, block, families).repartition("template").sortWithinPartitions("template", "sketch")
-        whole = whole.unionByName(saved(unlike.mapInArrow(run, "template bigint"), "recurring-templates"))
+        unlike = _unlike(docs, block, families).repartition("template", "leaf").sortWithinPartitions("template", "leaf", "sketch")
+        whole = whole.unionByName(saved(unlike.mapInArrow(run, "template bigint, leaf bigint"), "recurring-templates"))
     return whole
 
 
-def _marked(docs: DataFrame, recurring: np.ndarray) -> DataFrame:
+def _marked(docs: DataFrame, recurring: tuple[np.ndarray, np.ndarray]) -> DataFrame:
     """``docs (row, text, lines)`` with the numbers of the lines that fit a recurring template added to ``lines``."""
     table = docs.sparkSession.sparkContext.broadcast(recurring)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch):
-                hashes, text, line = _all_templates(texts_of(part.column("text")))
-                some, lines = _known(table.value, hashes), [set(own) for own in part.column("lines").to_pylist()]
+                hashes, text, line, _ = templates(texts_of(part.column("text")), table.value[1])
+                some, lines = _known(table.value[0], hashes), [set(own) for own in part.column("lines").to_pylist()]
                 for i, j in zip(text[some].tolist(), line[some].tolist()):
                     lines[i].add(j)
                 marked = pa.array([sorted(own) for own in lines], pa.list_(pa.int32()))

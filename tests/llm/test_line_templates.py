@@ -60,8 +60,9 @@ def test_equals_a_plain_count_in_blocks(spark, monkeypatch):
     """Few templates a block, and counts that are passed on often, change nothing."""
     texts = [prose(9, 40 + i % 5) + f"\n{prose(30, 8_000 + i)}\nNo {i} of the list" for i in range(60)]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").repartition(3)
-    seen = Counter(t for text in texts for t in {t for line in text.split("\n") for t in line_templates.templates(line)})
-    want = [[j for j, line in enumerate(t.split("\n")) if any(seen[k] >= 8 for k in line_templates.templates(line))] for t in texts]
+    own = [[{*line_templates.templates([line])[0].tolist()} for line in text.split("\n")] for text in texts]
+    seen = Counter(t for lines in own for t in set().union(*lines))
+    want = [[j for j, line in enumerate(lines) if any(seen[t] >= 8 for t in line)] for lines in own]
     monkeypatch.setattr(line_templates, "BLOCK", 10)
     monkeypatch.setattr(line_templates, "HELD", 20)
     found = rows_of(line_templates.without_recurring_lines(docs), "dropped")
