@@ -48,8 +48,8 @@ def blank_split(line: Column) -> Column:
 
 
 def comma_split(line: Column) -> Column:
-    """Split at every comma, keeping empty fields (no quoting, no trimming)."""
-    return F.split(line, ",")
+    """Split at every comma (no quoting, no trimming); empty fields at the end are dropped."""
+    return F.split(F.regexp_replace(line, r",+\z", ""), ",")
 
 
 def is_blank(line: Column) -> Column:

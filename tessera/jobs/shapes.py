@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tessera.jobs import sqlparts as sql
 from tessera.operators import compare, spatial
+from tessera.operators.overlap_counts import overlap_numbers
 from tessera.operators.parse import (
     dump_project,
     parse_edges,
@@ -29,13 +30,13 @@ def rect_overlap_pairs(spark: SparkSession, root: str) -> DataFrame:
 
 
 def rect_overlap_counts(spark: SparkSession, root: str) -> DataFrame:
-    rects = rect_parse(spark, root)
-    return spatial.overlap_counts(rects, spatial.overlap_pairs(rects))
+    return overlap_numbers(rect_parse(spark, root))
 
 
 def rect_overlap_average(spark: SparkSession, root: str) -> DataFrame:
-    rects = rect_parse(spark, root)
-    return spatial.overlap_average(rects, spatial.overlap_pairs(rects))
+    """One row ``(pairs, rects, avg)``, from the number of partners of each rectangle."""
+    counts = overlap_numbers(rect_parse(spark, root)).agg(F.coalesce(F.sum("n"), F.lit(0)).alias("pairs"), F.count(F.lit(1)).alias("rects"))
+    return counts.select("pairs", "rects", F.coalesce(F.expr("pairs div nullif(rects, 0)"), F.lit(0)).cast("bigint").alias("avg"))
 
 
 def run_lines(spark: SparkSession, root: str) -> DataFrame:

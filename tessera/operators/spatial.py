@@ -89,21 +89,34 @@ def choose_cell(rects: DataFrame) -> int:
 
 def overlap_pairs(rects: DataFrame, cell: int | None = None) -> DataFrame:
     """``(a_id, b_id)``: every ordered pair of overlapping rectangles, itself included."""
+    h, cell, top = _levelled(rects, cell)
+    return _meet(h, h, cell, top)
+
+
+def pairs_with_negative(rects: DataFrame, cell: int | None = None) -> DataFrame:
+    """``(a_id, b_id)``: the ordered pairs of overlapping rectangles of which at least one has a negative size."""
+    h, cell, top = _levelled(rects, cell)
+    negative = (F.col("w") < 0) | (F.col("h") < 0)
+    return _meet(h.where(negative), h, cell, top).unionByName(_meet(h.where(~negative), h.where(negative), cell, top))
+
+
+def _levelled(rects: DataFrame, cell: int | None) -> tuple[DataFrame, int, int]:
+    """The rectangles' hulls with their grid level ``lvl``, the base cell side and the top level."""
     # One pass gives the median side (for the cell) and the longest side; the
     # level is non-decreasing in the side, so the top level in use is the
     # level of the longest side, evaluated by the same expression.
     stats = rects.agg(
         F.percentile_approx(_longer_side(), 0.5, 1000).alias("median"), F.max(_longer_side()).alias("longest")
     ).first()
-    if stats["longest"] is None:
-        return rects.sparkSession.createDataFrame([], "a_id bigint, b_id bigint")
     if cell is None:
         cell = _cell_for(stats["median"])
-    spark = rects.sparkSession
-    top = spark.range(1).select(_level(F.lit(stats["longest"]).cast("bigint"), cell)).first()[0]
-    h = _hulls(rects).withColumn(
-        "lvl", _level(F.greatest(F.col("x1") - F.col("x0"), F.col("y1") - F.col("y0")), cell)
-    )
+    top = rects.sparkSession.range(1).select(_level(F.lit(stats["longest"] or 0).cast("bigint"), cell)).first()[0]
+    side = F.greatest(F.col("x1") - F.col("x0"), F.col("y1") - F.col("y0"))
+    return _hulls(rects).withColumn("lvl", _level(side, cell)), cell, top
+
+
+def _meet(probing: DataFrame, housed: DataFrame, cell: int, top: int) -> DataFrame:
+    """``(a_id, b_id)``: overlapping pairs of a probe and a home on the home's level or below, with the reverse if levels differ."""
 
     def cells(df: DataFrame, lvl) -> DataFrame:
         side = _side(cell, lvl)
@@ -111,10 +124,8 @@ def overlap_pairs(rects: DataFrame, cell: int | None = None) -> DataFrame:
         cy = F.sequence(F.floor(F.col("y0") / side), F.floor(F.col("y1") / side))
         return df.withColumn("cx", F.explode(cx)).withColumn("cy", F.explode(cy))
 
-    homes = cells(h.withColumn("at", F.col("lvl")), F.col("at"))
-    probes = cells(
-        h.withColumn("at", F.explode(F.sequence(F.col("lvl"), F.lit(top)))), F.col("at")
-    )
+    homes = cells(housed.withColumn("at", F.col("lvl")), F.col("at"))
+    probes = cells(probing.withColumn("at", F.explode(F.sequence(F.col("lvl"), F.lit(top)))), F.col("at"))
     a = probes.alias("a")
     b = homes.alias("b")
     joined = a.join(

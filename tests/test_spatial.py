@@ -1,6 +1,10 @@
 import random
 
+import numpy as np
+import pytest
+
 from tessera.operators import spatial
+from tessera.operators.overlap_counts import count_smaller, overlap_numbers
 
 
 def rects(spark, rows):
@@ -54,3 +58,24 @@ def test_no_rectangles(spark):
     pairs = spatial.overlap_pairs(r)
     assert pairs.count() == 0
     assert tuple(spatial.overlap_average(r, pairs).first()) == (0, 0, 0)
+
+
+def test_smaller_values_are_counted():
+    own = np.random.default_rng(2)
+    values, first, below = own.permutation(300), own.integers(0, 301, 500), own.integers(0, 301, 500)
+    assert count_smaller(values, first, below).tolist() == [int((values[:n] < b).sum()) for n, b in zip(first, below)]
+
+
+@pytest.mark.parametrize("slab", [200_000, 20])
+def test_numbers_equal_the_pairs(spark, slab):
+    """A third of the rectangles are the same, and some have negative sizes; with small slabs most figures come from the table."""
+    rnd = random.Random(5)
+    rows = [(i, 40, 40, 9, 9) for i in range(100)]
+    for i in range(100, 300):
+        w, h = rnd.choice([(3, 4), (60, 2), (0, 0), (-5, 3), (-2, -2), (4, -6), (150, 150)])
+        rows.append((i, rnd.randrange(-50, 120), rnd.randrange(-50, 120), w, h))
+    want = {i: 0 for i, *_ in rows}
+    for a, _ in brute(rows):
+        want[a] += 1
+    assert {r.id: r.n for r in overlap_numbers(rects(spark, rows).repartition(3), slab).collect()} == want
+    assert overlap_numbers(rects(spark, []), slab).collect() == []
