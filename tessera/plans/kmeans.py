@@ -1,7 +1,8 @@
 """Lloyd's k-means on ``array<double>`` points.
 
 The K centers are a small driver-side matrix.  Each round they are placed in
-the assignment expression as literals, every point finds its nearest center
+the assignment expression as literals (large ones are broadcast, see
+``tessera.functions.wide``), every point finds its nearest center
 on the executors, and one aggregation returns per center the coordinate sums
 and the point count (partial sums are combined inside each task, so only K
 rows per task cross the shuffle).  The driver turns the K x (D + 1) numbers
@@ -19,22 +20,31 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
+import numpy as np
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.vectors import literal_vector, nearest, squared_distance
+from tessera.functions import wide
+from tessera.functions.vectors import UNROLL_LIMIT, literal_vector, nearest, squared_distance
 from tessera.sources.state import RoundStore
 
 
 def assign(points: DataFrame, centers: Sequence[Sequence[float]], x: str = "x") -> DataFrame:
     """``points`` plus ``k int`` (nearest center, lowest index on ties) and ``dist double``."""
+    if _is_large(centers):
+        return wide.assigned(points, np.array(centers, float), x)
     best = nearest(x, centers)
     return points.withColumn("_best", best).withColumn("k", F.col("_best.k")).withColumn(
         "dist", F.col("_best.dist")
     ).drop("_best")
 
 
+def _is_large(centers: Sequence[Sequence[float]]) -> bool:
+    """Whether the centers have more numbers than can be written out in an expression."""
+    return sum(map(len, centers)) > UNROLL_LIMIT
+
+
 def cluster_sums(assigned: DataFrame, dim: int, x: str = "x") -> DataFrame:
     """``(k, n, s0 .. s{dim-1})``: point count and coordinate sums per center."""
     sums = [F.sum(F.col(x)[i]).alias(f"s{i}") for i in range(dim)]
@@ -61,16 +71,33 @@ class KMeansResult:
         return spark.createDataFrame(rows, "round int, delta double")
 
 
+def _large_sums(points: DataFrame, centers: np.ndarray, x: str) -> dict[int, tuple[int, np.ndarray]]:
+    """Point count and coordinate sums of each center that has points."""
+    held = points.sparkSession.sparkContext.broadcast(centers)
+
+    def tally(batch):
+        own = wide.table_of(batch.column(x))
+        nearest_one = wide.nearest_of_many(own, held.value)[0]
+        for k in np.unique(nearest_one):
+            some = own[nearest_one == k]
+            yield int(k), len(some), some.sum(axis=0)
+
+    return wide.sums(points.select(x), centers.shape[1], tally)
+
+
 def update_round(points: DataFrame, centers: list[list[float]], x: str = "x") -> tuple[list[list[float]], list[int], float]:
     """One Lloyd update: new centers, sizes and total squared movement."""
     dim = len(centers[0])
-    rows = cluster_sums(assign(points, centers, x), dim, x).collect()
     new = [list(c) for c in centers]
     sizes = [0] * len(centers)
-    for r in rows:
-        k, n = r["k"], r["n"]
+    if _is_large(centers):
+        found = _large_sums(points, np.array(centers, float), x)
+    else:
+        rows = cluster_sums(assign(points, centers, x), dim, x).collect()
+        found = {r["k"]: (r["n"], [r[f"s{i}"] for i in range(dim)]) for r in rows}
+    for k, (n, total) in found.items():
         sizes[k] = n
-        new[k] = [r[f"s{i}"] / n for i in range(dim)]
+        new[k] = [float(s) / n for s in total]
     delta = sum(_sq(a, b) for a, b in zip(centers, new))
     return new, sizes, delta
 

@@ -12,12 +12,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.functions import wide
 from tessera.functions.seeded import uniform_weights
-from tessera.functions.vectors import dot_literal
+from tessera.functions.vectors import UNROLL_LIMIT, dot_literal
 from tessera.sources.state import RoundStore
 
 
@@ -45,10 +47,25 @@ def gradient_frame(points: DataFrame, w: Sequence[float]) -> DataFrame:
 
 
 def gradient(points: DataFrame, w: Sequence[float]) -> list[float]:
+    if len(w) > UNROLL_LIMIT:
+        return _wide_gradient(points, np.array(w, float))
     row = gradient_frame(points, w).first()
     return [float(row[f"g{j}"]) for j in range(len(w))]
 
 
+def _wide_gradient(points: DataFrame, w: np.ndarray) -> list[float]:
+    """The same sums for weights too many to write out."""
+    held = points.sparkSession.sparkContext.broadcast(w)
+
+    def tally(batch):
+        x, y = wide.table_of(batch.column("x")), batch.column("y").to_numpy(zero_copy_only=False)
+        with np.errstate(over="ignore"):
+            yield 0, len(x), ((1 / (1 + np.exp(-y * (x @ held.value))) - 1) * y) @ x
+
+    found = wide.sums(points.select("y", "x"), len(w), tally)
+    return found[0][1].tolist() if found else [0.0] * len(w)
+
+
 def gradient_rows(points: DataFrame, w: Sequence[float]) -> DataFrame:
     """``(j int, g double)``: the gradient at ``w`` as one row per coordinate."""
     g = gradient_frame(points, w)

@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from conftest import edge_frame, lines_frame
+from tessera.jobs import texts
 from tessera.operators import compare
 from tessera.operators.parse import parse_edges
 from tessera.plans import logreg
@@ -62,3 +63,10 @@ def test_saved_rounds_belong_to_their_run(spark, scratch):
 def test_unfinished_components_are_an_error(spark):
     with pytest.raises(RuntimeError, match="round 1"):
         components_until_stable(edge_frame(spark, [(i, i + 1) for i in range(30)]), max_rounds=1)
+
+
+def test_empty_fields_at_the_end_of_a_measure_line_do_not_count(spark, scratch):
+    lines = ["abc,", "abc,,,", ",", "", "abc", "abc,,5", "abc,n/a,", ",5", "abc,5,,", '"a,b",5']
+    lines_frame(spark, lines).write.parquet(os.path.join(scratch, "measure_lines.parquet"))
+    found = {r["line_no"]: r["reason"] for r in texts.measure_quarantine(spark, scratch).collect()}
+    assert found == {0: "fields", 1: "fields", 2: "fields", 3: "fields", 4: "fields", 5: "measure", 6: "measure", 9: "measure"}
