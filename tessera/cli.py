@@ -35,8 +35,8 @@ from tessera.operators.parse import (
 )
 from tessera.plans import kmeans as km
 from tessera.plans import logreg as lr
-from tessera.plans.components import components_until_stable, connected_components
-from tessera.plans.pagerank import pagerank
+from tessera.plans.components import components_until_stable, connected_components, link_distance
+from tessera.plans.pagerank import pagerank, pagerank_until_stable
 from tessera.sources.lines import read_lines, read_points
 from tessera.sources.sinks import tuple_text, words_text, write_table, write_text
 
@@ -62,8 +62,12 @@ def _quarantine(args, rejected: DataFrame) -> None:
         write_table(rejected, args.quarantine)
 
 
+def _lines(spark: SparkSession, args) -> DataFrame:
+    return read_lines(spark, args.input, partitions=args.partitions)
+
+
 def _edges(spark: SparkSession, args) -> DataFrame:
-    lines = read_lines(spark, args.input)
+    lines = _lines(spark, args)
     parsed = parse_dump_edges(lines) if args.dump else parse_edges(lines)
     _quarantine(args, parsed.rejected)
     if args.dump and _wanted(args, args.projected):
@@ -72,17 +76,17 @@ def _edges(spark: SparkSession, args) -> DataFrame:
 
 
 def run_word_count(spark, args):
-    write_text(text.word_count(read_lines(spark, args.input)), tuple_text("token", "n"), args.output)
+    write_text(text.word_count(_lines(spark, args)), tuple_text("token", "n"), args.output)
 
 
 def run_int_token_count(spark, args):
-    lines = read_lines(spark, args.input)
+    lines = _lines(spark, args)
     write_text(text.int_token_count(lines), tuple_text("token", "n"), args.output)
     return {"skipped_tokens": text.skipped_int_tokens(lines).first()["skipped"]}
 
 
 def run_edge_parse(spark, args):
-    parsed = parse_edges(read_lines(spark, args.input))
+    parsed = parse_edges(_lines(spark, args))
     _quarantine(args, parsed.rejected)
     write_table(parsed.valid, args.output)
 
@@ -92,6 +96,18 @@ def run_pagerank(spark, args):
     write_text(ranks, tuple_text("id", "rank"), args.output)
 
 
+def run_pagerank_until_stable(spark, args):
+    ranks, changes = pagerank_until_stable(_edges(spark, args), args.tolerance, args.state_dir)
+    write_text(ranks, tuple_text("id", "rank"), args.output)
+    return {"rounds": (ranks.first() or {"rounds": 0})["rounds"], "changes": changes}
+
+
+def run_link_distance(spark, args):
+    distances = link_distance(_edges(spark, args), args.source, args.state_dir)
+    write_text(distances, tuple_text("id", "distance"), args.output)
+    return {"farthest": distances.agg(F.max("distance")).first()[0]}
+
+
 def run_components(spark, args):
     edges = _edges(spark, args)
     if args.symmetrise:
@@ -104,7 +120,10 @@ def run_components(spark, args):
 
 
 def run_components_until_stable(spark, args):
-    labels = components_until_stable(_edges(spark, args), state_dir=args.state_dir)
+    edges = _edges(spark, args)
+    if _wanted(args, args.edges_out):
+        write_text(graph.symmetrise(edges), words_text("src", "dst"), args.edges_out)
+    labels = components_until_stable(edges, state_dir=args.state_dir)
     write_text(labels, tuple_text("id", "label"), args.output)
     return {"components": labels.agg(F.count_distinct("label")).first()[0]}
 
@@ -114,7 +133,7 @@ def run_symmetrise(spark, args):
 
 
 def run_adjacency(spark, args):
-    lines = read_lines(spark, args.input)
+    lines = _lines(spark, args)
     if args.dump:
         lines = arity_filter(lines)
         pairs = text_pairs(lines, 2, 3)
@@ -128,34 +147,42 @@ def run_adjacency(spark, args):
 
 
 def run_dump_project(spark, args):
-    projected = dump_project(read_lines(spark, args.input))
+    projected = dump_project(_lines(spark, args))
     _quarantine(args, projected.rejected)
     write_text(projected.valid, "value", args.output)
 
 
 def run_arity_filter(spark, args):
-    write_text(arity_filter(read_lines(spark, args.input)), "line", args.output)
+    write_text(arity_filter(_lines(spark, args)), "line", args.output)
 
 
 def run_suffix_filter(spark, args):
-    kept = text.suffix_token_filter(read_lines(spark, args.input), args.suffix)
+    kept = text.suffix_token_filter(_lines(spark, args), args.suffix)
     write_text(kept, "token", args.output)
 
 
 def run_measure_threshold(spark, args):
-    parsed = parse_measures(read_lines(spark, args.input))
+    parsed = parse_measures(_lines(spark, args))
     _quarantine(args, parsed.rejected)
     kept = measures.threshold(parsed.valid, args.threshold)
     write_text(kept, tuple_text("key", "measure"), args.output)
 
 
+def run_kmeans_from_sample(spark, args):
+    points = read_points(spark, args.input, args.partitions)
+    start = km.sample_k(points, "point_id", args.k, args.seed).select("point_id", "x").collect()
+    result = km.kmeans(points, [r["x"] for r in start], args.converge_dist, args.max_iter, state_dir=args.state_dir)
+    write_table(result.centers_frame(spark), args.output)
+    return {"start_ids": [r["point_id"] for r in start], "rounds": result.rounds, "deltas": result.deltas, "centers": result.centers}
+
+
 def run_kmeans(spark, args):
     if args.text_points:
-        parsed = parse_points(read_lines(spark, args.input), args.dim)
+        parsed = parse_points(_lines(spark, args), args.dim)
         _quarantine(args, parsed.rejected)
         points, order = parsed.valid, "line_no"
     else:
-        points, order = read_points(spark, args.input), "point_id"
+        points, order = read_points(spark, args.input, args.partitions), "point_id"
     init = km.first_points(points, args.k, order)
     result = km.kmeans(points, init, args.converge_dist, args.max_iter, state_dir=args.state_dir)
     write_table(result.centers_frame(spark), args.output)
@@ -165,15 +192,23 @@ def run_kmeans(spark, args):
 
 
 def run_logreg(spark, args):
-    parsed = parse_labeled(read_lines(spark, args.input), args.dim)
+    parsed = parse_labeled(_lines(spark, args), args.dim)
     _quarantine(args, parsed.rejected)
     w = lr.train(parsed.valid, args.dim, args.iters, seed=args.seed, state_dir=args.state_dir)
     write_table(lr.weights_frame(spark, w), args.output)
     return {"weights": w}
 
 
+def run_logreg_cross_validation(spark, args):
+    parsed = parse_labeled(_lines(spark, args), args.dim)
+    _quarantine(args, parsed.rejected)
+    scores, weights = lr.cross_validation(parsed.valid, F.pmod("line_no", F.lit(args.folds)), args.folds, args.dim, args.iters, args.seed)
+    write_table(scores, args.output)
+    return {"weights": weights}
+
+
 def run_rect_overlap(spark, args):
-    parsed = parse_rects(read_lines(spark, args.input))
+    parsed = parse_rects(_lines(spark, args))
     _quarantine(args, parsed.rejected)
     pairs = spatial.overlap_pairs(parsed.valid)
     write_table(pairs, args.output)
@@ -199,6 +234,8 @@ JOBS = {
     "int-token-count": run_int_token_count,
     "edge-parse": run_edge_parse,
     "pagerank": run_pagerank,
+    "pagerank-until-stable": run_pagerank_until_stable,
+    "link-distance": run_link_distance,
     "components": run_components,
     "components-until-stable": run_components_until_stable,
     "symmetrise": run_symmetrise,
@@ -208,7 +245,9 @@ JOBS = {
     "suffix-filter": run_suffix_filter,
     "measure-threshold": run_measure_threshold,
     "kmeans": run_kmeans,
+    "kmeans-from-sample": run_kmeans_from_sample,
     "logreg": run_logreg,
+    "logreg-cross-validation": run_logreg_cross_validation,
     "rect-overlap": run_rect_overlap,
     "result-compare": run_result_compare,
 }
@@ -222,6 +261,7 @@ def parser() -> argparse.ArgumentParser:
     p.add_argument("--input-b")
     p.add_argument("--output", required=True)
     p.add_argument("--quarantine")
+    p.add_argument("--partitions", type=int, help="partitions of the input, at least, and of every shuffle")
     p.add_argument("--state-dir")
     p.add_argument("--projected", help="also write the projected 'src dst' lines of a dump here")
     p.add_argument("--edges-out", help="also write the symmetrised edges here")
@@ -229,6 +269,9 @@ def parser() -> argparse.ArgumentParser:
     p.add_argument("--symmetrise", action="store_true")
     p.add_argument("--variant")
     p.add_argument("--iters", type=int, default=10)
+    p.add_argument("--tolerance", type=float, default=0.01)
+    p.add_argument("--source", type=int, default=1, help="the page that distances are counted from")
+    p.add_argument("--folds", type=int, default=5)
     p.add_argument("--suffix", default="ion")
     p.add_argument("--threshold", type=float, default=5000.0)
     p.add_argument("--needle", action="append")
@@ -250,6 +293,8 @@ def main(argv: list[str] | None = None, spark: SparkSession | None = None) -> di
     if args.variant is None:
         args.variant = _DEFAULT_VARIANT.get(args.job)
     spark = spark or SparkSession.builder.appName(f"tessera-{args.job}").getOrCreate()
+    if args.partitions:
+        spark.conf.set("spark.sql.shuffle.partitions", args.partitions)
     args.quarantine = args.quarantine or args.output.rstrip("/") + "-rejected"
     args.complete = set()
     for path in (args.output, args.quarantine, args.projected, args.edges_out, args.assign_out):

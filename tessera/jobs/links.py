@@ -152,6 +152,11 @@ def adjacency_text(spark: SparkSession, root: str) -> DataFrame:
     return graph.adjacency_text(adjacency_pairs(spark, root).valid, "first", "second")
 
 
+def adjacency_parts(spark: SparkSession, root: str, most: int = 100_000) -> DataFrame:
+    """``(src, part, neighbours, degree)``: the lists of ``adjacency_text`` in rows of bounded size, so that hubs of any size fit."""
+    return graph.adjacency_parts(adjacency_pairs(spark, root).valid, most, "first", "second")
+
+
 def message_passing_max(spark: SparkSession, root: str, rounds: int = 3, state_dir: str | None = None) -> DataFrame:
     return flood_max(links(spark, root), rounds, state_dir)
 

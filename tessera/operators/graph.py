@@ -8,9 +8,13 @@ whole.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+MOST_HUBS = 1_000_000
+
 
 def out_degree(edges: DataFrame) -> DataFrame:
     """``(src, out_degree)``; parallel edges and self-links each count."""
@@ -96,6 +100,25 @@ def adjacency_text(pairs: DataFrame, src: str = "src", dst: str = "dst") -> Data
     )
 
 
+def adjacency_parts(pairs: DataFrame, most: int = 100_000, src: str = "src", dst: str = "dst", line: str = "line_no") -> DataFrame:
+    """``(src, part, neighbours, degree)``: the ``dst`` values of each ``src`` in rows of at most ``most``, joined by blanks.
+
+    A hub's neighbours may exceed what one row can hold, so they are dealt out by
+    the number of their ``line`` before they are collected.  Repeats are kept.
+    Hubs are broadcast; there is at most one for every ``most`` pairs, and if
+    those may exceed ``MOST_HUBS``, only larger ones are dealt out, which adds
+    work to a task but not to a row.
+    """
+    pairs = pairs.select(F.col(src).alias("src"), F.col(dst).cast("string").alias("dst"), F.col(line).alias("line"))
+    least = max(most, math.ceil(pairs.count() / MOST_HUBS))
+    hubs = pairs.groupBy("src").count().where(F.col("count") > least).select("src", F.ceil(F.col("count") / most).alias("parts"))
+    own = F.coalesce(F.pmod(F.xxhash64("line"), F.col("parts")), F.lit(0))
+    lists = pairs.join(F.broadcast(hubs), "src", "left").groupBy("src", own.alias("own")).agg(F.collect_list("dst").alias("all"))
+    starts = F.sequence(F.lit(1), F.size("all"), F.lit(most))
+    rows = lists.select("src", "own", F.posexplode(F.transform(starts, lambda i: F.slice("all", i, most))).alias("slice", "some"))
+    return rows.select("src", F.concat_ws("-", "own", "slice").alias("part"), F.array_join("some", " ").alias("neighbours"), F.size("some").cast("bigint").alias("degree"))
+
+
 def one_row(parts: list[DataFrame], names: list[str]) -> DataFrame:
     """Combine one-row aggregates into a single row with columns ``names``.
 

@@ -115,3 +115,17 @@ def test_relational_graph_ops(spark):
     assert all((b, a) in sym for a, b in sym) and (4, 4) in sym and len(sym) == 7
     adj = {r.src: (r.neighbours, r.degree) for r in graph.adjacency_text(d).collect()}
     assert adj[3] == ("2 4 4", 3)
+
+
+@pytest.mark.parametrize("hubs", [1_000_000, 3])
+def test_hub_neighbours_in_bounded_rows(spark, monkeypatch, hubs):
+    monkeypatch.setattr(graph, "MOST_HUBS", hubs)
+    pairs = [(i, 1, i % 40) for i in range(100)] + [(100 + i, 1, 7) for i in range(50)] + [(200, 2, 3), (201, 2, 3), (202, 4, 5)]
+    df = spark.createDataFrame(pairs, "line_no bigint, src bigint, dst bigint").repartition(3)
+    parts = graph.adjacency_parts(df, most=10).collect()
+    assert max(r.degree for r in parts) <= 10 and len({(r.src, r.part) for r in parts}) == len(parts)
+    joined = {}
+    for r in parts:
+        assert len(r.neighbours.split()) == r.degree
+        joined.setdefault(r.src, []).extend(r.neighbours.split())
+    assert {s: sorted(n) for s, n in joined.items()} == {r.src: r.neighbours.split() for r in graph.adjacency_text(df).collect()}
