@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tessera.jobs import sqlparts as sql
 from tessera.operators import graph, text
 from tessera.operators.parse import Parsed, parse_edges, text_pairs
-from tessera.plans import components
+from tessera.plans import components, structure
 from tessera.plans.components import (
     component_sizes as _component_sizes,
     components_until_stable,
@@ -175,6 +175,21 @@ def component_sizes(spark: SparkSession, root: str, state_dir: str | None = None
     return _component_sizes(edges, components_until_stable(edges, state_dir=state_dir))
 
 
+def link_gateways(spark: SparkSession, root: str, source: int = 1) -> DataFrame:
+    """``(id, distance, passing)``: the pages that readers who start at ``source`` and take the shortest way pass most often."""
+    return structure.gateways(links(spark, root), source)
+
+
+def link_bow_tie(spark: SparkSession, root: str) -> DataFrame:
+    """``(id, place)``: which pages form the graph's core, lead into it, are led to from it, or lie beside it."""
+    return structure.bow_tie(links(spark, root))
+
+
+def link_core_numbers(spark: SparkSession, root: str) -> DataFrame:
+    """``(id, core)``: how deep every page sits in the closely linked heart of the graph."""
+    return structure.core_numbers(links(spark, root))
+
+
 def approx_vertex_count(spark: SparkSession, root: str) -> DataFrame:
     return graph.approx_vertex_count(links(spark, root))
 

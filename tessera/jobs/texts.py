@@ -43,6 +43,11 @@ def distinct_text_lines(spark: SparkSession, root: str) -> DataFrame:
     return text.distinct_lines(text_lines(spark, root))
 
 
+def text_word_weights(spark: SparkSession, root: str) -> DataFrame:
+    """``(line_no, word, n, in_lines, weight)``: how typical every word is of its line, for search and ranking."""
+    return text.word_weights(text_lines(spark, root))
+
+
 def approx_distinct_tokens(spark: SparkSession, root: str) -> DataFrame:
     return text.approx_distinct_tokens(text_lines(spark, root))
 
@@ -63,6 +68,11 @@ def measure_totals(spark: SparkSession, root: str) -> DataFrame:
     return measures.totals(measure_parse(spark, root))
 
 
+def measure_outliers(spark: SparkSession, root: str) -> DataFrame:
+    """``(line_no, key, measure, q1, q3)``: measures that are unusually low or high for their key."""
+    return measures.outliers(measure_parse(spark, root))
+
+
 def measure_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """``(line_no, line, reason)`` of the unusable key/measure lines: too few ``fields``, or a ``measure`` that is no number."""
     bad = parse_measures(read_lines(spark, table_path(root, "measure_lines"))).rejected
@@ -96,3 +106,13 @@ MEASURE_TOTALS_SQL = (
     f"SELECT key, count(*) AS n, sum(measure) AS total, max(measure) FILTER (WHERE NOT isnan(measure)) AS max_measure "
     f"FROM ({MEASURE_PARSE_SQL}) GROUP BY key"
 )
+TEXT_WORD_WEIGHTS_SQL = (
+    f"WITH {_TOKENS}, w AS (SELECT line_no, token AS word, count(*) AS n FROM t WHERE token <> '' GROUP BY ALL), "
+    "d AS (SELECT word, count(*) AS in_lines FROM w GROUP BY word) "
+    "SELECT line_no, word, n, in_lines, n * ln((SELECT count(DISTINCT line_no) FROM w) / in_lines) AS weight FROM w JOIN d USING (word)"
+)
+MEASURE_OUTLIERS_SQL = (
+    f"WITH m AS (SELECT * FROM ({MEASURE_PARSE_SQL}) WHERE isfinite(measure)), l AS (SELECT key, list_sort(list(measure)) AS v FROM m GROUP BY key), "
+    "q AS (SELECT key, v[ceil(len(v) / 4)::BIGINT] AS q1, v[ceil(3 * len(v) / 4)::BIGINT] AS q3 FROM l) "
+    "SELECT line_no, key, measure, q1, q3 FROM m JOIN q USING (key) WHERE measure < q1 - 1.5 * (q3 - q1) OR measure > q3 + 1.5 * (q3 - q1)"
+)

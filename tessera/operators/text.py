@@ -94,3 +94,19 @@ def approx_distinct_tokens(lines: DataFrame, rsd: float = 0.005) -> DataFrame:
     number of words; ``rsd`` is the relative standard deviation.
     """
     return words(lines).agg(F.approx_count_distinct("token", rsd).cast("bigint").alias("distinct_tokens"))
+
+
+def word_weights(lines: DataFrame, crowd: int = 100_000) -> DataFrame:
+    """``(line_no, word, n, in_lines, weight)``: how typical each word is of each line that has it.
+
+    ``weight`` is ``n * ln(N / in_lines)`` for ``N`` lines with words.  Words in more
+    than ``crowd`` lines are few for a text's length, so their figures are
+    broadcast, and only the other words' rows are shuffled to meet theirs.
+    """
+    words = text_tokens(lines).where("token <> ''").groupBy("line_no", F.col("token").alias("word")).agg(F.count(F.lit(1)).alias("n"))
+    total = words.agg(F.count_distinct("line_no")).first()[0]
+    known = words.groupBy("word").agg(F.count(F.lit(1)).alias("in_lines"))
+    met = words.join(F.broadcast(known.where(F.col("in_lines") > crowd)), "word", "left")
+    rest = met.where("in_lines IS NULL").drop("in_lines").join(known.where(F.col("in_lines") <= crowd), "word")
+    weight = F.col("n") * F.log(F.lit(float(total)) / F.col("in_lines"))
+    return met.where("in_lines IS NOT NULL").unionByName(rest).select("line_no", "word", "n", "in_lines", weight.alias("weight"))

@@ -68,6 +68,8 @@ PAIRS = [
     (texts.measure_parse, texts.MEASURE_PARSE_SQL),
     (texts.measure_threshold, texts.MEASURE_THRESHOLD_SQL),
     (texts.measure_totals, texts.MEASURE_TOTALS_SQL),
+    (texts.text_word_weights, texts.TEXT_WORD_WEIGHTS_SQL),
+    (texts.measure_outliers, texts.MEASURE_OUTLIERS_SQL),
     (streaming.streaming_word_count, texts.WORD_COUNT_SQL),
     (streaming.streaming_int_token_count, links.INT_TOKEN_COUNT_SQL),
     (streaming.streaming_edge_parse, links.EDGES_SQL),
