@@ -32,6 +32,7 @@ from tessera.llm.shared import saved, slices, texts_of
 CAPACITY, END = 1_024, 2
 CACHED_WORDS = 1_000_000
 BROADCAST_RANKS = 1_000_000
+LONG_BLANK = 100_000
 
 #: How byte-level tokenizers of this kind part a text before they merge bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -63,9 +64,25 @@ class Encoder:
     def __init__(self, vocabulary: Vocabulary):
         self.encoding = tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=vocabulary.ranks, special_tokens=vocabulary.special)
         self.whole = re.compile("|".join([r" (?:\s|\Z)", "\0", *map(re.escape, vocabulary.special)])).search
+        # The white space of Unicode, as the pattern understands it.
+        blank = "[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
+        self.long_blank = re.compile(f"{blank}{{{LONG_BLANK},}}").search
         self.kept: dict[str, bytes] = {}
 
     def __call__(self, text: str) -> bytes:
+        """The ids of ``text``.
+
+        The pattern that parts a text fails on very long white space.  All of it but
+        its last character is one part, unless the text ends there, so it is merged on its own.
+        """
+        found = []
+        while len(text) > LONG_BLANK and (blank := self.long_blank(text)):
+            end = blank.end() - (blank.end() < len(text))
+            found += [self._ids(text[: blank.start()]), array("I", self.encoding._encode_single_piece(text[blank.start() : end])).tobytes()]
+            text = text[end:]
+        return b"".join([*found, self._ids(text)])
+
+    def _ids(self, text: str) -> bytes:
         if self.whole(text):
             return array("I", self.encoding.encode(text, allowed_special="all")).tobytes()
         words = text.replace(" ", "\0 ").split("\0")

@@ -103,7 +103,7 @@ def train(labelled: DataFrame, rows: int = TRAIN_ROWS) -> UrlModel:
     """
     pages, blocked = labelled.agg(F.count("*"), F.coalesce(F.sum("blocked"), F.lit(0.0))).first()
     share, every = blocked / pages if pages else 0.0, max(1, pages // rows)
-    chosen = with_features(labelled).where(F.pmod(F.xxhash64("url"), F.lit(every)) == 0).coalesce(4).cache()
+    chosen = with_features(labelled).where(F.pmod(F.xxhash64("url"), F.lit(every)) == 0).repartition(4).cache()
     n, total = chosen.agg(F.count("*"), F.coalesce(F.sum("blocked"), F.lit(0.0))).first()
     smoothed = (F.sum("blocked") + 10 * F.lit(share)) / (F.count("*") + 10)
     suffixes = labelled.groupBy(F.substring_index("host", ".", -1).alias("suffix")).agg(smoothed.alias("suffix_blocked"))

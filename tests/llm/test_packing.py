@@ -116,3 +116,13 @@ def test_plan_places_all_ranks_once():
 
 def test_no_documents(no_docs, words):
     assert packing.packed(no_docs, words).count() == 0
+
+
+def test_very_long_white_space(monkeypatch):
+    encode = packing.Encoder(vocabulary())
+    texts = ["a  b" + " " * 900 + "c", "\n" * 700, "x" + "\n" * 500 + "y z" + " \t\n" * 300, " " * 450 + "　word", "no blank"]
+    want = [encode(t) for t in texts]
+    assert len(encode(" " * 2_000_000 + "end")) == 4 * (1_999_999 + len(encode(" end")) // 4)
+    assert len(encode("\n" * 2_000_000)) == 4 * 1_000_000
+    monkeypatch.setattr(packing, "LONG_BLANK", 400)
+    assert [packing.Encoder(vocabulary())(t) for t in texts] == want
