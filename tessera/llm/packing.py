@@ -147,7 +147,9 @@ def reduce_by_dominance(counts: list[int], capacity: int) -> list[Group]:
     ``j``, with ``i`` the longest other piece that fits beside it: ``j`` alone
     dominates if nothing fits; ``{j, i}`` dominates if it fills the sequence, if
     no two others fit beside ``j``, or if at most two others fit and no such two
-    are longer together than ``i``.
+    are longer together than ``i``.  Taking pieces away never ends such a
+    dominance, so all pairs of ``j`` and ``i`` are fixed at once and the number of
+    groups depends on the distinct lengths only.
     """
     fixed = []
 
@@ -162,7 +164,7 @@ def reduce_by_dominance(counts: list[int], capacity: int) -> list[Group]:
             have = [n for n in range(1, capacity - j + 1) if counts[n]]
             counts[j] += 1
             if not have:
-                fix([j], 1 if 2 * j <= capacity else counts[j])
+                fix([j], counts[j])
                 continue
             i, room = have[-1], capacity - j
             least = [n for n in have[:3] for _ in range(min(3, counts[n] - (n == j)))][:3]
@@ -171,8 +173,7 @@ def reduce_by_dominance(counts: list[int], capacity: int) -> list[Group]:
                 wins = i >= best_two(counts, have, room, j)
             if not wins:
                 break
-            times = counts[j] // 2 if i == j else min(counts[j], counts[i])
-            fix([j, i], times if i == room else 1)
+            fix([j, i], counts[j] // 2 if i == j else min(counts[j], counts[i]))
     return fixed
 
 

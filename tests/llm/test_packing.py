@@ -114,6 +114,14 @@ def test_plan_places_all_ranks_once():
         assert used <= 1.02 * at_least(counts, capacity) + 1
 
 
+def test_plan_depends_on_the_distinct_lengths_only():
+    for counts in ({600: 10**9, 400: 10**9}, {500: 10**9 + 1, 7: 3}, {n: 10**8 + n for n in range(1, 1_025)}):
+        places = packing.plan(counts)
+        assert len(places) <= 40 * len(counts) + 1_024
+        assert sum((end - first) * n for n, first, end, _, _ in places) == sum(n * c for n, c in counts.items())
+    assert len(packing.plan({600: 10**9, 400: 10**9})) == 2
+
+
 def test_no_documents(no_docs, words):
     assert packing.packed(no_docs, words).count() == 0
 
