@@ -13,6 +13,7 @@ in these statistics.  All steps are DataFrame expressions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -22,7 +23,9 @@ from tessera.llm.shared import saved
 
 SHARE, SUPPORT = 0.8, 4
 BROADCAST_TERMS = 500_000
+BLOCK = 256
 SPANS = "array<struct<kind: string, start: int, end: int>>"
+PLACED = "struct<kind: string, start: int, end: int, value: string>"
 
 
 def _digits(value: Column) -> Column:
@@ -59,8 +62,12 @@ KINDS = [
 
 
 def _placed(found: Column, between: Column, kind: str) -> Column:
-    """Matches with their places, from the matches and the texts between them."""
-    state = F.struct(F.lit(0).alias("at"), F.expr(f"CAST(array() AS array<struct<kind: string, start: int, end: int, value: string>>)").alias("spans"))
+    """Matches with their places, from the matches and the texts between them.
+
+    Appending copies an array, so places are gathered in blocks of ``BLOCK``
+    matches: a text with very many matches takes little more time for each.
+    """
+    empty = f"CAST(array() AS array<{PLACED}>)"
 
     def add(s: Column, x: Column) -> Column:
         start = s["at"] + F.length(x["gap"])
@@ -68,8 +75,23 @@ def _placed(found: Column, between: Column, kind: str) -> Column:
         span = F.struct(F.lit(kind).alias("kind"), start.alias("start"), end.alias("end"), x["value"].alias("value"))
         return F.struct(end.alias("at"), F.array_append(s["spans"], span).alias("spans"))
 
-    joined = F.transform(found, lambda m, i: F.struct(m.alias("value"), F.get(between, i).alias("gap")))
-    return F.aggregate(joined, state, add, lambda s: s["spans"])
+    def add_block(matches: Column, s: Column, first: Column) -> Column:
+        block = F.aggregate(F.slice(matches, first, BLOCK), F.struct(s["at"].alias("at"), F.expr(empty).alias("spans")), add)
+        return _bound(block, lambda b: F.struct(b["at"].alias("at"), F.array_append(s["blocks"], b["spans"]).alias("blocks")))
+
+    def place(matches: Column) -> Column:
+        start = F.struct(F.lit(0).alias("at"), F.expr(f"CAST(array() AS array<array<{PLACED}>>)").alias("blocks"))
+        firsts = F.sequence(F.lit(1), F.greatest(F.size(matches), F.lit(1)), F.lit(BLOCK))
+        return F.flatten(F.aggregate(firsts, start, lambda s, first: add_block(matches, s, first), lambda s: s["blocks"]))
+
+    # The text after the last match has no match of its own.
+    pairs = F.zip_with(found, between, lambda m, gap: F.struct(m.alias("value"), gap.alias("gap")))
+    return _bound(F.filter(pairs, lambda x: x["value"].isNotNull()), place)
+
+
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` worked out once, however often ``use`` needs it."""
+    return F.transform(F.array(value), use)[0]
 
 
 def _checked(spans: Column, kind: Kind) -> Column:
@@ -85,7 +107,7 @@ def with_values(docs: DataFrame) -> DataFrame:
     none = F.expr("CAST(array() AS array<string>)")
     for kind in KINDS:
         docs = docs.withColumn(f"_{kind.name}", F.when(F.col("text").rlike(kind.hint), F.regexp_extract_all("text", F.lit(kind.pattern), F.lit(0))).otherwise(none))
-    empty = F.expr("CAST(array() AS array<struct<kind: string, start: int, end: int, value: string>>)")
+    empty = F.expr(f"CAST(array() AS array<{PLACED}>)")
     spans = []
     for kind in KINDS:
         placed = _placed(F.col(f"_{kind.name}"), F.split("text", kind.pattern, -1), kind.name)
@@ -146,12 +168,11 @@ def personal_data(docs: DataFrame, share: float = SHARE, support: int = SUPPORT)
     marks = own.select("key", "found").join(terms, "key", "full")
     bare = lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"))
 
-    def places(term: Column) -> Column:
-        pattern = F.concat(F.lit(r"(?<!\p{L})"), term, F.lit(r"(?!\p{L})"))
-        return F.transform(_placed(F.regexp_extract_all("text", pattern, F.lit(0)), F.split("text", pattern, -1), "term"), bare)
-
+    # One search for all terms of a text; they consist of letters only.
+    pattern = F.concat(F.lit(r"(?<!\p{L})(?:"), F.array_join("terms", "|"), F.lit(r")(?!\p{L})"))
+    placed = F.transform(_placed(F.regexp_extract_all("text", pattern, F.lit(0)), F.split("text", pattern, -1), "term"), bare)
     none = F.expr(f"CAST(array() AS {SPANS})")
-    named = F.array_sort(F.flatten(F.transform(F.coalesce("terms", F.expr("CAST(array() AS array<string>)")), places)))
+    named = F.when(F.size("terms") > 0, placed).otherwise(none)
     spans = F.concat(F.coalesce(F.transform("found", bare), none), named)
     joined = texts.withColumn("key", F.xxhash64("text")).join(marks, "key", "left")
     return joined.select("doc_id", "text", spans.alias("spans"))

@@ -57,3 +57,12 @@ def test_terms_anywhere_in_the_document_give_a_value_away(spark):
     for i in range(6):
         terms = {texts[i][s["start"] : s["end"]] for s in found[i]["spans"] if s["kind"] == "term"}
         assert {"Velmora", "Brandolf"} <= terms and not terms & {"and", "left", "example", "org"}
+
+
+def test_a_text_with_very_many_numbers(spark):
+    # made-up numbers; every tenth passes the check of card numbers
+    text = " x ".join("4111111111111111" if i % 10 == 0 else str(i) for i in range(100_000))
+    docs = spark.createDataFrame([(0, text), (1, "+441632960001 " * 700)], "doc_id bigint, text string")
+    found = rows_of(pii.with_values(docs), "found")
+    for i, row in enumerate(docs.sort("doc_id").collect()):
+        assert [(s["kind"], s["start"], s["end"]) for s in found[i]["found"]] == plain(row["text"])
