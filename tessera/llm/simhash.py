@@ -36,8 +36,9 @@ from tessera.llm.shared import map_slices, saved, texts_of
 
 SHARD = 2_000
 BLOCK = 20_000
-SAMPLE = 65_536
-MAX_LEVELS = 12
+SAMPLE, SAMPLE_PER_SHARD = 65_536, 16
+#: Enough for two billion distinct fingerprints; the trees then take 10 MB and their sample 128 MB.
+MAX_LEVELS = 20
 
 
 def fingerprint(text: str, shingle_words: int = 3) -> int:
@@ -75,7 +76,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
 
 def build_tree(sample: np.ndarray, levels: int) -> tuple[np.ndarray, np.ndarray]:
     """Vantage points and radii of a full binary tree; node ``i`` has children ``2i+1`` and ``2i+2``."""
-    vantage, radius = np.zeros(2**levels - 1, np.uint32), np.full(2**levels - 1, 16, np.int64)
+    vantage, radius = np.zeros(2**levels - 1, np.uint32), np.full(2**levels - 1, 16, np.int8)
     held = {0: sample}
     for node in range(2**levels - 1):
         own = held.pop(node)
@@ -143,7 +144,7 @@ def links(distinct: DataFrame, max_distance: int = 3, shard: int = SHARD, block:
     spark, reach = distinct.sparkSession, max_distance // 2
     n = distinct.count()
     levels = min(MAX_LEVELS, max(0, math.ceil(math.log2(max(n, 1) / shard))))
-    every = max(1, n // SAMPLE)
+    every = max(1, n // max(SAMPLE, SAMPLE_PER_SHARD * 2**levels))
     rows = distinct.where(F.pmod(F.xxhash64("fp"), F.lit(every)) == 0).toPandas() if levels else pd.DataFrame({"fp": []})
     sample = np.sort(rows["fp"].to_numpy(np.int64)).view(np.uint64)
     sample = np.random.default_rng(0).permutation(sample)
