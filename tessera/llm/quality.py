@@ -22,10 +22,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from tessera.llm.shared import map_slices, texts_of
+from tessera.llm.shared import map_slices, saved, texts_of
 
 TAPS, FILTERS, CHUNK = 4, 8, 256
-TRAIN_ROWS, TRAIN_CHARS = 4_000, 20_000
+BLOCK = 2_048
+TRAIN_ROWS, TRAIN_BYTES = 4_000, 16_000_000
 
 
 def chunks_of(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -59,7 +60,17 @@ class Network:
         """Responses to every pair of neighbouring bytes, for taps 0 and 1, and 2 and 3."""
         return [(self.taps[k][:, None] + self.taps[k + 1][None]).reshape(65_536, FILTERS) for k in (0, 2)]
 
-    def score(self, texts: list[str], pairs: list[np.ndarray], block: int = 2_048) -> np.ndarray:
+    def strongest(self, chunks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where each filter responds most in each chunk, and that response without the bias."""
+        where = np.empty((len(chunks), FILTERS), np.int64)
+        largest = np.empty((len(chunks), FILTERS), np.float32)
+        for i in range(0, len(chunks), BLOCK):
+            response = sum(self.taps[k].take(chunks[i : i + BLOCK, k : k + CHUNK], axis=0) for k in range(TAPS))
+            where[i : i + BLOCK] = response.argmax(axis=1)
+            largest[i : i + BLOCK] = response.max(axis=1)
+        return where, largest
+
+    def score(self, texts: list[str], pairs: list[np.ndarray], block: int = BLOCK) -> np.ndarray:
         chunks, firsts = chunks_of(texts)
         largest = np.empty((len(chunks), FILTERS), np.float32)
         for i in range(0, len(chunks), block):
@@ -95,9 +106,8 @@ def fit(texts: list[str], labels: np.ndarray, rounds: int = 12, batch: int = 64,
         for start in range(0, len(order), batch):
             own = order[start : start + batch]
             chunks, firsts = chunks_of([texts[i] for i in own])
-            response = sum(net.taps[k].take(chunks[:, k : k + CHUNK], axis=0) for k in range(TAPS))
-            where = response.argmax(axis=1)
-            responses = np.maximum(np.take_along_axis(response, where[:, None], 1)[:, 0] + net.bias, 0)
+            where, largest = net.strongest(chunks)
+            responses = np.maximum(largest + net.bias, 0)
             pooled, p = net.combine(responses, firsts)
             error = (p - labels[own]) * weight[own] / len(own)
             counts = np.diff(np.append(firsts, len(chunks)))
@@ -122,17 +132,23 @@ def held_out(doc_id) -> F.Column:
     return F.pmod(F.crc32(doc_id.cast("string").cast("binary")), F.lit(5)) == 0
 
 
-def train(docs: DataFrame, labels: DataFrame, rows: int = TRAIN_ROWS, chars: int = TRAIN_CHARS) -> Network:
-    """A network fitted to about ``rows`` labelled documents of at most ``chars`` characters, none held out.
+def train(docs: DataFrame, labels: DataFrame, rows: int = TRAIN_ROWS, size: int = TRAIN_BYTES) -> Network:
+    """A network fitted to about ``rows`` labelled documents of together at most ``size`` bytes, none held out.
 
-    ``labels (doc_id, quality)`` may cover a part of the documents; rows with a
-    missing id or label aren't used.
+    A hash picks the documents, so long ones have the same chance as short
+    ones; where they are too large together, fewer are taken.  ``labels (doc_id,
+    quality)`` may cover a part of the documents; rows with a missing id, label
+    or text aren't used.
     """
     usable = labels.where(~held_out(F.col("doc_id")) & F.col("quality").isNotNull()).select("doc_id", "quality")
     every = max(1, usable.count() // rows)
     chosen = usable.where(F.pmod(F.xxhash64("doc_id"), F.lit(every)) == 0)
-    sample = docs.select("doc_id", "text").where(F.length("text") <= chars).join(F.broadcast(chosen), "doc_id")
-    frame: pd.DataFrame = sample.toPandas().sort_values(["doc_id", "quality", "text"])
+    sample = docs.select("doc_id", "text").where(F.octet_length("text") <= size).join(F.broadcast(chosen), "doc_id")
+    sample = saved(sample.withColumn("turn", F.xxhash64("doc_id", "text", F.lit(1))), "training-texts")
+    sizes = sample.select("turn", F.octet_length("text").alias("size")).toPandas().sort_values("turn", ignore_index=True)
+    fits = sizes["turn"][sizes["size"].cumsum() <= size]
+    frame: pd.DataFrame = sample.where(F.col("turn") <= int(fits.max() if len(fits) else -(2**63))).toPandas()
+    frame = frame.sort_values(["doc_id", "quality", "text"])
     return fit(frame["text"].tolist(), frame["quality"].to_numpy())
 
 

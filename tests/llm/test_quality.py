@@ -1,6 +1,7 @@
-import numpy as np
 import zlib
 
+import numpy as np
+
 from llm.conftest import prose, rows_of
 from tessera.llm import quality
 
@@ -45,3 +46,27 @@ def test_every_row_gets_a_score(spark, odd_docs, no_docs):
     assert quality.train(no_docs, marks.limit(0)).score(["x", ""], net.pairs()).tolist() == [0.5, 0.5]
     held = {r["doc_id"]: r["h"] for r in docs.select("doc_id", quality.held_out(docs["doc_id"]).alias("h")).collect()}
     assert held == {i: zlib.crc32(str(i).encode()) % 5 == 0 for i in held}
+
+
+def test_scores_equal_a_plain_convolution():
+    net = quality.fit(*made_up(60), rounds=1)
+    for text in ["", "ab", "é" * 200, prose(200, 3)]:
+        padded = np.frombuffer(text.encode() + bytes(quality.CHUNK + quality.TAPS), np.uint8)
+        chunks = range(0, max(1, len(text.encode())), quality.CHUNK)
+        response = np.array([[sum(net.taps[k, padded[p + k]] for k in range(quality.TAPS)) for p in range(i, i + quality.CHUNK)] for i in chunks])
+        best = np.maximum(response.max(axis=1) + net.bias, 0)
+        score = 1 / (1 + np.exp(-(np.concatenate([best.max(axis=0), best.mean(axis=0)]) @ net.out + net.base[0])))
+        assert abs(net.score([text], net.pairs())[0] - score) < 1e-5
+
+
+def test_long_texts_serve_for_training_within_the_bound(spark, monkeypatch):
+    seen = []
+    monkeypatch.setattr(quality, "fit", lambda texts, labels: seen.append(sorted(map(len, texts))))
+    # made-up lengths; none of these ids is held out
+    ids = [i for i in range(40) if zlib.crc32(str(i).encode()) % 5][:20]
+    docs = spark.createDataFrame([(i, "x" * (50_000 if k % 2 else 100)) for k, i in enumerate(ids)] + [(ids[0], None)], "doc_id bigint, text string")
+    marks = spark.createDataFrame([(i, 1) for i in ids], "doc_id bigint, quality int")
+    quality.train(docs, marks)
+    quality.train(docs, marks, size=220_000)
+    assert seen[0] == [100] * 10 + [50_000] * 10
+    assert 100_000 <= sum(seen[1]) <= 220_000 and max(seen[1]) == 50_000
