@@ -18,14 +18,18 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
+import os
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructType
 
-from tessera.operators.graph import symmetrise, vertices
-from tessera.plans.propagate import HEAVY_FLOOR, MAX_HEAVY, Program, is_unchanged, layout_edges, run_on, run_program, run_rounds, step
+from tessera.operators.graph import vertices
+from tessera.plans.propagate import HEAVY_FLOOR, Program, is_unchanged, layout_edges, run_on, run_program, run_rounds
 from tessera.sources.state import RoundStore
 
+_MERGED = StructType().add("id", LongType()).add("into", LongType())
+
 
 def connected_components(
     edges: DataFrame,
@@ -104,75 +108,63 @@ def link_distance(
     return state.where("value IS NOT NULL").select("id", F.col("value").alias("distance"))
 
 
-def _parent_labels(labels: DataFrame, crowd: int) -> DataFrame:
-    """``labels (id, value, ...)`` with ``pv``, the label of each row's own label.
-
-    One component may hold most vertices, which then share a label.  Labels of
-    more than ``crowd`` vertices are few, so theirs are broadcast, and only the
-    other rows are shuffled to meet their label's row.
-    """
-    parents = labels.select(F.col("id").alias("p"), F.col("value").alias("pv"))
-    crowded = labels.groupBy(F.col("value").alias("p")).count().where(F.col("count") > crowd).select("p")
-    few = parents.join(F.broadcast(crowded), "p", "left_semi")
-    met = labels.join(F.broadcast(few), labels["value"] == few["p"], "left").drop("p")
-    rest = met.where("pv IS NULL").drop("pv")
-    return met.where("pv IS NOT NULL").unionByName(rest.join(parents, rest["value"] == parents["p"]).drop("p"))
-
-
 def components_until_stable(
-    edges: DataFrame,
-    max_rounds: int = 10_000,
-    state_dir: str | None = None,
-    num_partitions: int | None = None,
-    heavy_threshold: int | None = None,
+    edges: DataFrame, max_rounds: int = 10_000, state_dir: str | None = None, heavy_threshold: int | None = None
 ) -> DataFrame:
     """``(id, label)``: every vertex of the undirected graph labelled by its component's smallest id.
 
-    Each round first takes the smallest label among a vertex and its
-    neighbours, then jumps every label to its own label's label
-    (``L(v) := L(L(v))``).  Labels only fall and always name a vertex of the
-    same component; the jumps shorten label chains, so far fewer rounds are
-    needed than the graph's diameter.  The run stops after the first round in
-    which no label changed; reaching ``max_rounds`` before that is an error.
+    Each round ranks the vertices in a new random order and merges every vertex
+    into the lowest one among itself and its neighbours.  The merged vertices,
+    named by that rank, and the edges left between them are the next round's graph.
+    On average more than half of the vertices go in a round, whatever the graph's
+    diameter, so all rounds together cost little more than the first.  The run
+    stops when no edge is left; reaching ``max_rounds`` before that is an error.
     """
-    spark = edges.sparkSession
-    sym = symmetrise(edges.select("src", "dst"))
-    layout = layout_edges(sym, num_partitions, heavy_threshold)
-    program = Program(
-        send=lambda value, e: value,
-        combine=F.min,
-        update=lambda old, m: F.least(old, m),
-        keep_unreached=True,
-        only_changed=True,
-    )
-    store = RoundStore(spark, state_dir, "components", layout.digest() if state_dir else None)
-    crowd = heavy_threshold or max(HEAVY_FLOOR, layout.n_edges // MAX_HEAVY)
-
-    def initial() -> DataFrame:
-        sources = layout.light.select("src").unionByName(layout.heavy.select("src")).distinct()
-        return sources.select(F.col("src").alias("id"), F.col("src").alias("value"), F.lit(None).cast("bigint").alias("old"))
-
-    # The spread labels feed both sides of the jump join.  Cached, a round's
-    # messages are computed once; each cache is released once the round that
-    # used it is written.
-    cached: list[DataFrame] = []
-
-    def advance(state: DataFrame, r: int) -> DataFrame:
-        while cached:
-            cached.pop().unpersist()
-        spread = step(layout, state, program, keep_old=True).persist(StorageLevel.MEMORY_AND_DISK)
-        cached.append(spread)
-        return _parent_labels(spread, crowd).select("id", F.least("pv", "value").alias("value"), "old")
-
-    try:
-        state, _ = run_rounds(store, initial, advance, max_rounds, is_unchanged, layout.num_partitions)
-        if not is_unchanged(state):
-            raise RuntimeError(f"labels still changed in round {max_rounds}")
-    finally:
-        while cached:
-            cached.pop().unpersist()
-        layout.release()
-    return state.select("id", F.col("value").alias("label"))
+    spark, edges = edges.sparkSession, edges.select("src", "dst")
+    store = RoundStore(spark, state_dir, "components", _digest(edges) if state_dir else None)
+    merges = RoundStore(spark, os.path.join(store.folder, "merges"))
+    last = store.last(max_rounds)
+    if last is None:
+        r, done, steps, left = 0, False, [], store.read_frame(store.write_frame(0, edges), edges.schema)
+    else:
+        r, done, steps, left = last.round, last.info["done"], last.info["merges"], store.read_frame(last.path, edges.schema)
+    while not done:
+        if r == max_rounds:
+            raise RuntimeError(f"edges were still left after round {max_rounds}")
+        r += 1
+        merged = _merged_into(left, r)
+        steps = [*steps, merges.write_frame(r, merged)]
+        start, end = (merges.read_frame(steps[-1], _MERGED).toDF(c, f"{c}_into") for c in ("src", "dst"))
+        ends = left.join(start, "src").join(end, "dst").where("src_into != dst_into")
+        path = store.write_frame(r, ends.select(F.least("src_into", "dst_into").alias("src"), F.greatest("src_into", "dst_into").alias("dst")).distinct())
+        left = store.read_frame(path, edges.schema)
+        done = not left.limit(1).collect()
+        store.commit(r, path, done=done, merges=steps)
+
+    # From the last round back to the first: where each vertex ended, and in which round.
+    found = None
+    for turn in range(r, 0, -1):
+        own = merges.read_frame(steps[turn - 1], _MERGED).withColumn("turn", F.lit(turn))
+        if found is not None:
+            later = found.select(F.col("id").alias("into"), F.col("into").alias("end"), F.col("turn").alias("end_turn"))
+            own = own.join(later, "into", "left").select("id", F.coalesce("end", "into").alias("into"), F.coalesce("end_turn", "turn").alias("turn"))
+        found = own
+    found = merges.read_frame(merges.write_frame(r + 1, found), found.schema)
+    return _smallest_ids(found, ["turn", "into"], heavy_threshold or HEAVY_FLOOR).select("id", "label")
+
+
+def _digest(edges: DataFrame) -> list[int]:
+    """Two numbers that tell these edges from others: their count and the sum of their hashes."""
+    n, total = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("src", "dst").cast("decimal(38, 0)"))).first()
+    return [n, int(total or 0)]
+
+
+def _merged_into(edges: DataFrame, seed: int) -> DataFrame:
+    """``(id, into)``: the lowest rank among each vertex and its neighbours, or the one that this vertex found itself."""
+    rank = lambda c: _shuffled_rank(F.col(c), seed)
+    ends = F.array(F.struct(F.col("src").alias("id"), rank("dst").alias("near")), F.struct(F.col("dst").alias("id"), rank("src").alias("near")))
+    lowest = edges.select(F.inline(ends)).groupBy("id").agg(F.min("near").alias("near")).select("id", F.least("near", rank("id")).alias("into"))
+    return lowest.join(lowest.select(rank("id").alias("into"), F.col("into").alias("further")), "into").select("id", F.col("further").alias("into"))
 
 
 def _shuffled_rank(vertex: Column, seed: int) -> Column:
@@ -187,17 +179,17 @@ def _shuffled_rank(vertex: Column, seed: int) -> Column:
     return F.shiftleft(high, 32).bitwiseOR(low)
 
 
-def _smallest_ids(found: DataFrame, crowd: int) -> DataFrame:
-    """``found (id, above, below)`` with ``label``, the smallest id of equal ``above``.
+def _smallest_ids(found: DataFrame, group: list[str], crowd: int) -> DataFrame:
+    """``found (id, ...)`` with ``label``, the smallest id of its ``group``.
 
     Groups of more than ``crowd`` vertices are few, so their labels are
     broadcast, and only the other vertices are shuffled to meet theirs.
     """
-    least = found.groupBy("above").agg(F.min("id").alias("label"), F.count(F.lit(1)).alias("size"))
-    few, many = (least.where(c).select("above", "label") for c in (F.col("size") > crowd, F.col("size") <= crowd))
-    met = found.join(F.broadcast(few), "above", "left")
-    rest = met.where("label IS NULL").drop("label").join(many, "above")
-    return met.where("label IS NOT NULL").unionByName(rest).select("id", "above", "below", "label")
+    least = found.groupBy(*group).agg(F.min("id").alias("label"), F.count(F.lit(1)).alias("size"))
+    few, many = (least.where(c).select(*group, "label") for c in (F.col("size") > crowd, F.col("size") <= crowd))
+    met = found.join(F.broadcast(few), group, "left")
+    rest = met.where("label IS NULL").drop("label").join(many, group)
+    return met.where("label IS NOT NULL").unionByName(rest)
 
 
 def strong_components(
@@ -247,7 +239,7 @@ def strong_components(
         spread, _ = run_on(layout, spreading[0], program, lambda: left.select("id", both(lambda _: rank).alias("value")), settled=is_unchanged)
         layout.release()
         ranks = spread.select("id", "value.above", "value.below")
-        found = _smallest_ids(ranks.where("above = below"), heavy_threshold or HEAVY_FLOOR)
+        found = _smallest_ids(ranks.where("above = below"), ["above"], heavy_threshold or HEAVY_FLOOR)
         still = ranks.where("above != below").withColumn("label", F.lit(None).cast("bigint"))
         return state.where("label IS NOT NULL").unionByName(found).unionByName(still)
 

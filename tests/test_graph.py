@@ -1,4 +1,5 @@
 import random
+from pathlib import Path
 
 import pytest
 from conftest import edge_frame
@@ -66,6 +67,13 @@ def union_find(pairs):
     return {v: find(v) for v in list(parent)}
 
 
+def test_merged_vertices_leave_the_graph(spark, scratch):
+    edges = edge_frame(spark, [(i * 7919 % 5003, (i + 1) * 7919 % 5003) for i in range(5000)])
+    components_until_stable(edges, state_dir=scratch)
+    sizes = [spark.read.parquet(str(path)).count() for path in sorted(Path(scratch, "merges").glob("round-*"))[:-1]]
+    assert sizes[0] == 5001 and sum(sizes) < 2 * sizes[0] and len(sizes) < 15
+
+
 def test_components_until_stable_matches_union_find(spark):
     rnd = random.Random(7)
     # A long chain (many label-propagation rounds), a star, self-links and random edges.
