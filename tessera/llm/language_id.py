@@ -7,13 +7,14 @@ array of their hashes, 6 bits a symbol, with their probabilities beside them, so
 a language has 2**24 sequences at most, however much text it is learnt from.  The
 language whose model needs the fewest bits a symbol is the text's.
 
-All learning texts are counted, but for one in ``ASIDE``.  A sample of those put
-aside shows how confident an answer may be, and how many bits a symbol are too
-many for any text of the language.
+One learning text in ``ASIDE`` is put aside at first.  Models of the others show, over
+all those put aside, how confident an answer may be, and how many bits a symbol
+are too many for any text of the language.  The final models count every learning text.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cache
@@ -28,7 +29,7 @@ from tessera.llm.shared import saved, slices, texts_of
 ORDER, BITS = 4, 6
 CLASSES = 37
 PIECE = 4_000_000
-ASIDE, SAMPLE = 16, 20_000
+ASIDE = 16
 MODEL_BYTES = 300_000_000
 UNKNOWN = "und"
 
@@ -204,12 +205,8 @@ def _scored(identifier: Identifier, docs: DataFrame) -> DataFrame:
     return found
 
 
-def learn(texts: DataFrame) -> Identifier:
-    """The languages of ``texts (lang, text)``; rows without a language or a text are left out."""
-    texts = texts.select("lang", "text").where("lang IS NOT NULL AND text IS NOT NULL")
-    aside = F.pmod(F.xxhash64("text"), F.lit(ASIDE)) == 0
-    counts = saved(counted(texts.where(~aside)), "letter-sequences")
-    languages = sorted(r["lang"] for r in counts.select("lang").distinct().collect())
+def _models(counts: DataFrame) -> dict[str, list[Level]]:
+    """The model of every language in ``counts (lang, sequence, n)``."""
 
     def build(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("sequence")
@@ -220,31 +217,53 @@ def learn(texts: DataFrame) -> Identifier:
     models = {}
     for r in counts.groupBy("lang").applyInArrow(build, "lang string, parts array<array<binary>>").collect():
         models[r["lang"]] = [Level(*(np.frombuffer(part, t) for part, t in zip(parts, (np.uint32, np.float32) * 2))) for parts in r["parts"]]
-    identifier = Identifier(languages, [models[lang] for lang in languages])
-    return calibrated(identifier, texts.where(aside)) if languages else identifier
+    return models
+
+
+def learn(texts: DataFrame) -> Identifier:
+    """The languages of ``texts (lang, text)``; rows without a language or a text are left out."""
+    texts = texts.select("lang", "text").where("lang IS NOT NULL AND text IS NOT NULL")
+    aside = F.pmod(F.xxhash64("text"), F.lit(ASIDE)) == 0
+    counts, more = (saved(counted(texts.where(some)), "letter-sequences") for some in (~aside, aside))
+    models = _models(counts)
+    known = sorted(models)
+    tested = calibrated(Identifier(known, [models[lang] for lang in known]), texts.where(aside)) if known else Identifier([], [])
+    models = _models(counts.unionByName(more).groupBy("lang", "sequence").agg(F.sum("n").alias("n")))
+    names = sorted(models)
+    if not tested.usual:
+        return Identifier(names, [models[lang] for lang in names])
+    # A language whose texts were all put aside has the figures of the others.
+    figures = {lang: own for lang, *own in zip(known, tested.usual, tested.spread)}
+    others = [float(np.mean(v)) for v in (tested.usual, tested.spread)]
+    usual, spread = zip(*(figures.get(lang, others) for lang in names))
+    return Identifier(names, [models[lang] for lang in names], tested.sharpness, usual, spread, tested.limit)
 
 
 def calibrated(identifier: Identifier, texts: DataFrame) -> Identifier:
-    """``identifier`` with its confidence and limits taken from up to about ``SAMPLE`` of the ``texts``."""
+    """``identifier`` with its confidence and limits taken from all ``texts (lang, text)`` of its languages."""
     names = identifier.languages
-    texts = texts.where(F.col("lang").isin(names))
-    every = max(1, texts.count() // SAMPLE)
-    rows = _scored(identifier, texts.where(F.pmod(F.xxhash64("text", F.lit(1)), F.lit(every)) == 0)).where("letters > 0")
-    rows = rows.select("row.lang", "letters", "bits").toPandas()
-    if rows.empty:
+    rows = _scored(identifier, texts.where(F.col("lang").isin(names))).where("letters > 0")
+    own = F.array_position(F.array(*map(F.lit, names)), F.col("row.lang")).cast("int") - 1
+    rows = saved(rows.select(own.alias("own"), "letters", "bits", F.get("bits", own).alias("needed")), "language-figures")
+    # The mean loss of each sharpness; the least bits are taken out first, so that no power overflows.
+    least = F.array_min("bits")
+    loss = lambda a: F.avg(F.log(F.aggregate("bits", F.lit(0.0), lambda n, b: n + F.exp(-a * (b - least)))) + a * (F.col("needed") - least))
+    tried = [0.5 * 1.5**k for k in range(16)]
+    square = lambda mean: F.sum(F.col("letters") * (F.col("needed") - mean) ** 2)
+    n, mean, *losses = rows.agg(F.count("*"), F.avg("needed"), *map(loss, tried)).first()
+    if not n:
         return identifier
-    bits, letters = np.stack(rows["bits"]), rows["letters"].to_numpy(float)
-    own = np.array([names.index(lang) for lang in rows["lang"]])
-    needed = bits[np.arange(len(own)), own]
-    loss = lambda a: np.mean(np.logaddexp.reduce(-a * (bits - needed[:, None]), axis=1))
-    sharpness = min((0.5 * 1.5**k for k in range(16)), key=loss)
-    usual, spread = np.full(len(names), needed.mean()), np.full(len(names), np.sqrt(np.mean(letters * (needed - needed.mean()) ** 2)) + 1e-9)
-    for i in np.unique(own):
-        some, weight = needed[own == i], letters[own == i]
-        usual[i] = np.average(some, weights=weight)
-        spread[i] = np.sqrt(np.mean(weight * (some - usual[i]) ** 2)) + 1e-9
-    excess = (needed - usual[own]) * np.sqrt(letters) / spread[own]
-    return Identifier(names, identifier.models, float(sharpness), tuple(usual.tolist()), tuple(spread.tolist()), 2 * float(np.quantile(excess, 0.999)))
+    sharpness = tried[int(np.argmin(losses))]
+    usual = [mean] * len(names)
+    for r in rows.groupBy("own").agg((F.sum(F.col("letters") * F.col("needed")) / F.sum("letters")).alias("usual")).collect():
+        usual[r["own"]] = r["usual"]
+    values = lambda v: F.get(F.array(*map(F.lit, v)), F.col("own"))
+    spread = [math.sqrt(rows.agg(square(F.lit(mean))).first()[0] / n) + 1e-9] * len(names)
+    for r in rows.groupBy("own").agg((square(values(usual)) / F.count("*")).alias("square")).collect():
+        spread[r["own"]] = math.sqrt(r["square"]) + 1e-9
+    excess = (F.col("needed") - values(usual)) * F.sqrt("letters") / values(spread)
+    limit = rows.agg(F.percentile_approx(excess, 0.999, 1_000_000)).first()[0]
+    return Identifier(names, identifier.models, sharpness, tuple(usual), tuple(spread), 2 * limit)
 
 
 def identified(docs: DataFrame, identifier: Identifier) -> DataFrame:

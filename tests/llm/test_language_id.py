@@ -82,6 +82,15 @@ def test_odd_documents(spark, odd_docs, no_docs, monkeypatch, model_bytes):
     assert {r["lang_pred"] for r in identified(odd_docs, learn(no_docs.withColumn("lang", F.lit("en")))).collect()} == {"und"}
 
 
+def test_every_learning_text_counts(spark):
+    texts = [("en", t) for t in made_up(ENGLISH, 60, 2)] + [("de", t) for t in made_up(GERMAN, 60, 3)]
+    identifier = learn(spark.createDataFrame(texts, "lang string, text string"))
+    for lang, levels in zip(identifier.languages, identifier.models):
+        want = np.unique(np.concatenate([sequences(t) for own, t in texts if own == lang]), return_counts=True)
+        for got, expected in zip(levels, smoothed(*want)):
+            assert np.array_equal(got.keys, expected.keys) and np.allclose(got.chance, expected.chance, atol=1e-5)
+
+
 def test_held_out_accuracy(spark, data_root):
     docs = spark.read.parquet(os.path.join(data_root, "sf0.01", "documents.parquet")).where("lang IS NOT NULL AND text IS NOT NULL")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
