@@ -7,6 +7,8 @@ first and return the final saved state).
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,6 +27,7 @@ from tessera.plans.pagerank import pagerank, pagerank_until_stable as until_stab
 from tessera.sources.lines import read_lines, table_path
 
 TABLE = "link_lines"
+LINES_A_TASK = 500_000
 
 
 def link_lines(spark: SparkSession, root: str) -> DataFrame:
@@ -133,9 +136,18 @@ def source_only_vertices(spark: SparkSession, root: str) -> DataFrame:
 
 
 def graph_summary(spark: SparkSession, root: str) -> DataFrame:
-    tagged = parsed_links(spark, root).tagged
+    """One row of counts over all link lines.
+
+    A task keeps a counter for every link that it gets.  So the links of a large
+    table are dealt out to as many tasks as give each about ``LINES_A_TASK``
+    lines.  Invalid lines meet in one task, which keeps a single counter for them.
+    """
     valid = F.col("reason").isNull()
-    return graph.graph_summary(tagged.select(F.when(valid, F.col("src")).alias("src"), F.when(valid, F.col("dst")).alias("dst")))
+    ends = parsed_links(spark, root).tagged.select(*(F.when(valid, F.col(c)).alias(c) for c in ("src", "dst")))
+    tasks = math.ceil(link_lines(spark, root).count() / LINES_A_TASK)
+    if tasks > spark.sparkContext.defaultParallelism:
+        ends = ends.repartition(tasks, "src", "dst")
+    return graph.graph_summary(ends)
 
 
 def dedupe_edges(spark: SparkSession, root: str) -> DataFrame:

@@ -6,8 +6,9 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import edge_frame
+from conftest import edge_frame, lines_frame
 
+from tessera.jobs import links
 from tessera.operators.graph import graph_summary, triangle_counts
 from tessera.plans.components import components_until_stable, link_distance, strong_components
 from tessera.plans.pagerank import pagerank, pagerank_until_stable
@@ -166,3 +167,13 @@ def test_old_rounds_are_removed_and_the_rest_resumes(spark, scratch):
     assert rows(run(edges, 2)[0]) == {(i, max(0, i - 2)) for i in range(12)}
     with pytest.raises(ValueError, match="another run"):
         run(edges.where("src > 0"), 9)
+
+
+def test_links_of_a_large_table_are_dealt_out(spark, scratch, monkeypatch, capsys):
+    lines_frame(spark, [f"{i % 7} {i % 5}" for i in range(60)] + ["no link"] * 3).write.parquet(scratch + "/link_lines.parquet")
+    want = links.graph_summary(spark, scratch).first()
+    monkeypatch.setattr(links, "LINES_A_TASK", 2)
+    found = links.graph_summary(spark, scratch)
+    assert found.first() == want and want["lines"] == 63 and want["distinct_edges"] == 35
+    found.explain()
+    assert "32), REPARTITION_BY_NUM" in capsys.readouterr().out
