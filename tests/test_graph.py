@@ -74,6 +74,15 @@ def test_merged_vertices_leave_the_graph(spark, scratch):
     assert sizes[0] == 5001 and sum(sizes) < 2 * sizes[0] and len(sizes) < 15
 
 
+def test_stopped_components_resume(spark, scratch):
+    edges = edge_frame(spark, [(i, i + 1) for i in range(60)] + [(100, 101)])
+    with pytest.raises(RuntimeError, match="round 1"):
+        components_until_stable(edges, max_rounds=1, state_dir=scratch)
+    for _ in range(2):
+        assert labels(components_until_stable(edges, state_dir=scratch)) == {i: 0 for i in range(61)} | {100: 100, 101: 100}
+    assert len(list(Path(scratch, "merges").glob("round-00001-*"))) == 1
+
+
 def test_components_until_stable_matches_union_find(spark):
     rnd = random.Random(7)
     # A long chain (many label-propagation rounds), a star, self-links and random edges.
