@@ -38,3 +38,24 @@ def test_odd_texts(odd_docs, no_docs):
     assert found[0]["copies"] == 2 and found[9]["copies"] == 3
     assert found[12]["passages"] and found[14]["passages"] and found[15]["passages"] and not found[13]["passages"]
     assert passages.repeated_passages(no_docs).count() == 0
+
+
+def test_every_version_of_an_edited_passage_is_found(spark, monkeypatch):
+    """Made-up chains of versions, each with one more word changed, so that only neighbours in a chain are alike."""
+    monkeypatch.setattr(passages, "BLOCK", 7)
+    texts = []
+    for chain in range(6):
+        words = prose(70, 300 + chain).split()
+        for k in range(25):
+            words[(k * 29) % 70] = f"new{chain}x{k}"
+            texts.append(f"{prose(30, 1000 + 50 * chain + k)} {' '.join(words)} {prose(20, 2000 + 50 * chain + k)}")
+    shingles = [passages.shingles_of(t) for t in texts]
+    expected = {}
+    for i, own in enumerate(shingles):
+        hit = set()
+        for j, other in enumerate(shingles):
+            hit.update(w for a, b in (passages.repeated_words(own, other, 46) if i != j else []) for w in range(a, b + 4))
+        expected[i] = hit
+    found = rows_of(passages.repeated_passages(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")), "passages")
+    assert sum(map(bool, expected.values())) > 100
+    assert {i: {w for p in r["passages"] for w in range(p["start"], p["end"])} for i, r in found.items()} == expected
