@@ -5,12 +5,12 @@ Built on the vertex programs of :mod:`tessera.plans.propagate`.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.operators.graph import symmetrise, vertices
 from tessera.plans.components import strong_components
-from tessera.plans.propagate import Program, changed, is_unchanged, layout_edges, run_program, run_rounds
+from tessera.plans.propagate import Program, is_unchanged, layout_edges, messages, run_program, run_rounds, shuffle_partitions
 from tessera.sources.state import RoundStore
 
 
@@ -100,34 +100,43 @@ def bow_tie(edges: DataFrame) -> DataFrame:
     return joined.select("id", place.alias("place"))
 
 
-def _shared_depth(counts: DataFrame) -> DataFrame:
-    """``(id, m)``: the largest k so that k neighbours have k or more, from ``counts (id, value, n)``."""
-    above = F.sum("n").over(Window.partitionBy("id").orderBy(F.desc("value")))
-    return counts.select("id", F.least(F.col("value"), above).alias("k")).groupBy("id").agg(F.max("k").alias("m"))
-
-
 def core_numbers(edges: DataFrame, num_partitions: int | None = None, heavy_threshold: int | None = None) -> DataFrame:
     """``(id, core)``: the largest k for which the vertex is in a set whose members each have k neighbours in it.
 
-    A vertex starts at its number of neighbours and falls to the largest k that k
-    of them still have.  It rests until a neighbour has fallen.  Neighbours are
-    counted by value before they are compared, so a hub's are never gathered.
+    Vertices with no more than ``level`` neighbours left fall out, and that level is
+    their number.  Each tells its neighbours once, when it falls; all others rest.
+    When no vertex falls any more, the level rises to the fewest neighbours that one
+    has left.  So all rounds together send one message for each end of an edge.
     """
     spark, every = edges.sparkSession, vertices(edges.select("src", "dst"))
     layout = layout_edges(symmetrise(edges.where("src != dst").select("src", "dst")), num_partitions, heavy_threshold)
-    links = layout.light.unionByName(layout.heavy) if layout.n_heavy else layout.light
+    farewell = Program(send=lambda value, e: F.lit(1), combine=F.sum, update=lambda old, m: old - m, keep_unreached=True)
+    level, rising = 1, True
 
     def initial() -> DataFrame:
-        return links.select(F.col("src").alias("id"), F.col("outdeg").alias("value"), F.lit(None).cast("bigint").alias("old")).distinct()
+        links = layout.light.unionByName(layout.heavy) if layout.n_heavy else layout.light
+        return links.select(F.col("src").alias("id"), F.col("outdeg").alias("value"), F.lit(False).alias("falls")).distinct()
 
     def advance(state: DataFrame, r: int) -> DataFrame:
-        woken = changed(state).select(F.col("id").alias("src")).join(links, "src").select("dst").distinct()
-        values = state.select(F.col("id").alias("src"), "value")
-        counts = links.join(woken, "dst", "left_semi").join(values, "src").groupBy(F.col("dst").alias("id"), "value").agg(F.count(F.lit(1)).alias("n"))
-        return state.select("id", "value").join(_shared_depth(counts), "id", "left").select("id", F.least("value", "m").alias("value"), F.col("value").alias("old"))
+        # ``value`` is the number of neighbours left, or the core number of a vertex that has fallen.
+        falling = state.where(F.col("value") == level if rising else F.col("falls"))
+        lost = messages(layout, falling, farewell).groupBy("id").agg(F.sum("m").alias("m"))
+        if layout.num_partitions != shuffle_partitions(spark):
+            lost = lost.repartition(layout.num_partitions, "id")
+        stands = (F.col("value") > level) & F.col("m").isNotNull()
+        left = F.when(stands, F.greatest(F.col("value") - F.col("m"), F.lit(level))).otherwise(F.col("value"))
+        return state.select("id", "value").join(lost, "id", "left").select("id", left.cast("bigint").alias("value"), (stands & (left == level)).alias("falls"))
+
+    def settled(state: DataFrame) -> bool:
+        nonlocal level, rising
+        falls, fewest = state.agg(F.bool_or("falls"), F.min(F.when(F.col("value") > level, F.col("value")))).first()
+        rising = not falls
+        if rising and fewest is not None:
+            level = fewest
+        return fewest is None
 
     try:
-        state, _ = run_rounds(RoundStore(spark, name="core-numbers"), initial, advance, None, is_unchanged, layout.num_partitions)
+        state, _ = run_rounds(RoundStore(spark, name="core-numbers"), initial, advance, None, settled, layout.num_partitions)
     finally:
         layout.release()
     core: Column = F.coalesce("value", F.lit(0)).cast("bigint")

@@ -7,6 +7,8 @@ import pytest
 
 from conftest import edge_frame
 
+from tessera.plans import structure
+from tessera.plans.propagate import messages
 from tessera.plans.structure import bow_tie, core_numbers, gateways
 
 
@@ -70,3 +72,19 @@ def test_core_numbers(spark, heavy):
         else:
             k += 1
     assert {r.id: r.core for r in core_numbers(edge_frame(spark, edges), heavy_threshold=heavy).collect()} == want
+
+
+def test_core_numbers_send_each_edge_once(spark, monkeypatch):
+    """However many rounds it takes: a path's ends fall one by one, then the clique beside it."""
+    sent = []
+
+    def counted(*args):
+        found = messages(*args)
+        sent.append(found.count())
+        return found
+
+    monkeypatch.setattr(structure, "messages", counted)
+    edges = [(i, i + 1) for i in range(9)] + [(a, b) for a in range(20, 25) for b in range(20, a)]
+    got = {r.id: r.core for r in core_numbers(edge_frame(spark, edges)).collect()}
+    assert got == {i: 1 for i in range(10)} | {i: 4 for i in range(20, 25)}
+    assert len(sent) > 4 and sum(sent) == 2 * len(edges)
