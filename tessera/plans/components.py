@@ -28,6 +28,8 @@ from tessera.operators.graph import vertices
 from tessera.plans.propagate import HEAVY_FLOOR, Program, is_unchanged, layout_edges, run_on, run_program, run_rounds
 from tessera.sources.state import RoundStore
 
+# Vertices are counted in so many bins first, to find a hub.
+BINS = 65_536
 _MERGED = StructType().add("id", LongType()).add("into", LongType())
 
 
@@ -113,8 +115,8 @@ def components_until_stable(
 ) -> DataFrame:
     """``(id, label)``: every vertex of the undirected graph labelled by its component's smallest id.
 
-    Each round ranks the vertices in a new random order and merges every vertex
-    into the lowest one among itself and its neighbours.  The merged vertices,
+    Each round ranks the vertices in a new random order, a hub first, and merges every
+    vertex into the lowest one among itself and its neighbours.  The merged vertices,
     named by that rank, and the edges left between them are the next round's graph.
     On average more than half of the vertices go in a round, whatever the graph's
     diameter, so all rounds together cost little more than the first.  The run
@@ -161,14 +163,27 @@ def _digest(edges: DataFrame) -> list[int]:
 
 def _merged_into(edges: DataFrame, seed: int) -> DataFrame:
     """``(id, into)``: the lowest rank among each vertex and its neighbours, or the one that this vertex found itself."""
-    rank = lambda c: _shuffled_rank(F.col(c), seed)
+    hub = _hub(edges)
+    rank = lambda c: _shuffled_rank(F.col(c), seed, hub)
     ends = F.array(F.struct(F.col("src").alias("id"), rank("dst").alias("near")), F.struct(F.col("dst").alias("id"), rank("src").alias("near")))
     lowest = edges.select(F.inline(ends)).groupBy("id").agg(F.min("near").alias("near")).select("id", F.least("near", rank("id")).alias("into"))
     return lowest.join(lowest.select(rank("id").alias("into"), F.col("into").alias("further")), "into").select("id", F.col("further").alias("into"))
 
 
-def _shuffled_rank(vertex: Column, seed: int) -> Column:
-    """A number for each vertex id, never the same for two, in an order that ``seed`` shuffles.
+def _hub(edges: DataFrame) -> int | None:
+    """A vertex with very many edges, or None without edges.
+
+    Only ids of the fullest bin are counted one by one, so no table of all ids is shuffled.
+    """
+    ends = edges.select(F.explode(F.array("src", "dst")).alias("id"))
+    own_bin = F.pmod(F.xxhash64("id"), F.lit(BINS))
+    most = lambda rows, c: rows.groupBy(c).count().orderBy(F.desc("count"), c).first()
+    fullest = most(ends.select(own_bin.alias("bin")), "bin")
+    return most(ends.where(own_bin == fullest["bin"]), "id")["id"] if fullest else None
+
+
+def _shuffled_rank(vertex: Column, seed: int, first: int | None = None) -> Column:
+    """A number for each vertex id, never the same for two, in an order that ``seed`` shuffles and that begins with vertex ``first``, if given.
 
     Each pass swaps the id's two halves and mixes one into the other, which can be undone.
     """
@@ -176,7 +191,10 @@ def _shuffled_rank(vertex: Column, seed: int) -> Column:
     for turn in range(3):
         mixed = F.hash(low, F.lit(seed), F.lit(turn)).cast("bigint").bitwiseAND(F.lit(2**32 - 1))
         high, low = low, high.bitwiseAND(F.lit(2**32 - 1)).bitwiseXOR(mixed)
-    return F.shiftleft(high, 32).bitwiseOR(low)
+    rank = F.shiftleft(high, 32).bitwiseOR(low)
+    if first is None:
+        return rank
+    return rank.bitwiseXOR(_shuffled_rank(F.lit(first).cast("bigint"), seed)).bitwiseXOR(F.lit(-(2**63)))
 
 
 def _smallest_ids(found: DataFrame, group: list[str], crowd: int) -> DataFrame:

@@ -90,6 +90,13 @@ def test_user_program_counts_incoming_walks(spark):
         run_program(edges, program, lambda ids: ids, "walks")
 
 
+def test_a_hub_takes_its_neighbours_in_the_first_round(spark, scratch):
+    """A ring whose vertices all have an edge to vertex 500."""
+    ring = edge_frame(spark, [(500, i) for i in range(60)] + [(i, (i + 1) % 60) for i in range(60)])
+    assert rows(components_until_stable(ring, state_dir=scratch)) == {(i, 0) for i in [*range(60), 500]}
+    assert len([f for f in os.listdir(scratch + "/progress") if f.endswith(".json") and f[0] != "."]) == 1
+
+
 SMALLEST = Program(lambda value, e: value, F.min, lambda old, m: F.least(old, m), keep_unreached=True, only_changed=True)
 
 
