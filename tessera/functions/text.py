@@ -29,8 +29,8 @@ NUMBER = rf"\A{PAD}*{NUMBER_BODY}{PAD}*\z"
 INTEGER = r"\A[+-]?[0-9]+\z"
 
 
-def ws_tokens(line: Column) -> Column:
-    """Split a line at runs of white space.
+def ws_tokens(line: Column, most: int = -1) -> Column:
+    """Split a line at runs of white space, if wanted only its first ``most`` tokens; what follows them is one more.
 
     Leading white space gives an empty first token, trailing white space
     gives nothing, an empty line is one empty token and an all-white line
@@ -38,7 +38,7 @@ def ws_tokens(line: Column) -> Column:
     """
     stripped = F.rtrim(line, F.lit(WHITE_CHARS))
     return F.when((stripped == "") & (line != ""), F.array().cast("array<string>")).otherwise(
-        F.split(stripped, rf"{WHITE}+")
+        F.split(stripped, rf"{WHITE}+", most + 1 if most > 0 else -1)
     )
 
 

@@ -105,9 +105,9 @@ def _all_numbers(fields: Column, count: int) -> Column:
     return all_numbers(fields)
 
 
-def tokenize(lines: DataFrame) -> DataFrame:
-    """``(line_no, line, tokens)`` by the white-space rule."""
-    return lines.select("line_no", "line", once(ws_tokens(F.col("line")), "tokens"))
+def tokenize(lines: DataFrame, most: int = -1) -> DataFrame:
+    """``(line_no, line, tokens)`` by the white-space rule; with ``most``, the rest of the line after so many tokens stays whole."""
+    return lines.select("line_no", "line", once(ws_tokens(F.col("line"), most), "tokens"))
 
 
 def parse_edges(lines: DataFrame, src_field: int = 1, dst_field: int = 2) -> Parsed:
@@ -118,17 +118,10 @@ def parse_edges(lines: DataFrame, src_field: int = 1, dst_field: int = 2) -> Par
     Every valid line is one edge, so parallel edges and self-links stay.
     """
     need = max(src_field, dst_field)
-    t = tokenize(lines)
+    t = tokenize(lines, need)
     a, b = _token(F.col("tokens"), src_field), _token(F.col("tokens"), dst_field)
-    tagged = t.select(
-        "line_no",
-        "line",
-        F.size("tokens").alias("_n"),
-        a.alias("_a"),
-        b.alias("_b"),
-        to_long(a).alias("src"),
-        to_long(b).alias("dst"),
-    )
+    ids = once(F.struct(to_long(a).alias("src"), to_long(b).alias("dst")), "_ids")
+    tagged = t.select("line_no", "line", F.size("tokens").alias("_n"), a.alias("_a"), b.alias("_b"), ids).select("*", "_ids.*")
     reason = _arity_reason(F.col("line"), F.col("_n"), need).when(
         F.col("src").isNull() | F.col("dst").isNull(),
         F.when(_is_comment(F.col("line")), F.lit("comment"))

@@ -11,9 +11,9 @@ Physical layout, chosen for large skewed graphs:
 * Parallel edges are collapsed once to ``(src, dst, mult)`` and every edge
   carries its source's ``outdeg`` (sum of multiplicities), so PageRank's
   weight needs no per-round join with a degree table.
-* Sources with more distinct targets than ``threshold`` are *heavy*.  Their
-  number is at most ``distinct edges / threshold``, and the threshold is never
-  below ``distinct edges / max_heavy``, so the heavy ids are a table of proven
+* Sources with more edges than ``threshold`` are *heavy*.  Their
+  number is at most ``edges / threshold``, and the threshold is never
+  below ``edges / max_heavy``, so the heavy ids are a table of proven
   bounded size.  Their edges are spread over all partitions by ``(src, dst)``
   and meet the state through a broadcast of just the heavy vertices' values.
 * All other edges are hash-partitioned by ``src``, sorted, and cached once.
@@ -45,7 +45,7 @@ from pyspark.sql.window import Window
 
 from tessera.sources.state import RoundStore
 
-# Lower bound of the heavy-source threshold: below this many distinct targets
+# Lower bound of the heavy-source threshold: below this many edges
 # a source's edges are never worth splitting off.
 HEAVY_FLOOR = 100_000
 # Upper bound on the number of heavy sources (size of the broadcast id table).
@@ -92,51 +92,33 @@ def layout_edges(
     spark = edges.sparkSession
     n = num_partitions or shuffle_partitions(spark)
     ends = ["src", "dst", *attributes]
-    distinct = edges.groupBy(*ends).agg(F.count(F.lit(1)).alias("mult")).persist(storage)
-    per_src = distinct.groupBy("src").agg(
-        F.count(F.lit(1)).alias("fanout"), F.sum("mult").alias("outdeg")
-    ).persist(storage)
-    stats = per_src.agg(F.coalesce(F.sum("fanout"), F.lit(0)), F.coalesce(F.max("fanout"), F.lit(0))).first()
-    n_edges, max_fanout = stats[0], stats[1]
-    threshold = heavy_threshold if heavy_threshold is not None else max(HEAVY_FLOOR, math.ceil(n_edges / n))
-    threshold = max(threshold, math.ceil(n_edges / MAX_HEAVY), 1)
-
-    def by_source(df: DataFrame) -> DataFrame:
-        return df.repartition(n, "src").sortWithinPartitions("src").select(*ends, "mult", "outdeg")
-
-    if max_fanout <= threshold:
-        # No source is heavy: skip the split and its two extra passes.  Each
-        # source's edges (at most ``threshold``) share a partition after the
-        # repartition, so its out-degree is a window there, not a join.
-        outdeg = F.sum("mult").over(Window.partitionBy("src"))
-        light = by_source(
-            distinct.repartition(n, "src").withColumn("outdeg", outdeg.cast("bigint"))
-        ).persist(storage)
-        light.count()
-        heavy = light.where(F.lit(False))
-        heavy_ids = light.select("src", "outdeg").where(F.lit(False))
-        n_heavy = 0
-    else:
-        heavy_ids = per_src.where(F.col("fanout") > threshold).select("src", "outdeg").persist(storage)
-        n_heavy = heavy_ids.count()
-        tagged = distinct.join(F.broadcast(heavy_ids.select("src", F.lit(True).alias("is_heavy"))), "src", "left")
-        light = by_source(
-            tagged.where(F.col("is_heavy").isNull())
-            .drop("is_heavy")
-            .join(per_src.where(F.col("fanout") <= threshold).select("src", "outdeg"), "src")
-        ).persist(storage)
+    edges = edges.select(*ends).persist(storage)
+    per_src = edges.groupBy("src").agg(F.count(F.lit(1)).alias("outdeg")).persist(storage)
+    lines, most = per_src.agg(F.coalesce(F.sum("outdeg"), F.lit(0)), F.coalesce(F.max("outdeg"), F.lit(0))).first()
+    threshold = heavy_threshold if heavy_threshold is not None else max(HEAVY_FLOOR, math.ceil(lines / n))
+    threshold = max(threshold, math.ceil(lines / MAX_HEAVY), 1)
+    heavy_ids = per_src.where(F.col("outdeg") > threshold).select("src", "outdeg").persist(storage)
+    n_heavy = heavy_ids.count() if most > threshold else 0
+
+    # A light source's edges share a partition, so they are collapsed and
+    # counted where they lie: all edges are shuffled only once.
+    light = edges.join(F.broadcast(heavy_ids), "src", "left_anti") if n_heavy else edges
+    outdeg = F.sum("mult").over(Window.partitionBy("src")).cast("bigint").alias("outdeg")
+    light = (
+        light.repartition(n, "src").groupBy(*ends).agg(F.count(F.lit(1)).alias("mult"))
+        .select(*ends, "mult", outdeg).sortWithinPartitions("src").persist(storage)
+    )
+    n_edges = light.count()
+    if n_heavy:
         heavy = (
-            tagged.where(F.col("is_heavy").isNotNull())
-            .drop("is_heavy")
-            .join(F.broadcast(heavy_ids), "src")
-            .repartition(n, "src", "dst")
-            .select(*ends, "mult", "outdeg")
-            .persist(storage)
+            edges.join(F.broadcast(heavy_ids), "src").repartition(n, "src", "dst")
+            .groupBy(*ends, "outdeg").agg(F.count(F.lit(1)).alias("mult")).select(*ends, "mult", "outdeg").persist(storage)
         )
-        light.count()
-        heavy.count()
+        n_edges += heavy.count()
+    else:
+        heavy = light.where(F.lit(False))
     per_src.unpersist()
-    distinct.unpersist()
+    edges.unpersist()
     return EdgeLayout(light, heavy, heavy_ids.select(F.col("src").alias("id")), n_heavy, n_edges, n)
 
 
@@ -152,10 +134,11 @@ class Program:
     vanishing mode.
 
     ``post(id, value)`` may give an array of structs ``(id, m)``: messages to any
-    ids, linked or not.  With ``only_changed`` a vertex sends and posts in the first
+    ids, linked or not.  A message that is null isn't sent.  With ``only_changed`` a vertex sends and posts in the first
     round if it has a value, and later only after a round that changed its value.
     This suits programs in which a repeated message changes nothing, as with
-    minima and maxima; it needs ``keep_unreached``.
+    minima and maxima; it needs ``keep_unreached``.  ``news(value, old)`` may then
+    reduce the value that ``send`` and ``post`` get to what is new in it.
     """
 
     send: Callable[[Column, Column], Column]
@@ -164,6 +147,7 @@ class Program:
     keep_unreached: bool
     only_changed: bool = False
     post: Callable[[Column, Column], Column] | None = None
+    news: Callable[[Column, Column], Column] | None = None
 
 
 def changed(state: DataFrame) -> DataFrame:
@@ -179,7 +163,8 @@ def is_unchanged(state: DataFrame) -> bool:
 def messages(layout: EdgeLayout, state: DataFrame, program: Program) -> DataFrame:
     """Uncombined messages ``(id, m)`` of one round from ``state (id, value)``, with ``old`` if only changed vertices send."""
     senders = changed(state) if program.only_changed else state
-    sources = senders.select(F.col("id").alias("src"), F.col("value").alias("sv"))
+    value = program.news(F.col("value"), F.col("old")) if program.news else F.col("value")
+    sources = senders.select(F.col("id").alias("src"), value.alias("sv"))
     parts = [layout.light.join(sources, "src")]
     if layout.n_heavy:
         hot = sources.join(F.broadcast(layout.heavy_ids.withColumnRenamed("id", "src")), "src", "left_semi")
@@ -189,7 +174,7 @@ def messages(layout: EdgeLayout, state: DataFrame, program: Program) -> DataFram
     if program.post is not None:
         posted = sources.select(F.explode(program.post(F.col("src"), F.col("sv"))).alias("p"))
         sent.append(posted.select(F.col("p")["id"].alias("id"), F.col("p")["m"].alias("m")))
-    return reduce(DataFrame.unionByName, sent)
+    return reduce(DataFrame.unionByName, sent).where("m IS NOT NULL")
 
 
 def step(layout: EdgeLayout, state: DataFrame, program: Program, keep_old: bool = False) -> DataFrame:

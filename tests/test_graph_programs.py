@@ -13,6 +13,7 @@ from tessera.operators.graph import graph_summary, triangle_counts
 from tessera.plans.components import components_until_stable, link_distance, strong_components
 from tessera.plans.pagerank import pagerank, pagerank_until_stable
 from tessera.plans.propagate import Program, is_unchanged, layout_edges, messages, run_on, run_program, step
+from tessera.sources.lines import spread
 from tessera.sources.state import KEPT, RoundStore
 
 
@@ -70,6 +71,13 @@ def test_strong_components(spark, heavy):
     assert rows(strong_components(edge_frame(spark, edges).where("false"))) == set()
 
 
+def test_nearly_full_scan_is_not_shuffled(spark):
+    slots = spark.sparkContext.defaultParallelism
+    assert spread(spark.range(0, 9, 1, slots - 1)).rdd.getNumPartitions() == slots - 1
+    assert spread(spark.range(0, 9, 1, 1)).rdd.getNumPartitions() == slots
+    assert spread(spark.range(0, 9, 1, slots - 1), slots).rdd.getNumPartitions() == slots
+
+
 def test_summary_reads_the_lines_once(spark, scratch):
     lines = spark.createDataFrame([(1, 2), (1, 2), (2, 2), (3, 1), (None, None), (None, None)], "src bigint, dst bigint")
     lines.write.parquet(scratch + "/lines")
