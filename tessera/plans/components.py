@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
-from tessera.operators.graph import vertices
+from tessera.operators.graph import degrees, vertices
 from tessera.plans.propagate import HEAVY_FLOOR, Program, is_unchanged, layout_edges, run_on, run_program, run_rounds
 from tessera.sources.state import RoundStore
 
@@ -215,7 +215,10 @@ def strong_components(
 ) -> DataFrame:
     """``(id, label)``: every vertex labelled by the smallest id that it reaches and that reaches it.
 
-    Each round ranks the open vertices in a new random order and finds, for
+    Vertices without incoming or without outgoing edges are alone.  The first round
+    only finds what one well linked vertex, the pivot, reaches and what reaches it: in most
+    link graphs both hold for most vertices, which then belong together.
+    Each further round ranks the open vertices in a new random order and finds, for
     each vertex, the lowest rank ``above`` it (that reaches it) and ``below`` it
     (that it reaches).  Where both are the same vertex's, the two belong
     together, and so do all others with that rank.  Vertices that differ in
@@ -229,37 +232,55 @@ def strong_components(
     )
     both = lambda of: F.struct(of("above").alias("above"), of("below").alias("below"))
     program = Program(
-        send=lambda value, e: F.struct(F.when(~e["against"], value["above"]).alias("above"), F.when(e["against"], value["below"]).alias("below")),
+        send=lambda value, e: F.when(
+            F.when(e["against"], value["below"]).otherwise(value["above"]).isNotNull(),
+            F.struct(F.when(~e["against"], value["above"]).alias("above"), F.when(e["against"], value["below"]).alias("below")),
+        ),
         combine=lambda m: both(lambda end: F.min(m[end])),
         update=lambda old, m: both(lambda end: F.least(old[end], m[end])),
         keep_unreached=True,
         only_changed=True,
+        news=lambda value, old: both(lambda end: F.when(~value[end].eqNullSafe(old[end]), value[end])),
     )
     store = RoundStore(spark, state_dir, "strong-components")
-    remaining, spreading, open_edges = RoundStore(spark, name="open-edges"), [], [edges]
+    remaining, spreading, unset = RoundStore(spark, name="open-edges"), [], F.lit(None).cast("bigint")
+    # Lines may be dear to parse, so the edges are written once and read from there.
+    open_edges = [remaining.keep(0, edges)]
 
     def initial() -> DataFrame:
-        none = F.lit(None).cast("bigint")
-        return vertices(edges).select("id", F.lit(0).cast("bigint").alias("above"), F.lit(0).cast("bigint").alias("below"), none.alias("label"))
+        spreading.append(RoundStore(spark, name="degrees"))
+        found = spreading[0].keep(0, degrees(open_edges[0]).select("id", F.least("out_degree", "in_degree").alias("ways")))
+        zero = F.lit(0).cast("bigint")
+        return found.select("id", zero.alias("above"), zero.alias("below"), F.when(F.col("ways") == 0, F.col("id")).alias("label"), "ways")
 
     def advance(state: DataFrame, r: int) -> DataFrame:
         left = state.where("label IS NULL")
-        start, end = (left.select(F.col("id").alias(c), F.struct("above", "below").alias(f"{c}_part")) for c in ("src", "dst"))
-        inner = open_edges[0].join(start, "src").join(end, "dst").where("src_part = dst_part AND src != dst").select("src", "dst")
-        # Edges that no longer count are left out for good, so each round reads what the last one wrote.
-        open_edges[0] = remaining.read_frame(remaining.write_frame(r, inner), inner.schema)
-        remaining.discard(1)
-        layout = layout_edges(open_edges[0].select(F.inline(ways)), num_partitions, heavy_threshold, attributes=["against"])
         rank = _shuffled_rank(F.col("id"), r)
-        while spreading:
-            spreading.pop().discard()
+        if r == 1:
+            inner = open_edges[0].where("src != dst")
+            pivot = left.orderBy(F.desc("ways"), "id").first()
+            own = F.when(F.col("id") == (pivot["id"] if pivot else None), both(lambda _: F.lit(1).cast("bigint")))
+        else:
+            while spreading:
+                spreading.pop().discard()
+            start, end = (left.select(F.col("id").alias(c), F.struct("above", "below").alias(f"{c}_part")) for c in ("src", "dst"))
+            inner = open_edges[0].join(start, "src").join(end, "dst").where("src_part = dst_part AND src != dst").select("src", "dst")
+            # Edges that no longer count are left out for good, so each round reads what the last one wrote.
+            open_edges[0] = inner = remaining.keep(r, inner)
+            remaining.discard(1)
+            own = both(lambda _: rank)
+        layout = layout_edges(inner.select(F.inline(ways)), num_partitions, heavy_threshold, attributes=["against"])
         spreading.append(RoundStore(spark, name="spread-ranks"))
-        spread, _ = run_on(layout, spreading[0], program, lambda: left.select("id", both(lambda _: rank).alias("value")), settled=is_unchanged)
+        spread, _ = run_on(layout, spreading[-1], program, lambda: left.select("id", own.alias("value")), settled=is_unchanged)
         layout.release()
-        ranks = spread.select("id", "value.above", "value.below")
-        found = _smallest_ids(ranks.where("above = below"), ["above"], heavy_threshold or HEAVY_FLOOR)
-        still = ranks.where("above != below").withColumn("label", F.lit(None).cast("bigint"))
-        return state.where("label IS NOT NULL").unionByName(found).unionByName(still)
+        # What the pivot does not reach keeps 0 there; such vertices may still belong together.
+        reached = F.col("above") == F.col("below")
+        if r == 1:
+            reached &= F.col("above") == 1
+        ranks = spread.select("id", *(F.coalesce(F.col("value")[end], F.lit(0)).alias(end) for end in ("above", "below")))
+        found = _smallest_ids(ranks.where(reached), ["above"], heavy_threshold or HEAVY_FLOOR)
+        still = ranks.where(~reached).withColumn("label", unset)
+        return state.where("label IS NOT NULL").select(*still.columns).unionByName(found).unionByName(still)
 
     state, _ = run_rounds(store, initial, advance, None, lambda s: not s.where("label IS NULL").limit(1).collect())
     for used in (remaining, *spreading):

@@ -46,3 +46,15 @@ def lines_frame(spark, lines):
 
 def edge_frame(spark, pairs):
     return spark.createDataFrame(pairs, "src bigint, dst bigint")
+
+
+def counted(spark, pairs):
+    """The edges ``pairs``, and a counter of how many of them have been computed so far."""
+    seen = spark.sparkContext.accumulator(0)
+
+    def count(parts):
+        for part in parts:
+            seen.add(len(part))
+            yield part
+
+    return edge_frame(spark, pairs).mapInPandas(count, "src bigint, dst bigint"), seen

@@ -6,7 +6,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import edge_frame, lines_frame
+from conftest import counted, edge_frame, lines_frame
 
 from tessera.jobs import links
 from tessera.operators.graph import graph_summary, triangle_counts
@@ -71,6 +71,13 @@ def test_strong_components(spark, heavy):
     assert rows(strong_components(edge_frame(spark, edges).where("false"))) == set()
 
 
+def test_strong_components_read_the_edges_once(spark):
+    pairs = [(1, 2), (2, 1), (2, 3), (3, 4), (4, 5), (5, 3)]
+    edges, seen = counted(spark, pairs)
+    assert rows(strong_components(edges)) == {(1, 1), (2, 1), (3, 3), (4, 3), (5, 3)}
+    assert seen.value == len(pairs)
+
+
 def test_nearly_full_scan_is_not_shuffled(spark):
     slots = spark.sparkContext.defaultParallelism
     assert spread(spark.range(0, 9, 1, slots - 1)).rdd.getNumPartitions() == slots - 1
