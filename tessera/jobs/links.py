@@ -25,6 +25,7 @@ from tessera.plans.components import (
 )
 from tessera.plans.pagerank import pagerank, pagerank_until_stable as until_stable
 from tessera.sources.lines import read_lines, table_path
+from tessera.sources.state import RoundStore
 
 TABLE = "link_lines"
 LINES_A_TASK = 500_000
@@ -183,7 +184,9 @@ def strong_components(spark: SparkSession, root: str, state_dir: str | None = No
 
 
 def component_sizes(spark: SparkSession, root: str, state_dir: str | None = None) -> DataFrame:
-    edges = links(spark, root)
+    """``(label, size, edges)``: how many pages and link lines every connected part of the graph has."""
+    store = RoundStore(spark, name="links")
+    edges = store.keep(0, links(spark, root))
     return _component_sizes(edges, components_until_stable(edges, state_dir=state_dir))
 
 

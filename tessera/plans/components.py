@@ -292,13 +292,8 @@ def component_sizes(edges: DataFrame, labels: DataFrame) -> DataFrame:
     """``(label, size, edges)``: vertices and edge lines (counted at their src) per component.
 
     Edges are first counted per source, so the join with the labels is
-    between two tables of one row per vertex.
+    between two tables of one row per vertex, and the labels are read once.
     """
-    per_src = edges.groupBy("src").agg(F.count(F.lit(1)).alias("k"))
-    edge_counts = (
-        per_src.join(labels, per_src["src"] == labels["id"]).groupBy("label").agg(F.sum("k").alias("edges"))
-    )
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return sizes.join(edge_counts, "label", "left").select(
-        "label", "size", F.coalesce("edges", F.lit(0)).cast("bigint").alias("edges")
-    )
+    per_src = edges.groupBy(F.col("src").alias("id")).agg(F.count(F.lit(1)).alias("k"))
+    edge_lines = F.coalesce(F.sum("k"), F.lit(0)).cast("bigint")
+    return labels.join(per_src, "id", "left").groupBy("label").agg(F.count(F.lit(1)).alias("size"), edge_lines.alias("edges"))

@@ -10,7 +10,7 @@ from conftest import counted, edge_frame, lines_frame
 
 from tessera.jobs import links
 from tessera.operators.graph import graph_summary, triangle_counts
-from tessera.plans.components import components_until_stable, link_distance, strong_components
+from tessera.plans.components import component_sizes, components_until_stable, link_distance, strong_components
 from tessera.plans.pagerank import pagerank, pagerank_until_stable
 from tessera.plans.propagate import Program, is_unchanged, layout_edges, messages, run_on, run_program, step
 from tessera.sources.lines import spread
@@ -85,6 +85,13 @@ def test_nearly_full_scan_is_not_shuffled(spark):
     assert spread(spark.range(0, 9, 1, slots - 1), slots).rdd.getNumPartitions() == slots
 
 
+def test_sizes_read_the_labels_once(spark, scratch):
+    spark.createDataFrame([(1, 1), (2, 1), (7, 7)], "id bigint, label bigint").write.parquet(scratch + "/labels")
+    sizes = component_sizes(edge_frame(spark, [(1, 2), (1, 2), (7, 7)]), spark.read.parquet(scratch + "/labels"))
+    assert rows(sizes) == {(1, 2, 2), (7, 1, 1)}
+    assert sizes._jdf.queryExecution().optimizedPlan().toString().count("Relation [") == 1
+
+
 def test_summary_reads_the_lines_once(spark, scratch):
     lines = spark.createDataFrame([(1, 2), (1, 2), (2, 2), (3, 1), (None, None), (None, None)], "src bigint, dst bigint")
     lines.write.parquet(scratch + "/lines")
