@@ -21,7 +21,8 @@ def gateways(edges: DataFrame, source: int) -> DataFrame:
     paths from ``source`` to them that contain this one.  One run counts the paths
     outwards, round by round of distance; a second one adds up shares on the way back.
     """
-    edges = edges.select("src", "dst")
+    store = RoundStore(edges.sparkSession, name="links")
+    edges = store.keep(0, edges.select("src", "dst"))
     value = lambda distance, paths: F.struct(distance.cast("int").alias("distance"), paths.cast("double").alias("paths"))
 
     def outwards(r: int) -> Program:
@@ -38,6 +39,7 @@ def gateways(edges: DataFrame, source: int) -> DataFrame:
     reached = reached.where("value IS NOT NULL").select("id", "value.*")
     farthest = reached.agg(F.max("distance")).first()[0]
     if not farthest:
+        store.discard()
         return reached.select("id", "distance", F.lit(0.0).alias("passing"))
 
     def back(r: int) -> Program:
@@ -53,6 +55,7 @@ def gateways(edges: DataFrame, source: int) -> DataFrame:
     start = reached.select("id", F.struct("distance", "paths", F.lit(0.0).alias("passing")).alias("value"))
     links = edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
     state, _ = run_program(links, back, lambda _: start, "passing", farthest)
+    store.discard()
     return state.select("id", "value.distance", "value.passing")
 
 

@@ -5,7 +5,7 @@ from collections import Counter, deque
 
 import pytest
 
-from conftest import edge_frame
+from conftest import counted, edge_frame
 
 from tessera.plans import structure
 from tessera.plans.propagate import messages
@@ -53,6 +53,13 @@ def test_bow_tie(spark):
     assert bow_tie(edge_frame(spark, [])).collect() == []
 
 
+@pytest.mark.parametrize("job", [lambda edges: gateways(edges, 1)])
+def test_edges_are_read_once(spark, job):
+    pairs = [(1, 2), (2, 1), (2, 3), (3, 4)]
+    edges, seen = counted(spark, pairs)
+    assert {r.id for r in job(edges).collect()} == {1, 2, 3, 4} and seen.value == len(pairs)
+
+
 @pytest.mark.parametrize("heavy", [None, 4])
 def test_core_numbers(spark, heavy):
     edges = made_up(40, 130, 4)
