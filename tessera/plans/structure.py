@@ -67,11 +67,12 @@ def _spread(edges: DataFrame, start: DataFrame) -> DataFrame:
     )
     both = lambda along, against: F.struct(along.alias("along"), against.alias("against"))
     program = Program(
-        send=lambda v, e: both(v["along"] & ~e["back"], v["against"] & e["back"]),
+        send=lambda v, e: F.when(F.when(e["back"], v["against"]).otherwise(v["along"]), both(v["along"] & ~e["back"], v["against"] & e["back"])),
         combine=lambda m: both(F.bool_or(m["along"]), F.bool_or(m["against"])),
         update=lambda old, m: both(old["along"] | m["along"], old["against"] | m["against"]),
         keep_unreached=True,
         only_changed=True,
+        news=lambda v, old: both(*(v[way] & ~F.coalesce(old[way], F.lit(False)) for way in ("along", "against"))),
     )
     state, _ = run_program(
         edges.select(F.inline(ways)), program, lambda _: start.select("id", both(F.col("along"), F.col("against")).alias("value")),
@@ -86,12 +87,21 @@ def bow_tie(edges: DataFrame) -> DataFrame:
     The core is the largest strong component, of equals the one with the smallest
     id.  Paths lead from ``in`` to it and from it to ``out``; a ``tube`` leads from
     ``in`` to ``out`` past it, a ``tendril`` only hangs on to these, and the rest is ``apart``.
+    Once the core is known, its smallest id stands for all of it, so only the edges outside it are followed.
     """
-    edges = edges.select("src", "dst")
+    store = RoundStore(edges.sparkSession, name="links")
+    edges = store.keep(0, edges.select("src", "dst"))
     labels = strong_components(edges)
-    core = labels.groupBy("label").count().orderBy(F.desc("count"), "label").limit(1).collect()
-    is_core = F.col("label") == (core[0]["label"] if core else 0)
-    near = _spread(edges, labels.select("id", is_core.alias("along"), is_core.alias("against")))
+    largest = labels.groupBy("label").count().orderBy(F.desc("count"), "label").first()
+    core = F.lit(largest["label"] if largest else 0)
+    is_core = F.col("label") == core
+    for end in ("src", "dst"):
+        outside = labels.where(~is_core).select(F.col("id").alias(end), F.col("id").alias(f"{end}_outside"))
+        edges = edges.join(outside, end, "left")
+    ends = (F.coalesce(f"{end}_outside", core).alias(end) for end in ("src", "dst"))
+    edges = store.keep(1, edges.select(*ends).where("src != dst").distinct())
+    around = labels.where(~is_core | (F.col("id") == core))
+    near = _spread(edges, around.select("id", is_core.alias("along"), is_core.alias("against")))
     after, before = F.col("along") & ~F.col("against"), F.col("against") & ~F.col("along")
     past = _spread(edges, near.select("id", before.alias("along"), after.alias("against"))).toDF("id", "from_in", "to_out")
     beside = _spread(symmetrise(edges), near.select("id", (F.col("along") & F.col("against")).alias("along"), F.lit(False).alias("against")))
@@ -100,7 +110,8 @@ def bow_tie(edges: DataFrame) -> DataFrame:
         .when(F.col("from_in") & F.col("to_out"), "tube").when(F.col("joined"), "tendril").otherwise("apart")
     )
     joined = near.join(past, "id").join(beside.select("id", F.col("along").alias("joined")), "id")
-    return joined.select("id", place.alias("place"))
+    store.discard()
+    return joined.select("id", place.alias("place")).unionByName(labels.where(is_core & (F.col("id") != core)).select("id", F.lit("core").alias("place")))
 
 
 def core_numbers(edges: DataFrame, num_partitions: int | None = None, heavy_threshold: int | None = None) -> DataFrame:

@@ -53,7 +53,7 @@ def test_bow_tie(spark):
     assert bow_tie(edge_frame(spark, [])).collect() == []
 
 
-@pytest.mark.parametrize("job", [lambda edges: gateways(edges, 1)])
+@pytest.mark.parametrize("job", [bow_tie, lambda edges: gateways(edges, 1)])
 def test_edges_are_read_once(spark, job):
     pairs = [(1, 2), (2, 1), (2, 3), (3, 4)]
     edges, seen = counted(spark, pairs)
