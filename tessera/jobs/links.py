raw_links_components: send only new labels, and stop when there are none

Symptom: All ten rounds sent every page's label over every link, though most labels were final after the third round.
Evidence: On 4,980,000 links no label changed after the fourth round, yet each round shuffled another 5.2 million messages.
Fix: Where every link leads both ways, only pages with a new label send it, and a run ends after a round without news, which is counted while the round is saved.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2356 -> 1472 s, shuffle 7.55 -> 3.77 GB, spill 0.00 -> 0.00 GB, read 9.67 -> 9.18 GB, longest task 24 -> 29 s, peak JVM execution memory of a task 604 -> 604 MB; at 6 GB of input CPU 10728 -> 6505 s, shuffle 44.02 -> 21.44 GB, spill 6.26 -> 6.26 GB, read 57.14 -> 56.52 GB, longest task 37 -> 46 s, peak JVM execution memory of a task 940 -> 940 MB; with hot keys, at 1 GB of input CPU 2570 -> 1445 s, shuffle 7.55 -> 3.77 GB, spill 0.00 -> 0.00 GB, read 9.67 -> 9.18 GB, longest task 25 -> 23 s, peak JVM execution memory of a task 604 -> 604 MB.

@@ -117,7 +117,7 @@ def symmetrise_edges(spark: SparkSession, root: str) -> DataFrame:
 
 def raw_links_components(spark: SparkSession, root: str, iters: int = 10, state_dir: str | None = None) -> DataFrame:
     """Walk labelling on the symmetrised link graph: smallest id within ``iters`` steps."""
-    return connected_components(graph.symmetrise(links(spark, root)), iters, "walk", state_dir)
+    return connected_components(graph.symmetrise(links(spark, root)), iters, "walk", state_dir, both_ways=True)
 
 
 def out_degree(spark: SparkSession, root: str) -> DataFrame:

@@ -4,7 +4,9 @@
   edge ``u -> v`` offers ``min(v, label(u))`` to ``v`` and the new state holds
   exactly the vertices that got an offer, with the smallest one.  After ``t``
   rounds, ``v`` is present iff a walk of exactly ``t`` edges ends at ``v``,
-  labelled with the smallest id on any such walk.
+  labelled with the smallest id on any such walk.  Where every edge also leads
+  back, that is the smallest id within ``t`` edges: no vertex leaves and labels
+  only fall, so a vertex need not repeat a label that it has sent.
 * ``sticky``: the vertices are the sources, starting at their own id and never
   removed; each round ``value(v) = min(value(v), min offers)``.
 * :func:`components_until_stable`: exact connected components of the
@@ -40,11 +42,16 @@ def connected_components(
     state_dir: str | None = None,
     num_partitions: int | None = None,
     heavy_threshold: int | None = None,
+    both_ways: bool = False,
 ) -> DataFrame:
-    """``(id bigint, label bigint)`` after ``iters`` rounds of smallest-id propagation."""
+    """``(id bigint, label bigint)`` after ``iters`` rounds of smallest-id propagation.
+
+    Say ``both_ways`` if ``edges`` holds every edge in both directions: the labels
+    are the same, but only vertices with a new label send it on.
+    """
     if variant not in ("walk", "sticky"):
         raise ValueError("variant must be 'walk' or 'sticky'")
-    sticky = variant == "sticky"
+    sticky = variant == "sticky" or both_ways
     program = Program(
         send=lambda value, e: F.least(e["dst"], value),
         combine=F.min,
@@ -54,7 +61,7 @@ def connected_components(
     )
     state, _ = run_program(
         edges, program, lambda ids: ids.select("id", F.col("id").alias("value")), f"components-{variant}", iters,
-        state_dir=state_dir, num_partitions=num_partitions, heavy_threshold=heavy_threshold,
+        about="both ways" if both_ways else None, state_dir=state_dir, num_partitions=num_partitions, heavy_threshold=heavy_threshold,
     )
     return state.select("id", F.col("value").alias("label"))
 

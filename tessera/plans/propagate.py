@@ -27,7 +27,8 @@ Physical layout, chosen for large skewed graphs:
   round, and the state meets both its edges and its messages where it lies: the
   combined messages are all that a round shuffles.
 * A program can have vertices halt: only those whose value changed in the last
-  round send, so late rounds cost as many messages as there is still news.
+  round send, so late rounds cost as many messages as there is still news, and the
+  run ends when there is none.
 """
 
 from __future__ import annotations
@@ -38,7 +39,7 @@ from dataclasses import dataclass
 from functools import reduce
 
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 from pyspark.sql.window import Window
@@ -150,9 +151,14 @@ class Program:
     news: Callable[[Column, Column], Column] | None = None
 
 
+def is_new() -> Column:
+    """Whether the last round changed the value of a vertex in a state ``(id, value, old)``."""
+    return ~F.col("value").eqNullSafe(F.col("old"))
+
+
 def changed(state: DataFrame) -> DataFrame:
     """The vertices of ``state (id, value, old)`` whose value the last round changed."""
-    return state.where(~F.col("value").eqNullSafe(F.col("old")))
+    return state.where(is_new())
 
 
 def is_unchanged(state: DataFrame) -> bool:
@@ -201,13 +207,17 @@ def run_rounds(
     rounds: int | None,
     converged: Callable[[DataFrame], bool] | None = None,
     buckets: int | None = None,
+    news: Column | None = None,
 ) -> tuple[DataFrame, int]:
     """Run ``advance`` up to ``rounds`` times (None: without a limit) from saved or initial state.
 
     Every round's state is written and committed before the next starts; the
     start state is not written, as it is cheap to derive again.
     With ``converged``, the loop also ends after the first round for which it
-    returns True.  With ``buckets``, the state is kept in so many buckets of ``id``.  Returns the last state (read back from its written table)
+    returns True.  With ``news``, a condition on the state's rows, it also ends after
+    the first round whose state has no such row; they are counted while the state is
+    written, so it isn't read for that.  With ``buckets``, the state is kept in so many
+    buckets of ``id``.  Returns the last state (read back from its written table)
     and the number of rounds run in total.
     """
     last = store.last(rounds)
@@ -218,9 +228,11 @@ def run_rounds(
     while not done and (rounds is None or r < rounds):
         r += 1
         nxt = advance(state, r)
-        path = store.write_frame(r, nxt, buckets)
+        seen = Observation()
+        path = store.write_frame(r, nxt if news is None else nxt.observe(seen, F.count_if(news).alias("news")), buckets)
         state = store.read_frame(path, nxt.schema, buckets)
         done = bool(converged(state)) if converged is not None else False
+        done = done or (news is not None and seen.get["news"] == 0)
         store.commit(r, path, done=done, schema=nxt.schema.json(), buckets=buckets)
     return state, r
 
@@ -241,7 +253,9 @@ def run_on(
         state = initial()
         return state.withColumn("old", F.lit(None).cast(state.schema["value"].dataType)) if keep_old else state
 
-    return run_rounds(store, start, lambda s, r: step(layout, s, of_round(r), keep_old), rounds, settled, layout.num_partitions)
+    # Once no vertex of such a program has a new value, none will ever send again.
+    news = is_new() if settled is None and isinstance(program, Program) and program.only_changed else None
+    return run_rounds(store, start, lambda s, r: step(layout, s, of_round(r), keep_old), rounds, settled, layout.num_partitions, news)
 
 
 def run_program(
@@ -263,6 +277,8 @@ def run_program(
     returns that round's program.  ``start`` gets the ids with outgoing edges as
     ``(id)`` and returns the first state.  The run ends after ``rounds`` rounds or
     after the first round whose state is ``settled``; one of the two must be given.
+    Without ``settled``, a single program with ``only_changed`` also ends after a round
+    that changes no value, as further rounds would change none either.
     ``settled`` sees the previous value of every vertex as ``old``, which needs a
     program that keeps unreached vertices; :func:`is_unchanged` is such a test.
     ``attributes`` names further columns of the edges that ``send`` needs.  ``name``,

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from conftest import counted, edge_frame, lines_frame
 
 from tessera.jobs import links
-from tessera.operators.graph import graph_summary, triangle_counts
-from tessera.plans.components import component_sizes, components_until_stable, link_distance, strong_components
+from tessera.operators.graph import graph_summary, symmetrise, triangle_counts
+from tessera.plans.components import component_sizes, components_until_stable, connected_components, link_distance, strong_components
 from tessera.plans.pagerank import pagerank, pagerank_until_stable
 from tessera.plans.propagate import Program, is_unchanged, layout_edges, messages, run_on, run_program, step
 from tessera.sources.lines import spread
@@ -142,6 +142,22 @@ def test_halted_vertices_send_nothing(spark):
     assert rows(state.select("id", "value")) == {(i, 0) for i in range(8)} | {(i, 100) for i in range(100, 151)}
 
 
+def test_labels_on_mutual_links_end_early(spark, scratch):
+    """A path of 4 links with a double link, a pair, and a page that only links to itself; the other lines are no links."""
+    lines = [f"{i} {i + 1}" for i in range(3, 7)] + ["4 5", "20 10", "30 30", "", "9", "x 1", None]
+    lines_frame(spark, lines).write.parquet(scratch + "/link_lines.parquet")
+    mutual = symmetrise(links.links(spark, scratch))
+    for rounds in (0, 1, 2, 3):
+        want = {(i, max(3, i - rounds)) for i in range(3, 8)} | {(10, 10), (20, 10 if rounds else 20), (30, 30)}
+        assert rows(links.raw_links_components(spark, scratch, rounds)) == want
+        if rounds:
+            assert rows(connected_components(mutual, rounds)) == want
+    # The fifth round brings no new label, so it is the last of ten.
+    assert rows(links.raw_links_components(spark, scratch, state_dir=scratch + "/state")) == {(i, 3) for i in range(3, 8)} | {(10, 10), (20, 10), (30, 30)}
+    assert len([f for f in os.listdir(scratch + "/state/progress") if f.endswith(".json") and f[0] != "."]) == 5
+    assert rows(links.raw_links_components(spark, scratch, 12, scratch + "/state")) == {(i, 3) for i in range(3, 8)} | {(10, 10), (20, 10), (30, 30)}
+
+
 def test_state_is_not_shuffled(spark):
     """Neither to its edges nor to its messages: the messages are the only rows that a round deals out anew."""
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
