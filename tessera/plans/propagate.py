@@ -15,7 +15,8 @@ Physical layout, chosen for large skewed graphs:
   number is at most ``edges / threshold``, and the threshold is never
   below ``edges / max_heavy``, so the heavy ids are a table of proven
   bounded size.  Their edges are spread over all partitions by ``(src, dst)``
-  and meet the state through a broadcast of just the heavy vertices' values.
+  and meet the state through a broadcast of just the heavy vertices' values.  Few
+  heavy vertices are looked up by their ids, which reads only their buckets of the state.
 * All other edges are hash-partitioned by ``src``, sorted, and cached once.
   Each round only the state is shuffled to meet them; no partition holds more
   than about one average partition of a single source's edges.
@@ -55,7 +56,10 @@ MAX_HEAVY = 1_000_000
 
 @dataclass
 class EdgeLayout:
-    """Distinct edges ``(src, dst, ..., mult, outdeg)`` split into light and heavy parts."""
+    """Distinct edges ``(src, dst, ..., mult, outdeg)`` split into light and heavy parts.
+
+    ``few_heavy`` holds the heavy sources' ids if they are no more than the partitions.
+    """
 
     light: DataFrame
     heavy: DataFrame
@@ -63,6 +67,7 @@ class EdgeLayout:
     n_heavy: int
     n_edges: int
     num_partitions: int
+    few_heavy: list[int]
 
     def digest(self) -> list[int]:
         """Two numbers that tell these edges from others: their count and the sum of their hashes."""
@@ -100,6 +105,7 @@ def layout_edges(
     threshold = max(threshold, math.ceil(lines / MAX_HEAVY), 1)
     heavy_ids = per_src.where(F.col("outdeg") > threshold).select("src", "outdeg").persist(storage)
     n_heavy = heavy_ids.count() if most > threshold else 0
+    few_heavy = [row["src"] for row in heavy_ids.collect()] if 0 < n_heavy <= n else []
 
     # A light source's edges share a partition, so they are collapsed and
     # counted where they lie: all edges are shuffled only once.
@@ -120,7 +126,7 @@ def layout_edges(
         heavy = light.where(F.lit(False))
     per_src.unpersist()
     edges.unpersist()
-    return EdgeLayout(light, heavy, heavy_ids.select(F.col("src").alias("id")), n_heavy, n_edges, n)
+    return EdgeLayout(light, heavy, heavy_ids.select(F.col("src").alias("id")), n_heavy, n_edges, n, few_heavy)
 
 
 @dataclass
@@ -173,7 +179,10 @@ def messages(layout: EdgeLayout, state: DataFrame, program: Program) -> DataFram
     sources = senders.select(F.col("id").alias("src"), value.alias("sv"))
     parts = [layout.light.join(sources, "src")]
     if layout.n_heavy:
-        hot = sources.join(F.broadcast(layout.heavy_ids.withColumnRenamed("id", "src")), "src", "left_semi")
+        if layout.few_heavy:
+            hot = sources.where(F.col("src").isin(layout.few_heavy))
+        else:
+            hot = sources.join(F.broadcast(layout.heavy_ids.withColumnRenamed("id", "src")), "src", "left_semi")
         parts.append(layout.heavy.join(F.broadcast(hot), "src"))
     edge = F.struct(*layout.light.columns)
     sent = [part.select(F.col("dst").alias("id"), program.send(F.col("sv"), edge).alias("m")) for part in parts]

@@ -173,6 +173,21 @@ def test_state_is_not_shuffled(spark):
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+def test_a_hub_is_looked_up_in_its_own_bucket(spark):
+    """Vertex 5 has 40 links, the others two each; where more are heavy than there are partitions, a join looks them up."""
+    edges = edge_frame(spark, [(5, i) for i in range(40)] + [(i, end) for i in range(30) for end in (5, i) if i != 5])
+    for threshold, hubs in ((20, 1), (1, 30)):
+        layout = layout_edges(edges, heavy_threshold=threshold)
+        assert layout.n_heavy == hubs
+        initial = lambda: own_ids(edges.select(F.col("src").alias("id")).distinct())
+        state, _ = run_on(layout, RoundStore(spark), SMALLEST, initial, rounds=1)
+        sent = messages(layout, state, SMALLEST)
+        assert ("EqualTo(id,5)" in sent._jdf.queryExecution().executedPlan().toString()) == (hubs == 1)
+        # Vertex 5 got 0 and sends it to all; vertices 6 to 29 got 5 and send that to both their ends.
+        assert sent.count() == 88 and rows(sent) == {(i, 0) for i in range(40)} | {(i, 5) for i in range(5, 30)}
+        layout.release()
+
+
 def test_program_with_columns_posted_messages_and_rounds(spark):
     """Vertices count visits and remember the last round that brought one; each also writes to vertex 9, which nothing links to."""
     edges = edge_frame(spark, [(1, 2), (2, 3), (3, 1), (9, 9)])
