@@ -27,11 +27,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
 from tessera.operators.graph import degrees, vertices
-from tessera.plans.propagate import HEAVY_FLOOR, Program, is_unchanged, layout_edges, run_on, run_program, run_rounds
+from tessera.plans.propagate import BINS, HEAVY_FLOOR, Program, is_unchanged, layout_edges, run_on, run_program, run_rounds
 from tessera.sources.state import RoundStore
 
-# Vertices are counted in so many bins first, to find a hub.
-BINS = 65_536
 _MERGED = StructType().add("id", LongType()).add("into", LongType())
 
 

@@ -52,6 +52,8 @@ from tessera.sources.state import RoundStore
 HEAVY_FLOOR = 100_000
 # Upper bound on the number of heavy sources (size of the broadcast id table).
 MAX_HEAVY = 1_000_000
+# Vertices are counted in so many bins first, to find those with very many edges.
+BINS = 65_536
 
 
 @dataclass
@@ -99,12 +101,15 @@ def layout_edges(
     n = num_partitions or shuffle_partitions(spark)
     ends = ["src", "dst", *attributes]
     edges = edges.select(*ends).persist(storage)
-    per_src = edges.groupBy("src").agg(F.count(F.lit(1)).alias("outdeg")).persist(storage)
-    lines, most = per_src.agg(F.coalesce(F.sum("outdeg"), F.lit(0)), F.coalesce(F.max("outdeg"), F.lit(0))).first()
+    lines = edges.count()
     threshold = heavy_threshold if heavy_threshold is not None else max(HEAVY_FLOOR, math.ceil(lines / n))
     threshold = max(threshold, math.ceil(lines / MAX_HEAVY), 1)
-    heavy_ids = per_src.where(F.col("outdeg") > threshold).select("src", "outdeg").persist(storage)
-    n_heavy = heavy_ids.count() if most > threshold else 0
+    # Only sources of a bin with so many edges are counted one by one, so no table of all sources is shuffled.
+    binned = edges.select("src", F.pmod(F.xxhash64("src"), F.lit(BINS)).alias("bin"))
+    full = binned.groupBy("bin").count().where(F.col("count") > threshold)
+    per_src = binned.join(F.broadcast(full), "bin", "left_semi").groupBy("src").agg(F.count(F.lit(1)).alias("outdeg"))
+    heavy_ids = per_src.where(F.col("outdeg") > threshold).persist(storage)
+    n_heavy = heavy_ids.count()
     few_heavy = [row["src"] for row in heavy_ids.collect()] if 0 < n_heavy <= n else []
 
     # A light source's edges share a partition, so they are collapsed and
@@ -124,7 +129,6 @@ def layout_edges(
         n_edges += heavy.count()
     else:
         heavy = light.where(F.lit(False))
-    per_src.unpersist()
     edges.unpersist()
     return EdgeLayout(light, heavy, heavy_ids.select(F.col("src").alias("id")), n_heavy, n_edges, n, few_heavy)
 

@@ -10,6 +10,7 @@ from conftest import counted, edge_frame, lines_frame
 
 from tessera.jobs import links
 from tessera.operators.graph import graph_summary, symmetrise, triangle_counts
+from tessera.plans import propagate
 from tessera.plans.components import component_sizes, components_until_stable, connected_components, link_distance, strong_components
 from tessera.plans.pagerank import pagerank, pagerank_until_stable
 from tessera.plans.propagate import Program, is_unchanged, layout_edges, messages, run_on, run_program, step
@@ -188,6 +189,21 @@ def test_a_hub_is_looked_up_in_its_own_bucket(spark):
         layout.release()
 
 
+@pytest.mark.parametrize("bins", [1, 65_536])
+def test_only_sources_of_full_bins_are_counted(spark, monkeypatch, bins):
+    """Vertex 7 has 30 edges, 20 of them alike; vertex 8 has as many as the threshold, which is not yet heavy."""
+    monkeypatch.setattr(propagate, "BINS", bins)
+    edges = edge_frame(spark, [(7, 1)] * 20 + [(7, i) for i in range(10, 20)] + [(8, i) for i in range(9)] + [(i, 7) for i in range(50, 90)])
+    layout = layout_edges(edges, heavy_threshold=9)
+    assert rows(layout.heavy_ids) == {(7,)} and layout.n_heavy == 1 and layout.n_edges == 60
+    assert rows(layout.heavy.select("src", "dst", "mult", "outdeg")) == {(7, 1, 20, 30)} | {(7, i, 1, 30) for i in range(10, 20)}
+    assert "LeftSemi" in layout.heavy_ids._jdf.queryExecution().executedPlan().toString()
+    layout.release()
+    nothing = layout_edges(edges.where("false"))
+    assert nothing.n_heavy == nothing.n_edges == 0
+    nothing.release()
+
+
 def test_program_with_columns_posted_messages_and_rounds(spark):
     """Vertices count visits and remember the last round that brought one; each also writes to vertex 9, which nothing links to."""
     edges = edge_frame(spark, [(1, 2), (2, 3), (3, 1), (9, 9)])
